@@ -49,46 +49,56 @@ def resolve_active_products(requests: DataFrame, products: DataFrame) -> DataFra
             .select("seq", "product_id", F.col("_active_id").isNotNull().alias("found")))
 
 
-def _fold_batches(batches):
-    """Apply the posting rules to (product, order)-sorted Arrow batches.
-
-    Columns used: product_id, kind, quantity, opening.  Adds accepted,
-    quantity_before and quantity_after.  The balance of the product being
-    walked carries over from one batch to the next.
+def posting_fold():
+    """The per-partition posting fold, built as a closure.
+
+    A closure is shipped to Python workers by value, so executors need only
+    pyarrow, not this package.  It applies the posting rules to
+    (product, order)-sorted Arrow batches, reading product_id, kind, quantity
+    and opening, and adding accepted, quantity_before and quantity_after.  The
+    balance of the product being walked carries over from one batch to the
+    next, so memory stays bounded by one batch.
     """
-    current = None
-    balance = 0
-    for batch in batches:
-        pids = batch.column("product_id").to_pylist()
-        kinds = batch.column("kind").to_pylist()
-        qtys = batch.column("quantity").to_pylist()
-        openings = batch.column("opening").to_pylist()
-        n = len(pids)
-        accepted = [False] * n
-        before = [0] * n
-        after = [0] * n
-        for i in range(n):
-            pid = pids[i]
-            if pid != current:
-                current = pid
-                balance = openings[i]
-            q = qtys[i]
-            kind = kinds[i]
-            before[i] = balance
-            if kind == ENTRADA:
-                balance += q
-                accepted[i] = True
-            elif kind == AJUSTE:
-                balance = q
-                accepted[i] = True
-            elif q <= balance:
-                balance -= q
-                accepted[i] = True
-            after[i] = balance
-        yield pa.RecordBatch.from_arrays(
-            list(batch.columns) + [pa.array(accepted, pa.bool_()), pa.array(before, pa.int32()),
-                                   pa.array(after, pa.int32())],
-            names=list(batch.schema.names) + ["accepted", "quantity_before", "quantity_after"])
+    entrada, ajuste = ENTRADA, AJUSTE
+    arrow = pa
+
+    def fold(batches):
+        current = None
+        balance = 0
+        for batch in batches:
+            pids = batch.column("product_id").to_pylist()
+            kinds = batch.column("kind").to_pylist()
+            qtys = batch.column("quantity").to_pylist()
+            openings = batch.column("opening").to_pylist()
+            n = len(pids)
+            accepted = [False] * n
+            before = [0] * n
+            after = [0] * n
+            for i in range(n):
+                pid = pids[i]
+                if pid != current:
+                    current = pid
+                    balance = openings[i]
+                q = qtys[i]
+                kind = kinds[i]
+                before[i] = balance
+                if kind == entrada:
+                    balance += q
+                    accepted[i] = True
+                elif kind == ajuste:
+                    balance = q
+                    accepted[i] = True
+                elif q <= balance:
+                    balance -= q
+                    accepted[i] = True
+                after[i] = balance
+            yield arrow.RecordBatch.from_arrays(
+                list(batch.columns) + [arrow.array(accepted, arrow.bool_()),
+                                       arrow.array(before, arrow.int32()),
+                                       arrow.array(after, arrow.int32())],
+                names=list(batch.schema.names) + ["accepted", "quantity_before", "quantity_after"])
+
+    return fold
 
 
 def fold_postings(candidates: DataFrame, order: list[str]) -> DataFrame:
@@ -105,7 +115,7 @@ def fold_postings(candidates: DataFrame, order: list[str]) -> DataFrame:
         T.StructField("quantity_after", T.IntegerType(), False)])
     prepared = (candidates.repartition("product_id")
                 .sortWithinPartitions("product_id", *order))
-    return prepared.mapInArrow(_fold_batches, schema)
+    return prepared.mapInArrow(posting_fold(), schema)
 
 
 def ledger_outcomes(products: DataFrame, requests: DataFrame, key: str = "seq",
