@@ -134,7 +134,7 @@ def movement_history(movements: DataFrame, products: DataFrame, product_id: int,
     rows = own.join(prod, own["product_id"] == prod["_pid"]).drop("_pid")
     paged = page(rows, [F.col("created_at").desc(), F.col("id").desc()], limit, offset)
     return paged.select("position", "id", "code", "name", "kind", "quantity", "quantity_before",
-                        "quantity_after", "reason", "actor", "created_at")
+                        "quantity_after", "reason", "actor", "created_at").orderBy("position")
 
 
 def movement_feed(movements: DataFrame, products: DataFrame, kind: str | None = ENTRADA,

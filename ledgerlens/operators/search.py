@@ -35,7 +35,7 @@ def browse_products(products: DataFrame, categories: DataFrame, limit: int = PAG
     return (_named(paged, categories)
             .withColumn("relevance", F.lit(1.0))
             .withColumn("total", total)
-            .select(*_COLUMNS))
+            .select(*_COLUMNS).orderBy("position"))
 
 
 def search_products(products: DataFrame, categories: DataFrame, term: str | None,
@@ -63,4 +63,5 @@ def search_products(products: DataFrame, categories: DataFrame, term: str | None
                    similarity(F.col("description"), t)).alias("relevance"))
     total = matches.agg(F.count(F.lit(1))).scalar()
     paged = page(scored, [F.col("relevance").desc(), F.col("name"), F.col("id")], limit, offset)
-    return _named(paged, categories).withColumn("total", total).select(*_COLUMNS)
+    return (_named(paged, categories).withColumn("total", total).select(*_COLUMNS)
+            .orderBy("position"))

@@ -140,9 +140,16 @@ def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.tim
 
 
 def _with_previous(rows: DataFrame) -> DataFrame:
-    """Each sample with its series' previous value (by ts, then value)."""
+    """Each sample with its series' previous value and time (by ts, then value)."""
     w = Window.partitionBy("series").orderBy("ts", "value")
-    return rows.withColumn("prev", F.lag("value").over(w))
+    return rows.withColumn("prev", F.lag("value").over(w)).withColumn("prev_ts", F.lag("ts").over(w))
+
+
+def _pair_in_range(grid: Grid, range_: dt.timedelta) -> Column:
+    """After exploding to step k: the sample's predecessor also lies in [t_k - range, t_k]."""
+    window_start = (F.lit(grid.start_us()) + F.col("k") * F.lit(grid.step_us())
+                    - F.lit(int(range_.total_seconds() * _US)))
+    return F.coalesce(_us(F.col("prev_ts")) >= window_start, F.lit(False))
 
 
 def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedelta,
@@ -155,22 +162,22 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     edge is far, and not below zero at the start), then divided by the range.
     """
     rows = _with_previous(_series_samples(samples, metric, matchers))
-    drop_add = F.when(F.col("value") < F.col("prev"), F.col("prev")).otherwise(F.lit(0.0))
-    exploded = rows.select("series", "labels", "ts", "value", drop_add.alias("drop_add"),
+    exploded = rows.select("series", "labels", "ts", "value", "prev", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
+    # A drop between two samples of the range adds back the value before it.
+    drop_add = F.when(_pair_in_range(grid, range_) & (F.col("value") < F.col("prev")), F.col("prev"))
     agg = exploded.groupBy("series", "k").agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("value", F.struct("ts", "value")).alias("first"),
         F.max_by("value", F.struct("ts", "value")).alias("last"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.sum("drop_add").alias("drops"),
-        F.min_by("drop_add", F.struct("ts", "value")).alias("first_drop"),
+        F.coalesce(F.sum(drop_add), F.lit(0.0)).alias("drops"),
         F.first("labels").alias("labels"))
     w = range_.total_seconds()
     t_sec = (F.lit(grid.start_us()) + F.col("k") * F.lit(grid.step_us())) / F.lit(float(_US))
     first_s = _us(F.col("first_ts")) / F.lit(float(_US))
     last_s = _us(F.col("last_ts")) / F.lit(float(_US))
-    increase = F.col("last") - F.col("first") + F.col("drops") - F.col("first_drop")
+    increase = F.col("last") - F.col("first") + F.col("drops")
     span = last_s - first_s
     gap = span / (F.col("n") - 1)
     head = first_s - (t_sec - F.lit(w))
@@ -188,15 +195,12 @@ def changes_in_range(samples: DataFrame, metric: str, grid: Grid, range_: dt.tim
                      matchers: list[Matcher] = ()) -> DataFrame:
     """Per series and step: consecutive samples in [t - range, t] whose values differ."""
     rows = _with_previous(_series_samples(samples, metric, matchers))
-    changed = F.coalesce((F.col("value") != F.col("prev")).cast("bigint"), F.lit(0).cast("bigint"))
-    exploded = rows.select("series", "labels", "ts", "value", changed.alias("changed"),
+    exploded = rows.select("series", "labels", "ts", "value", "prev", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
+    changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev"))
     agg = exploded.groupBy("series", "k").agg(
-        F.sum("changed").alias("all_changes"),
-        F.min_by("changed", F.struct("ts", "value")).alias("first_changed"),
-        F.first("labels").alias("labels"))
-    return agg.select(grid.time_of(F.col("k")).alias("t"), "series", "labels",
-                      (F.col("all_changes") - F.col("first_changed")).alias("changes"))
+        F.count_if(changed).alias("changes"), F.first("labels").alias("labels"))
+    return agg.select(grid.time_of(F.col("k")).alias("t"), "series", "labels", "changes")
 
 
 def aggregate_series(vector: DataFrame, op: str, by: list[str], value: str = "value") -> DataFrame:
