@@ -1,11 +1,15 @@
 """The stock ledger on a stream of movement requests.
 
-Requests arrive in seq order.  Each is validated and matched to the static
-products snapshot (a stream-static join), then grouped by product into
-``applyInPandasWithState``, whose state per product is the running balance
-and the highest seq seen.  A request at or below that seq was delivered
-before and is ignored, so redelivery and replay after a restart never post
-twice.  Requests without a product id share one group that only tracks seq.
+Requests arrive in seq order, except that a request may be delivered again
+a little later.  Each is validated and matched to the static products
+snapshot (a stream-static join), then grouped by product into
+``applyInPandasWithState``, whose state per product is the running balance,
+the highest seq applied and the last few seqs seen.  A seq seen before is a
+redelivery and is ignored, so redelivery and replay after a restart never
+post twice.  A new seq below the highest applied one arrived out of order: it
+cannot be applied in its place any more, so it is refused as ``out_of_order``
+rather than silently dropped.  Requests without a product id share one group
+that only tracks seqs.
 
 Accepted and refused requests leave through ``foreachBatch`` into folders
 keyed by the micro-batch id, so a micro-batch replayed after a failure
@@ -34,7 +38,10 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("quantity_before", T.IntegerType()), T.StructField("quantity_after", T.IntegerType()),
 ])
 STATE_SCHEMA = T.StructType([T.StructField("balance", T.LongType()),
-                             T.StructField("last_seq", T.LongType())])
+                             T.StructField("last_seq", T.LongType()),
+                             T.StructField("recent", T.ArrayType(T.LongType()))])
+OUT_OF_ORDER = "out_of_order"
+RECENT_SEQS = 256  # seqs remembered per product to recognise redeliveries
 
 
 def ledger_state_function():
@@ -44,21 +51,27 @@ def ledger_state_function():
     entrada, ajuste = ledger.ENTRADA, ledger.AJUSTE
     invalid, not_found, insufficient = ledger.INVALID, ledger.NOT_FOUND, ledger.INSUFFICIENT
     columns = [f.name for f in OUTCOME_SCHEMA.fields]
+    out_of_order, keep_recent = OUT_OF_ORDER, RECENT_SEQS
 
     def update(key, frames, state):
         rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        balance, last_seq = state.get if state.exists else (None, None)
+        balance, last_seq, recent = state.get if state.exists else (None, None, [])
+        recent = list(recent or [])
+        seen = set(recent)
         keep, outcomes, befores, afters = [], [], [], []
         seqs, valids = rows["seq"].tolist(), rows["valid"].tolist()
         openings, kinds, qtys = rows["opening"].tolist(), rows["kind"].tolist(), rows["quantity"].tolist()
         for i, seq in enumerate(seqs):
-            if last_seq is not None and seq <= last_seq:
+            if seq in seen:
                 keep.append(False)
                 continue
             keep.append(True)
-            last_seq = seq
+            seen.add(seq)
+            recent.append(seq)
             before = after = None
-            if not valids[i]:
+            if last_seq is not None and seq < last_seq:
+                outcome = out_of_order
+            elif not valids[i]:
                 outcome = invalid
             elif pd.isna(openings[i]):
                 outcome = not_found
@@ -76,10 +89,12 @@ def ledger_state_function():
                 else:
                     outcome = insufficient
                 after = balance if outcome == "accepted" else None
+            if outcome != out_of_order:
+                last_seq = seq
             outcomes.append(outcome)
             befores.append(before)
             afters.append(after)
-        state.update((balance, last_seq))
+        state.update((balance, last_seq, recent[-keep_recent:]))
         res = rows.loc[keep, columns[:7]].copy()
         res["product_id"] = res["product_id"].astype("Int64")
         res["quantity"] = res["quantity"].astype("Int32")
