@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.changes import (UPDATE_FIELDS, insert_categories, product_change_events)
 from ledgerlens.operators.ledger import ledger_outcomes, accepted_movements
-from ledgerlens.operators.ordering import number_rows
+from ledgerlens.operators.ordering import chunked_lag, default_chunks, number_rows, quantile_chunk
 
 PRODUCTS_TABLE, CATEGORIES_TABLE = "produtos", "categorias"
 # Stored product columns and their names inside audit images.
@@ -97,12 +97,17 @@ def audit_product_changes(products: DataFrame, categories: DataFrame, product_re
         "min_quantity", "unit_cost", "location", F.lit(True).alias("active"),
         stamp.alias("created_at"), stamp.alias("updated_at"))
     base = products.unionByName(ins_rows.drop("seq"))
-    # Product state after each event: base row with the event's fields applied.
-    ev = events.alias("e").join(base.alias("b"), F.col("e.id") == F.col("b.id"))
+    # A deactivation is a product's last event; it keeps the fields of the
+    # product's last update in the batch, if any.
+    last_update = (events.filter(F.col("action") == "update").groupBy(F.col("id").alias("_uid"))
+                   .agg(F.max_by(F.struct(*[F.col(c) for c in UPDATE_FIELDS]), "seq").alias("_u")))
+    ev = (events.alias("e").join(base.alias("b"), F.col("e.id") == F.col("b.id"))
+          .join(last_update, F.col("e.id") == F.col("_uid"), "left"))
     state_cols = []
     for col, _ in PRODUCT_IMAGE_KEYS:
         if col in UPDATE_FIELDS:
-            c = F.when(F.col("e.action") == "update", F.col(f"e.{col}")).otherwise(F.col(f"b.{col}"))
+            c = (F.when(F.col("e.action") == "update", F.col(f"e.{col}"))
+                 .when(F.col("_uid").isNotNull(), F.col("_u")[col]).otherwise(F.col(f"b.{col}")))
         elif col == "active":
             c = F.col("e.action") != "delete"
         elif col == "updated_at":
@@ -113,28 +118,19 @@ def audit_product_changes(products: DataFrame, categories: DataFrame, product_re
             c = F.col(f"b.{col}")
         state_cols.append(c.alias(col))
     states = ev.select(F.col("e.seq").alias("seq"), *state_cols)
-    # Deactivation keeps the fields of the last update before it.
-    w = Window.partitionBy("id").orderBy("seq")
-    for col in UPDATE_FIELDS:
-        states = states.withColumn(
-            col, F.when(F.col("active"), F.col(col))
-            .otherwise(F.coalesce(F.last(F.when(F.col("active"), F.struct(F.col(col).alias("v"))),
-                                         ignorenulls=True)
-                                  .over(w.rowsBetween(Window.unboundedPreceding, -1))["v"],
-                                  F.col(col))))
     images = (states.select("seq", "id", row_image(PRODUCT_IMAGE_KEYS).alias("_new"),
                             F.lit("UPDATE").alias("action"))
               .unionByName(ins_rows.select("seq", "id", row_image(PRODUCT_IMAGE_KEYS).alias("_new"),
                                            F.lit("INSERT").alias("action"))))
     stored_images = products.select(F.col("id").alias("_sid"),
                                     row_image(PRODUCT_IMAGE_KEYS).alias("_stored"))
-    changes = (images.withColumn("_prev", F.lag("_new").over(w))
+    chunk = quantile_chunk(images, F.col("seq"), default_chunks(images))
+    changes = (chunked_lag(images, ["id"], ["seq"], ["_new"], chunk)
                .join(stored_images, F.col("id") == F.col("_sid"), "left")
                .select("seq", "id",
-                       F.when(F.col("action") == "UPDATE", F.coalesce("_prev", "_stored"))
+                       F.when(F.col("action") == "UPDATE", F.coalesce("prev__new", "_stored"))
                        .alias("old_data"),
                        F.col("_new").alias("new_data"), "action"))
-
     return _audit_rows(changes, as_of, actor)
 
 

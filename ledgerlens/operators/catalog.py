@@ -8,7 +8,7 @@ so no side is broadcast on trust.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import FALLBACK_PREFIX, category_prefix
@@ -154,10 +154,11 @@ def next_product_codes(categories: DataFrame, products: DataFrame,
              .join(overall, (F.col("prefix") == F.col("_aprefix")) & (F.col("_group") == -1), "left")
              .withColumn("_base", F.coalesce(F.when(F.col("_group") == -1, F.col("_base_all"))
                                              .otherwise(F.col("_base_cat")), F.lit(0))))
-    k = F.row_number().over(Window.partitionBy("_group").orderBy("seq"))
-    n = F.col("_base") + k
-    return based.select("seq", "category_id", "prefix",
-                        F.concat(F.col("prefix"), F.lit("-"), F.format_string("%03d", n)).alias("code"))
+    ranked = number_rows(based.select("seq", "category_id", "prefix", "_group", "_base"),
+                         [F.col("seq")], "_k", partition_by=["_group"])
+    n = F.col("_base") + F.col("_k")
+    return ranked.select("seq", "category_id", "prefix",
+                         F.concat(F.col("prefix"), F.lit("-"), F.format_string("%03d", n)).alias("code"))
 
 
 def product_report(products: DataFrame, categories: DataFrame) -> DataFrame:

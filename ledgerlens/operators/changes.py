@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import DEFAULT_COLOR, category_rules, is_valid, product_rules
 from ledgerlens.operators.ledger import distinct_requests
-from ledgerlens.operators.ordering import number_rows
+from ledgerlens.operators.ordering import broadcast_if_small, number_rows
 from ledgerlens.operators.quality import product_defaults
 
 INSERTED, INVALID, NOT_FOUND = "inserted", "invalid", "not_found"
@@ -68,7 +68,7 @@ def insert_categories(categories: DataFrame, category_requests: DataFrame) -> Da
                   .join(stored.distinct(), F.lower(F.col("name")) == F.col("_stored"), "left_semi"))
     wild_hits = (valid.filter(wild)
                  .withColumn("_pattern", F.lower(_like_escape_fix(F.col("name"))))
-                 .join(F.broadcast(stored), F.expr("_stored LIKE _pattern"), "left_semi")
+                 .join(broadcast_if_small(stored), F.expr("_stored LIKE _pattern"), "left_semi")
                  .drop("_pattern"))
     taken = plain_hits.unionByName(wild_hits).select(F.col("seq").alias("_taken_seq"))
     fresh = (valid.join(taken, valid["seq"] == taken["_taken_seq"], "left_anti")

@@ -23,11 +23,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.rules import DEFAULT_REQUEST_ACTOR, is_valid, movement_rules
+from ledgerlens.operators.ordering import chunked_lag, default_chunks, quantile_chunk
 
 ENTRADA, SAIDA, AJUSTE = "entrada", "saida", "ajuste"
 INVALID, NOT_FOUND, INSUFFICIENT = "invalid", "not_found", "insufficient_stock"
@@ -228,20 +229,21 @@ def stock_ledger_drift(products: DataFrame, movements: DataFrame) -> DataFrame:
                     (F.col("quantity") - F.col("quantity_after")).alias("drift")))
 
 
-def ledger_chain_breaks(movements: DataFrame) -> DataFrame:
+def ledger_chain_breaks(movements: DataFrame, chunks: int | None = None) -> DataFrame:
     """Movements whose opening balance differs from the previous movement's closing one.
 
-    Movements of a product are ordered by id; the predecessor comes from
-    ``lag`` over a window partitioned by product.
+    Movements of a product are ordered by id.  The predecessor comes from a
+    chunked lag over id ranges, so a product with most of the ledger is still
+    spread over many tasks.
     """
-    w = Window.partitionBy("product_id").orderBy("id")
-    prev = movements.select(
-        "id", "product_id", "quantity_before",
-        F.lag("id").over(w).alias("previous_id"),
-        F.lag("quantity_after").over(w).alias("expected_before"))
-    return (prev.filter(F.col("previous_id").isNotNull()
-                        & (F.col("expected_before") != F.col("quantity_before")))
-            .select("id", "product_id", "previous_id", "expected_before", "quantity_before"))
+    rows = movements.select("id", "product_id", "quantity_before", "quantity_after")
+    n = chunks or default_chunks(rows)
+    prev = chunked_lag(rows, ["product_id"], ["id"], ["id", "quantity_after"],
+                       quantile_chunk(rows, F.col("id"), n))
+    return (prev.filter(F.col("prev_id").isNotNull()
+                        & (F.col("prev_quantity_after") != F.col("quantity_before")))
+            .select("id", "product_id", F.col("prev_id").alias("previous_id"),
+                    F.col("prev_quantity_after").alias("expected_before"), "quantity_before"))
 
 
 def seq_boundaries(requests: DataFrame, pieces: int, accuracy: int = 100000) -> list[int]:

@@ -1,11 +1,19 @@
-"""Numbering rows of a sorted result without moving it into one partition.
-
-A window with no partition key sends every row to a single task.  Instead the
-rows are range-sorted across many partitions, each row takes an id that encodes
-its partition and its rank inside it, the sorted result is checkpointed so that
-ids are fixed, and a per-partition count (one row per partition) gives the
-offset of each partition.  The count table is bounded by the number of
-partitions, so broadcasting it is safe.
+"""Order-dependent steps that stay spread out when one key holds most rows.
+
+Window functions partitioned by a key move every row of that key into one
+task.  The helpers here keep the same results with bounded groups:
+
+* ``number_rows`` numbers rows of a sorted result (optionally within a key).
+  Rows are range-sorted across many partitions (the sort key includes the
+  tie-break, so a hot key is split too), each row takes an id that encodes
+  its partition and its place in it, the sorted rows are checkpointed so the
+  ids are fixed, and a per-(partition, key) count gives each run's offset.
+* ``chunked_lag`` gives each row the previous row of its key.  Rows are cut
+  into chunks that are contiguous ranges of the order, the lag runs inside
+  each (key, chunk), and the first row of a chunk takes the last row of the
+  key's previous chunk from a small per-chunk summary.
+* ``page`` keeps a top-N before numbering, so it only numbers offset+limit rows.
+* ``broadcast_if_small`` broadcasts a side only after counting it.
 """
 
 from __future__ import annotations
@@ -16,24 +24,94 @@ from pyspark.sql import functions as F
 from ledgerlens.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+BROADCAST_ROWS = 1_000_000
+
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is one cheap aggregate; above the bound the join strategy is
+    left to Spark's size estimates and adaptive execution.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (which must be total)."""
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "position",
+                partition_by: list[str] = ()) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (a total order).
+
+    With ``partition_by`` the numbering restarts for every key, like
+    ``row_number`` over a partitioned window, without gathering a key's rows.
+    """
     checkpoint_root(df.sparkSession)
-    ranked = (df.orderBy(*order)
+    keys = list(partition_by)
+    ranked = (df.orderBy(*[F.col(k) for k in keys], *order)
               .withColumn("_row_id", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
-    counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    local = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (ranked.join(F.broadcast(offsets), part == F.col("_part"))
-            .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
-            .drop("_row_id", "_part", "_offset"))
+    runs = ranked.groupBy(part.alias("_part"), *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select("_part", *[F.col(k).alias(f"_k_{k}") for k in keys], "_first",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = part == F.col("_part")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    if not keys:
+        # one row per partition: the size is bounded by the partition count
+        offsets = F.broadcast(offsets)
+    out = ranked.join(offsets, cond).withColumn(
+        name, (F.col("_offset") + F.col("_row_id") - F.col("_first") + 1).cast("int"))
+    return out.drop("_row_id", "_part", "_first", "_offset", *[f"_k_{k}" for k in keys])
+
+
+def quantile_chunk(df: DataFrame, col: Column, chunks: int) -> Column:
+    """A bucket number that is monotone in ``col``: its approximate quantile range.
+
+    Only ``chunks - 1`` cut points reach the driver.
+    """
+    if chunks <= 1:
+        return F.lit(0)
+    probs = [i / chunks for i in range(1, chunks)]
+    cuts = df.select(F.percentile_approx(col, probs, 10000).alias("c")).first()["c"] or []
+    cuts = sorted(set(float(c) for c in cuts if c is not None))
+    if not cuts:
+        return F.lit(0)
+    bounds = F.array(*[F.lit(c) for c in cuts])
+    return F.size(F.filter(bounds, lambda b: b < col.cast("double")))
+
+
+def chunked_lag(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                chunk: Column, prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` = value of ``c`` in the previous row of the same key.
+
+    ``chunk`` must be monotone in ``order`` (equal order values share a
+    chunk).  Each window group is one (key, chunk), so its size is bounded by
+    the chunk, however many rows the key has.
+    """
+    d = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    local = d.withColumn("_first", F.row_number().over(w) == 1)
+    for c in values:
+        local = local.withColumn(prefix + c, F.lag(c).over(w))
+    tail = F.struct(*[F.col(c) for c in order])
+    last = d.groupBy(*keys, "_chunk").agg(
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in values]), tail).alias("_last"))
+    carry = last.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"),
+                        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry"))
+    cond = F.col("_chunk") == F.col("_c_chunk")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_c_{k}"))
+    j = local.join(carry, cond, "left")
+    for c in values:
+        j = j.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry")[c])
+                         .otherwise(F.col(prefix + c)))
+    return j.drop("_chunk", "_first", "_carry", "_c_chunk", *[f"_c_{k}" for k in keys])
+
+
+def default_chunks(df: DataFrame) -> int:
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def page(df: DataFrame, order: list[Column], limit: int, offset: int = 0,

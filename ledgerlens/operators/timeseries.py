@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.series import label, render_labels, round_half_up
 from ledgerlens.functions.text import full_match
+from ledgerlens.operators.ordering import (broadcast_if_small, chunked_lag, default_chunks,
+                                          quantile_chunk)
 
 _US = 1_000_000
 
@@ -140,9 +142,13 @@ def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.tim
 
 
 def _with_previous(rows: DataFrame) -> DataFrame:
-    """Each sample with its series' previous value and time (by ts, then value)."""
-    w = Window.partitionBy("series").orderBy("ts", "value")
-    return rows.withColumn("prev", F.lag("value").over(w)).withColumn("prev_ts", F.lag("ts").over(w))
+    """Each sample with its series' previous value and time (by ts, then value).
+
+    A chunked lag over time ranges, so one very busy series is still spread
+    over many tasks.
+    """
+    chunk = quantile_chunk(rows, F.unix_micros("ts"), default_chunks(rows))
+    return chunked_lag(rows, ["series"], ["ts", "value"], ["value", "ts"], chunk)
 
 
 def _pair_in_range(grid: Grid, range_: dt.timedelta) -> Column:
@@ -162,10 +168,11 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     edge is far, and not below zero at the start), then divided by the range.
     """
     rows = _with_previous(_series_samples(samples, metric, matchers))
-    exploded = rows.select("series", "labels", "ts", "value", "prev", "prev_ts",
+    exploded = rows.select("series", "labels", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     # A drop between two samples of the range adds back the value before it.
-    drop_add = F.when(_pair_in_range(grid, range_) & (F.col("value") < F.col("prev")), F.col("prev"))
+    drop_add = F.when(_pair_in_range(grid, range_) & (F.col("value") < F.col("prev_value")),
+                      F.col("prev_value"))
     agg = exploded.groupBy("series", "k").agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("value", F.struct("ts", "value")).alias("first"),
@@ -195,9 +202,9 @@ def changes_in_range(samples: DataFrame, metric: str, grid: Grid, range_: dt.tim
                      matchers: list[Matcher] = ()) -> DataFrame:
     """Per series and step: consecutive samples in [t - range, t] whose values differ."""
     rows = _with_previous(_series_samples(samples, metric, matchers))
-    exploded = rows.select("series", "labels", "ts", "value", "prev", "prev_ts",
+    exploded = rows.select("series", "labels", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
-    changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev"))
+    changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev_value"))
     agg = exploded.groupBy("series", "k").agg(
         F.count_if(changed).alias("changes"), F.first("labels").alias("labels"))
     return agg.select(grid.time_of(F.col("k")).alias("t"), "series", "labels", "changes")
@@ -346,7 +353,7 @@ def active_series_estimate(samples: DataFrame, rsd: float = 0.01,
     rendered = samples.select("metric", render_labels(F.col("labels")).alias("series"))
     est = rendered.groupBy("metric").agg(F.approx_count_distinct("series", rsd).alias("approx"))
     small = est.filter(F.col("approx") < exact_below).select(F.col("metric").alias("_m"))
-    exact = (rendered.join(F.broadcast(small), rendered["metric"] == small["_m"], "left_semi")
+    exact = (rendered.join(broadcast_if_small(small), rendered["metric"] == small["_m"], "left_semi")
              .distinct().groupBy(F.col("metric").alias("_em")).agg(F.count(F.lit(1)).alias("exact")))
     j = est.join(exact, est["metric"] == exact["_em"], "left")
     return j.select("metric", F.coalesce("exact", "approx").cast("bigint").alias("series_estimate"))
