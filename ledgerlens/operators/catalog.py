@@ -108,6 +108,28 @@ def list_products(products: DataFrame, categories: DataFrame, term: str | None =
                            "quantity", "min_quantity")
 
 
+def category_stock_value(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category of the active catalog: products, low-stock products and stock value.
+
+    Products without a known category are reported under a null category.
+    Aggregated map-side before the join, so a crowded category costs nothing
+    extra.
+    """
+    active = _active(products)
+    value = F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost")
+    per = active.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(F.col("quantity") <= F.col("min_quantity")).alias("low_stock"),
+        F.sum(value).cast("decimal(31,2)").alias("stock_value"))
+    cats = categories.select(F.col("id").alias("_cat_id"), F.col("name").alias("category_name"))
+    j = per.join(cats, per["category_id"] == cats["_cat_id"], "left")
+    known = F.col("_cat_id").isNotNull()
+    return (j.groupBy(F.when(known, F.col("category_id")).alias("category_id"),
+                      F.when(known, F.col("category_name")).alias("category_name"))
+            .agg(F.sum("products").alias("products"), F.sum("low_stock").alias("low_stock"),
+                 F.sum("stock_value").cast("decimal(31,2)").alias("stock_value")))
+
+
 def list_categories(categories: DataFrame) -> DataFrame:
     """All categories numbered in binary order of name, ties by id."""
     numbered = number_rows(categories.select("id", "name", "color"), [F.col("name"), F.col("id")])

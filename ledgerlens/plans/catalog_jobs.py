@@ -47,6 +47,11 @@ def list_products_job(spark: SparkSession, tables_dir: str, term: str | None = "
                                  _t(spark, tables_dir, "categories"), term, category_id, low_only)
 
 
+def category_stock_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.category_stock_value(_t(spark, tables_dir, "products"),
+                                        _t(spark, tables_dir, "categories"))
+
+
 def list_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.list_categories(_t(spark, tables_dir, "categories"))
 
