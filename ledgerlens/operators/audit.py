@@ -83,14 +83,15 @@ def audit_products(products: DataFrame, categories: DataFrame, product_requests:
 
 
 def audit_product_changes(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
-                          as_of: dt.datetime, actor: str) -> DataFrame:
+                          as_of: dt.datetime, actor: str,
+                          resolved: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """INSERT and UPDATE records for the catalog changes of a batch.
 
     Each UPDATE's old image is the product's previous version (the stored row,
     or the image left by its previous change in the batch), paired with ``lag``
     over the product's events in seq order.
     """
-    inserted, events = product_change_events(products, categories, product_requests)
+    inserted, events = resolved or product_change_events(products, categories, product_requests)
     stamp = _ts(as_of)
     ins_rows = inserted.select(
         "seq", "id", "code", "name", "description", "category_id", "unit", "quantity",
@@ -124,7 +125,8 @@ def audit_product_changes(products: DataFrame, categories: DataFrame, product_re
                                            F.lit("INSERT").alias("action"))))
     stored_images = products.select(F.col("id").alias("_sid"),
                                     row_image(PRODUCT_IMAGE_KEYS).alias("_stored"))
-    chunk = quantile_chunk(images, F.col("seq"), default_chunks(images))
+    # chunks of the batch's seq range, cut once on the request table
+    chunk = quantile_chunk(product_requests, F.col("seq"), default_chunks(product_requests))
     changes = (chunked_lag(images, ["id"], ["seq"], ["_new"], chunk)
                .join(stored_images, F.col("id") == F.col("_sid"), "left")
                .select("seq", "id",

@@ -18,6 +18,7 @@ from ledgerlens.functions.rules import DEFAULT_COLOR, category_rules, is_valid,
 from ledgerlens.operators.ledger import distinct_requests
 from ledgerlens.operators.ordering import broadcast_if_small, number_rows
 from ledgerlens.operators.quality import product_defaults
+from ledgerlens.session import materialize
 
 INSERTED, INVALID, NOT_FOUND = "inserted", "invalid", "not_found"
 UPDATED, SUPERSEDED, DEACTIVATED = "updated", "superseded", "deactivated"
@@ -203,18 +204,20 @@ def deactivate_products(products: DataFrame, product_requests: DataFrame) -> Dat
                     .otherwise(F.lit(NOT_FOUND)).alias("outcome")))
 
 
-def product_change_events(products: DataFrame, categories: DataFrame,
-                          product_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def product_change_events(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
+                          insert_outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve a mixed batch of inserts, updates and deletes in seq order.
 
     Returns (inserted rows with their new ids, applied events).  A product is
     alive from its creation (always, for a stored active product; the insert's
     seq for a new one) to its first later delete.  An update or delete counts
     only inside that span.  Events: seq, id, action ('update' or 'delete') and
-    the update's stored field values.
+    the update's stored field values.  ``insert_outcomes`` may pass the
+    batch's already computed (or written) ``insert_products`` result.
     """
-    inserted = insert_products(products, categories, product_requests) \
-        .filter(F.col("outcome") == INSERTED)
+    if insert_outcomes is None:
+        insert_outcomes = insert_products(products, categories, product_requests)
+    inserted = insert_outcomes.filter(F.col("outcome") == INSERTED)
     born = (products.filter(F.col("active")).select("id", F.lit(None).cast("bigint").alias("_born"))
             .unionByName(inserted.select("id", F.col("seq").alias("_born"))))
     after_birth = F.col("_born").isNull() | (F.col("seq") > F.col("_born"))
@@ -236,13 +239,20 @@ def product_change_events(products: DataFrame, categories: DataFrame,
     applied_deletes = deaths.select(
         F.col("_death").alias("seq"), "id", F.lit("delete").alias("action"),
         *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in UPDATE_FIELDS])
-    return inserted, applied_updates.unionByName(applied_deletes)
+    # Several readers plan over the events (snapshot, images, lag); cut the
+    # lineage once so the request resolution runs once.
+    events = materialize(applied_updates.unionByName(applied_deletes), "product-events")
+    return inserted, events
 
 
 def apply_product_changes(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
-                          as_of: dt.datetime) -> DataFrame:
-    """The products snapshot after a batch of inserts, updates and deletes."""
-    inserted, events = product_change_events(products, categories, product_requests)
+                          as_of: dt.datetime, resolved: tuple[DataFrame, DataFrame] | None = None
+                          ) -> DataFrame:
+    """The products snapshot after a batch of inserts, updates and deletes.
+
+    ``resolved`` may pass the batch's ``product_change_events`` result.
+    """
+    inserted, events = resolved or product_change_events(products, categories, product_requests)
     new_rows = inserted.select(
         "id", "code", "name", "description", "category_id", "unit", "quantity", "min_quantity",
         "unit_cost", "location", F.lit(True).alias("active"), _ts(as_of).alias("created_at"),

@@ -35,9 +35,10 @@ def request_counters(requests: DataFrame, start: dt.datetime, end: dt.datetime,
     """Cumulative requests per (instance, method, path, status) at each scrape time.
 
     Scrape times run from ``start`` to ``end`` every ``interval``.  Requests
-    are counted into the first scrape at or after them; each combination then
-    gets a row at every scrape from its first one on, and a running sum over
-    that bounded, per-combination series of scrapes gives the counter.
+    are counted into the first scrape at or after them (map-side partial
+    counts); a running sum over each combination's non-empty scrapes (at most
+    one row per scrape time, so bounded by the grid, not the log) gives the
+    counter, and each value is repeated up to the next non-empty scrape.
     """
     start_us, step_us = int(start.timestamp() * _US), int(interval.total_seconds() * _US)
     last = int((end - start) // interval)
@@ -45,13 +46,15 @@ def request_counters(requests: DataFrame, start: dt.datetime, end: dt.datetime,
                    F.ceil((F.unix_micros("ts") - F.lit(start_us)) / F.lit(step_us)).cast("bigint"))
     per_step = (_distinct(requests).withColumn("k", k).filter(F.col("k") <= last)
                 .groupBy(*SERIES_KEYS, "k").agg(F.count(F.lit(1)).alias("n")))
-    first = per_step.groupBy(*SERIES_KEYS).agg(F.min("k").alias("k0"))
-    grid = first.select(*SERIES_KEYS, F.explode(F.sequence("k0", F.lit(last).cast("bigint"))).alias("k"))
-    filled = grid.join(per_step, SERIES_KEYS + ["k"], "left")
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("k")
+    running = per_step.select(
+        *SERIES_KEYS, "k", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("requests"),
+        F.coalesce(F.lead("k").over(w) - 1, F.lit(last).cast("bigint")).alias("k_end"))
+    filled = running.select(*SERIES_KEYS, "requests",
+                            F.explode(F.sequence("k", "k_end")).alias("k"))
     return filled.select(
         F.timestamp_micros(F.lit(start_us) + F.col("k") * F.lit(step_us)).alias("t"), *SERIES_KEYS,
-        F.sum(F.coalesce("n", F.lit(0).cast("bigint"))).over(w).alias("requests"))
+        "requests")
 
 
 def latency_histogram(requests: DataFrame) -> DataFrame:

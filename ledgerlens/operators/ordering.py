@@ -6,7 +6,7 @@ task.  The helpers here keep the same results with bounded groups:
 * ``number_rows`` numbers rows of a sorted result (optionally within a key).
   Rows are range-sorted across many partitions (the sort key includes the
   tie-break, so a hot key is split too), each row takes an id that encodes
-  its partition and its place in it, the sorted rows are checkpointed so the
+  its partition and its place in it, the sorted rows are written once so the
   ids are fixed, and a per-(partition, key) count gives each run's offset.
 * ``chunked_lag`` gives each row the previous row of its key.  Rows are cut
   into chunks that are contiguous ranges of the order, the lag runs inside
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 BROADCAST_ROWS = 1_000_000
@@ -44,11 +44,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     With ``partition_by`` the numbering restarts for every key, like
     ``row_number`` over a partitioned window, without gathering a key's rows.
     """
-    checkpoint_root(df.sparkSession)
     keys = list(partition_by)
-    ranked = (df.orderBy(*[F.col(k) for k in keys], *order)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranked = materialize(df.orderBy(*[F.col(k) for k in keys], *order)
+                         .withColumn("_row_id", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     runs = ranked.groupBy(part.alias("_part"), *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first"))

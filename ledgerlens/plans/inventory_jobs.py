@@ -145,11 +145,17 @@ def apply_product_changes_job(spark, tables_dir, as_of: dt.datetime = AS_OF, act
     reqs = _t(spark, tables_dir, "product_requests")
     root = fresh_folder(spark, "product-changes")
     out = f"{root}/v1"
-    write_table(changes.apply_product_changes(prods, cats, reqs, as_of), f"{out}/products")
     write_table(changes.insert_products(prods, cats, reqs), f"{out}/insert_outcomes")
-    write_table(changes.update_products(prods, cats, reqs), f"{out}/update_outcomes")
-    write_table(changes.deactivate_products(prods, reqs), f"{out}/delete_outcomes")
-    write_table(audit.audit_product_changes(prods, cats, reqs, as_of, actor), f"{out}/audit")
+    inserted = spark.read.parquet(f"{out}/insert_outcomes")
+    resolved = changes.product_change_events(prods, cats, reqs, inserted)
+    write_table(changes.apply_product_changes(prods, cats, reqs, as_of, resolved), f"{out}/products")
+    outcomes = (inserted.select("seq", F.lit("insert").alias("op"), "id", "outcome")
+                .unionByName(changes.update_products(prods, cats, reqs)
+                             .select("seq", F.lit("update").alias("op"), "id", "outcome"))
+                .unionByName(changes.deactivate_products(prods, reqs)
+                             .select("seq", F.lit("delete").alias("op"), "id", "outcome")))
+    write_table(outcomes, f"{out}/outcomes")
+    write_table(audit.audit_product_changes(prods, cats, reqs, as_of, actor, resolved), f"{out}/audit")
     publish(spark, root, "v1")
     return spark.read.parquet(f"{out}/products")
 

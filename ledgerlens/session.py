@@ -68,3 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the rows only once
+    (a reliable checkpoint of an uncached plan computes them twice), and the
+    result is an ordinary Parquet scan with statistics for the planner.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
