@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.series import label, render_labels, round_half_up
 from ledgerlens.functions.text import full_match
-from ledgerlens.operators.ordering import (broadcast_if_small, chunked_lag, default_chunks,
-                                          quantile_chunk)
+from ledgerlens.operators.ordering import broadcast_if_small, chunked_lag
 
 _US = 1_000_000
 
@@ -141,13 +140,14 @@ def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.tim
             .select(grid.time_of(F.col("k")).alias("t"), "series", "labels", "value"))
 
 
-def _with_previous(rows: DataFrame) -> DataFrame:
+def _with_previous(rows: DataFrame, range_: dt.timedelta) -> DataFrame:
     """Each sample with its series' previous value and time (by ts, then value).
 
-    A chunked lag over time ranges, so one very busy series is still spread
-    over many tasks.
+    A chunked lag over time slices one range long: a window group holds one
+    series' samples of one slice, no more than a range window itself holds,
+    so a very busy series is still spread over many tasks.
     """
-    chunk = quantile_chunk(rows, F.unix_micros("ts"), default_chunks(rows))
+    chunk = F.floor(F.unix_micros("ts") / F.lit(int(range_.total_seconds() * _US)))
     return chunked_lag(rows, ["series"], ["ts", "value"], ["value", "ts"], chunk)
 
 
@@ -167,7 +167,7 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     extended toward the range edges (by at most half an average gap when an
     edge is far, and not below zero at the start), then divided by the range.
     """
-    rows = _with_previous(_series_samples(samples, metric, matchers))
+    rows = _with_previous(_series_samples(samples, metric, matchers), range_)
     exploded = rows.select("series", "labels", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     # A drop between two samples of the range adds back the value before it.
@@ -201,7 +201,7 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
 def changes_in_range(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedelta,
                      matchers: list[Matcher] = ()) -> DataFrame:
     """Per series and step: consecutive samples in [t - range, t] whose values differ."""
-    rows = _with_previous(_series_samples(samples, metric, matchers))
+    rows = _with_previous(_series_samples(samples, metric, matchers), range_)
     exploded = rows.select("series", "labels", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev_value"))
