@@ -17,7 +17,7 @@ PIECES = 5
 def _land_in_order(table, landing, pieces=PIECES):
     """Write the table as several files, in stored order, one write per file."""
     rows = table.withColumn("_rid", F.monotonically_increasing_id())
-    cuts = rows.approxQuantile("_rid", [i / pieces for i in range(1, pieces)], 0.0)
+    cuts = rows.approxQuantile("_rid", [i / pieces for i in range(1, pieces)], 0.001)
     edges = [None] + sorted(set(int(c) for c in cuts)) + [None]
     parts = []
     for lo, hi in zip(edges[:-1], edges[1:]):
