@@ -61,16 +61,19 @@ def test_duplicates_unknown_and_inactive(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_sequential_loop(spark, data_root, folder):
+@pytest.mark.parametrize("hot_rows", [ledger.HOT_PRODUCT_ROWS, 100, 0])
+def test_matches_sequential_loop(spark, data_root, folder, hot_rows):
+    """Whole-product folds, busy products split at adjustments, and every product split."""
     tables = f"{data_root}/{folder}"
     products = read_rows(f"{tables}/products.parquet")
     requests = read_rows(f"{tables}/movement_requests.parquet")
     accepted, rejected, balance = post_in_order(products, requests)
     p, r = read_table(spark, tables, "products"), read_table(spark, tables, "movement_requests")
-    assert_same_rows(ledger.post_movements(p, r), ledger.ACCEPTED_COLUMNS, accepted, "accepted")
+    outcomes = ledger.ledger_outcomes(p, r, hot_rows=hot_rows)
+    assert_same_rows(ledger.accepted_movements(outcomes), ledger.ACCEPTED_COLUMNS, accepted, "accepted")
     cols = ["seq", "product_id", "reject_reason", "current_quantity", "requested_quantity"]
-    assert_same_rows(ledger.rejected_movements(p, r), cols, [dict(zip(cols, x)) for x in rejected],
-                     "rejected")
+    assert_same_rows(ledger.rejected_movements_from(outcomes), cols,
+                     [dict(zip(cols, x)) for x in rejected], "rejected")
     closing = {row["id"]: row["quantity"] for row in ledger.closing_stock(p, r, AS_OF).collect()}
     for pid, q in balance.items():
         assert closing[pid] == q
