@@ -301,10 +301,20 @@ def purge_products(products: DataFrame, movements: DataFrame, purge_ids: DataFra
     return kept_products, kept_movements
 
 
+def load_if_absent(target: DataFrame, rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Rows whose natural ``key`` is not in ``target`` yet, the first by ``order`` per key.
+
+    An anti join and a keyed minimum; appending the result and running the
+    load again on its own output appends nothing.
+    """
+    held = target.select(F.col(key).alias("_held")).distinct()
+    fresh = rows.filter(F.col(key).isNotNull()).join(held, F.col(key) == F.col("_held"), "left_anti")
+    first = fresh.groupBy(F.col(key).alias("_k")).agg(F.min(order).alias("_first"))
+    return fresh.join(first, (F.col(key) == F.col("_k")) & (F.col(order) == F.col("_first"))) \
+        .drop("_k", "_first")
+
+
 def load_products_if_absent(products: DataFrame, product_requests: DataFrame) -> DataFrame:
     """Insert candidates whose code is not in the catalog yet, lowest seq per code."""
-    cands = (distinct_requests(product_requests)
-             .filter((F.col("op") == "insert") & F.col("code").isNotNull()))
-    held = products.select(F.col("code").alias("_held"))
-    fresh = cands.join(held, cands["code"] == held["_held"], "left_anti")
-    return fresh.groupBy("code").agg(F.min("seq").alias("seq")).select("seq", "code")
+    cands = distinct_requests(product_requests).filter(F.col("op") == "insert")
+    return load_if_absent(products, cands, "code", "seq").select("seq", "code")

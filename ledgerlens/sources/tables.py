@@ -81,3 +81,55 @@ def load_tables(spark: SparkSession, location: str, tables=None) -> DataFrame:
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Stored tables of the source database and their column names here:
+# source table -> (table here, {source column: column here}).
+SOURCE_TABLES = {
+    "categorias": ("categories", {"id": "id", "nome": "name", "cor": "color",
+                                  "criado_em": "created_at", "atualizado_em": "updated_at"}),
+    "produtos": ("products", {"id": "id", "codigo": "code", "nome": "name", "descricao": "description",
+                              "categoria_id": "category_id", "unidade": "unit", "quantidade": "quantity",
+                              "qtd_minima": "min_quantity", "preco_custo": "unit_cost",
+                              "localizacao": "location", "ativo": "active", "criado_em": "created_at",
+                              "atualizado_em": "updated_at"}),
+    "movimentos": ("movements", {"id": "id", "produto_id": "product_id", "tipo": "kind",
+                                 "quantidade": "quantity", "quantidade_anterior": "quantity_before",
+                                 "quantidade_nova": "quantity_after", "motivo": "reason",
+                                 "responsavel": "actor", "criado_em": "created_at"}),
+    "audit_log": ("audit_log", {"id": "id", "table_name": "table_name", "record_id": "record_id",
+                                "action": "action", "old_data": "old_data", "new_data": "new_data",
+                                "usuario": "actor", "ip_address": "ip_address",
+                                "user_agent": "user_agent", "criado_em": "created_at"}),
+}
+
+
+def rename_source_columns(df: DataFrame, source_table: str) -> DataFrame:
+    """A source-database table with this library's table and column names and types.
+
+    Renaming happens once, at the scan; JSON images and INET addresses arrive
+    as text.
+    """
+    target, columns = SOURCE_TABLES[source_table]
+    declared = TABLES[target]
+    return df.select(*[F.col(src).cast(declared[dst].dataType).alias(dst)
+                       for src, dst in columns.items()])
+
+
+def read_jdbc_table(spark: SparkSession, url: str, source_table: str, properties: dict,
+                    partitions: int = 64) -> DataFrame:
+    """Read a source-database table over JDBC, split into id ranges read in parallel.
+
+    The id bounds come from one small query; rows outside them are still read
+    by the first and last range, so nothing is lost if ids grow meanwhile.
+    """
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {source_table}) AS id_bounds",
+        properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, source_table, properties=properties)
+    else:
+        df = spark.read.jdbc(url, source_table, column="id", lowerBound=int(bounds["lo"]),
+                             upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
+                             properties=properties)
+    return rename_source_columns(df, source_table)

@@ -81,3 +81,26 @@ def test_exposition_lines(spark):
     assert health["node"]["up"] == 0 and health["node"]["samples"] == 0
     report = scrapes.scrape_line_report(pages).collect()[0]
     assert report["malformed"] == 2
+
+
+def test_source_columns_are_renamed(spark):
+    src = spark.createDataFrame(
+        [(1, "TI-001", "Cabo", None, 2, "un", 5, 1, 3.5, None, True, T0, T0)],
+        "id int, codigo string, nome string, descricao string, categoria_id int, unidade string, "
+        "quantidade int, qtd_minima int, preco_custo double, localizacao string, ativo boolean, "
+        "criado_em timestamp, atualizado_em timestamp")
+    from ledgerlens.sources.schemas import PRODUCTS
+    from ledgerlens.sources.tables import rename_source_columns
+    out = rename_source_columns(src, "produtos")
+    assert [f.name for f in out.schema.fields] == [f.name for f in PRODUCTS.fields]
+    assert [f.dataType for f in out.schema.fields] == [f.dataType for f in PRODUCTS.fields]
+    assert out.first()["code"] == "TI-001"
+
+
+def test_schema_check_rejects_missing_or_mistyped(spark, tmp_path):
+    import pytest
+    from ledgerlens.sources.tables import SchemaMismatch, read_table
+    path = tmp_path / "t"
+    spark.createDataFrame([(1, "x")], "id int, name string").write.parquet(str(path / "categories.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(path), "categories")
