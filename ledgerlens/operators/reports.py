@@ -47,9 +47,10 @@ def inventory_kpis(products: DataFrame, movements: DataFrame, as_of: dt.datetime
     """One row: active products, low-stock products, active stock value, movements in 24 h."""
     active = F.col("active")
     value = F.when(active, F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost"))
-    moved = movements.agg(F.count_if(
-        (F.col("created_at") >= _ts(as_of - dt.timedelta(hours=24)))
-        & (F.col("created_at") <= _ts(as_of))).alias("n"))
+    # a filter (not a conditional count) so the time bounds reach the Parquet scan
+    moved = (movements.filter((F.col("created_at") >= _ts(as_of - dt.timedelta(hours=24)))
+                              & (F.col("created_at") <= _ts(as_of)))
+             .agg(F.count(F.lit(1)).alias("n")))
     return products.agg(
         F.count_if(active).alias("active_products"),
         F.count_if(active & (F.col("quantity") <= F.col("min_quantity"))).alias("low_stock"),

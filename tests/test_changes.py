@@ -121,3 +121,41 @@ def test_category_names_as_patterns(spark):
                    3: ("inserted", 3, "#ABCDEF"), 4: ("duplicate_name", None, None),
                    5: ("invalid", None, None), 6: ("invalid", None, None),
                    7: ("duplicate_name", None, None), 8: ("duplicate_name", None, None)}
+
+
+def test_loads_are_idempotent(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.plans.ledger_jobs import append_opening_movements
+    products = read_table(spark, sf001, "products")
+    reqs = read_table(spark, sf001, "product_requests")
+    kept = changes.load_products_if_absent(products, reqs)
+    codes = [r["code"] for r in kept.collect()]
+    assert len(codes) == len(set(codes))
+    grown = products.select("code").unionByName(kept.select("code"))
+    assert changes.load_products_if_absent(grown, reqs).count() == 0
+    ledger_path = str(tmp_path / "ledger")
+    first = append_opening_movements(spark, products, ledger_path).count()
+    assert first == products.filter(F.col("quantity") > 0).count()
+    assert append_opening_movements(spark, products, ledger_path).count() == 0
+    assert spark.read.parquet(ledger_path).count() == first
+
+
+def test_json_export_keeps_nulls_and_replaces_dates(spark, sf0001, tmp_path):
+    import json as _json
+    import os
+
+    from ledgerlens.sources.sinks import export_movements_json, export_summary, read_movements_export
+    moves = read_table(spark, sf0001, "movements")
+    path = str(tmp_path / "export")
+    export_movements_json(moves, path)
+    export_movements_json(moves, path)
+    back = read_movements_export(spark, path)
+    assert back.count() == moves.count()
+    summary = {r["date"]: r["rows"] for r in export_summary(back).collect()}
+    assert sum(summary.values()) == moves.count()
+    some_dir = sorted(d for d in os.listdir(path) if d.startswith("date="))[0]
+    some_file = next(f for f in os.listdir(os.path.join(path, some_dir)) if f.endswith(".json"))
+    with open(os.path.join(path, some_dir, some_file), encoding="utf-8") as fh:
+        record = _json.loads(fh.readline())
+    assert "reason" in record and len(record) == 9
