@@ -17,6 +17,7 @@ def _payloads(spark, entity, bodies):
 
 
 def test_movement_bodies(spark):
+    # made-up request bodies for the test; some are deliberately broken JSON
     bodies = ['{"produto_id": 3, "tipo": "saida", "quantidade": "12", "motivo": "ok", "extra": {"a": 1}}',
               ' \n{"produto_id": "7", "tipo": "entrada", "quantidade": 2.5}\n ',
               '{"produto_id": 1, "tipo": null, "quantidade": "12abc", "motivo": null, "responsavel": null}',
@@ -48,6 +49,7 @@ def test_product_and_category_bodies(spark):
     assert rows[2]["errors"] == ["name:type"]
 
 
+# a made-up exposition page for the test, with deliberately malformed lines
 PAGE = "\n".join([
     "# HELP app_http_requests_total Total",
     "# TYPE app_http_requests_total counter",
