@@ -176,16 +176,23 @@ def audit_changed_fields(audit_log: DataFrame) -> DataFrame:
     """
     upd = audit_log.filter((F.col("action") == "UPDATE") & F.col("old_data").isNotNull()
                            & F.col("new_data").isNotNull())
-    o = F.from_json(F.col("old_data"), "map<string,string>")
-    n = F.from_json(F.col("new_data"), "map<string,string>")
+    o = F.from_json(F.col("old_data"), "map<string,variant>")
+    n = F.from_json(F.col("new_data"), "map<string,variant>")
     parsed = upd.select("id", "table_name", "record_id", o.alias("o"), n.alias("n"))
+    numeric = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+
+    def is_number(v):
+        t = F.schema_of_variant(v)
+        return t.isin(numeric) | t.startswith("DECIMAL")
 
     def differs(k):
         ov, nv = F.element_at(F.col("o"), k), F.element_at(F.col("n"), k)
-        od, nd = ov.try_cast("double"), nv.try_cast("double")
-        same_value = F.when(od.isNotNull() & nd.isNotNull(), od == nd) \
-            .otherwise(ov.eqNullSafe(nv))
-        return (F.map_contains_key(F.col("o"), k) != F.map_contains_key(F.col("n"), k)) | ~same_value
+        both_numbers = is_number(ov) & is_number(nv)
+        same = F.when(both_numbers, F.try_variant_get(ov, "$", "double")
+                      == F.try_variant_get(nv, "$", "double")) \
+            .otherwise(F.to_json(ov) == F.to_json(nv))
+        present_once = F.map_contains_key(F.col("o"), k) != F.map_contains_key(F.col("n"), k)
+        return present_once | ~F.coalesce(same, F.lit(False))
 
     keys = F.array_union(F.map_keys(F.col("o")), F.map_keys(F.col("n")))
     changed = F.array_sort(F.filter(keys, differs))

@@ -100,11 +100,13 @@ def test_audit_readers(spark):
              json.dumps({**old, "quantidade": 7, "preco_custo": 1.50, "novo": None}), "app", None, None,
              T0 + dt.timedelta(seconds=1)),
             (3, "produtos", 1, "INSERT", None, json.dumps(old), "app", None, None, T0 - dt.timedelta(days=1)),
-            (4, "categorias", 1, "UPDATE", json.dumps({"a": "1"}), json.dumps({"a": 1}), "app", None, None, T0)]
+            (4, "categorias", 1, "UPDATE", json.dumps({"a": "1", "b": 2, "c": {"x": 1, "y": None}}),
+             json.dumps({"a": 1, "b": 2.0, "c": {"y": None, "x": 1}}), "app", None, None, T0)]
     log = spark.createDataFrame(rows, AUDIT_LOG)
     ch = {r["id"]: (r["changed"], r["noop"]) for r in audit.audit_changed_fields(log).collect()}
     assert ch[1] == (["atualizado_em"], True)
     assert ch[2] == (["novo", "quantidade"], False)
+    assert ch[4] == (["a"], False)  # text "1" is not the number 1; 2 equals 2.0
     hist = [(r["version"], r["id"], r["quantity"]) for r in
             audit.record_history(log, "produtos", 1).orderBy("version").collect()]
     assert hist == [(1, 3, 5), (2, 1, 5), (3, 2, 7)]
