@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import audit, changes, quality, reports
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
 from ledgerlens.session import fresh_folder
+from ledgerlens.sources import payloads
 from ledgerlens.sources.sinks import (export_movements_json, export_summary, publish,
                                       read_movements_export, write_table)
 from ledgerlens.sources.tables import read_table
@@ -74,6 +75,20 @@ def export_movements_json_job(spark, tables_dir):
     return export_summary(read_movements_export(spark, path))
 
 
+# -- raw request bodies --------------------------------------------------------------------
+
+def ingest_movement_payloads_job(spark, tables_dir):
+    return payloads.ingest_movement_payloads(_t(spark, tables_dir, "api_payloads"))
+
+
+def ingest_product_payloads_job(spark, tables_dir):
+    return payloads.ingest_product_payloads(_t(spark, tables_dir, "api_payloads"))
+
+
+def ingest_category_payloads_job(spark, tables_dir):
+    return payloads.ingest_category_payloads(_t(spark, tables_dir, "api_payloads"))
+
+
 # -- quality -----------------------------------------------------------------------------
 
 def validate_products_job(spark, tables_dir):

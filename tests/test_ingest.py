@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from ledgerlens.sources import scrapes
 from ledgerlens.sources.payloads import (ingest_category_payloads, ingest_movement_payloads,
                                          ingest_product_payloads)
@@ -106,3 +108,65 @@ def test_schema_check_rejects_missing_or_mistyped(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id int, name string").write.parquet(str(path / "categories.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(path), "categories")
+
+
+def _typed_body(body):
+    """Plain-Python reading of one movement body, field by field."""
+    import json
+    import re as _re
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        obj = json.loads(body.strip(), parse_constant=no_constants)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return True, [None] * 5, []
+    out, errors = [], []
+    spec = [("produto_id", "product_id", "int64", True), ("tipo", "kind", "text", True),
+            ("quantidade", "quantity", "int32", True), ("motivo", "reason", "text", False),
+            ("responsavel", "actor", "text", True)]
+    for key, name, kind, null_error in spec:
+        if key not in obj:
+            out.append("web" if key == "responsavel" else None)
+            continue
+        v = obj[key]
+        if v is None:
+            out.append(None)
+            if null_error:
+                errors.append(f"{name}:null")
+            continue
+        value = None
+        if kind == "text":
+            value = v if isinstance(v, str) else None
+        else:
+            limit = 2**63 if kind == "int64" else 2**31
+            if isinstance(v, bool):
+                value = None
+            elif isinstance(v, int) or (isinstance(v, float) and v.is_integer()):
+                value = int(v)
+            elif isinstance(v, str) and _re.fullmatch(r"-?[0-9]+", v):
+                value = int(v)
+            if value is not None and not -limit <= value < limit:
+                value = None
+        if value is None:
+            errors.append(f"{name}:type")
+        out.append(value)
+    return False, out, errors
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_movement_bodies_match_plain_reading(spark, data_root, folder):
+    from ledgerlens.sources.tables import read_table
+    tables = f"{data_root}/{folder}"
+    payloads = read_table(spark, tables, "api_payloads")
+    want = {}
+    for r in payloads.filter("entity = 'movement'").collect():
+        malformed, vals, errors = _typed_body(r["body"])
+        want[r["payload_id"]] = (malformed, *vals, errors)
+    got = {r["payload_id"]: (r["malformed"], r["product_id"], r["kind"], r["quantity"], r["reason"],
+                             r["actor"], list(r["errors"]))
+           for r in ingest_movement_payloads(payloads).collect()}
+    assert got == want
