@@ -73,10 +73,14 @@ def _us(col: Column) -> Column:
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Samples with a rendered ``series`` column, identical rows kept once.
 
-    Maps cannot be compared, so rows are told apart by their rendered labels.
+    Maps cannot be grouped, so the labels travel as their sorted entries
+    (``_entries``, an array, which can) through a whole-row ``distinct``;
+    that runs as a hash aggregate with map-side combining.
     """
-    return (samples.withColumn("series", render_labels(F.col("labels")))
-            .dropDuplicates(["metric", "series", "ts", "value"]))
+    entries = F.array_sort(F.map_entries(F.col("labels")))
+    rows = samples.select("metric", entries.alias("_entries"), "ts", "value").distinct()
+    return rows.select("metric", "_entries", F.map_from_entries("_entries").alias("labels"), "ts", "value",
+                       render_labels(F.map_from_entries("_entries")).alias("series"))
 
 
 def select_series(samples: DataFrame, metric: str, matchers: list[Matcher] = ()) -> DataFrame:
@@ -111,7 +115,7 @@ def relabel_samples(samples: DataFrame, job: str, target: str, replacement: str,
 def _series_samples(samples: DataFrame, metric: str, matchers: list[Matcher] = ()) -> DataFrame:
     """Distinct non-NaN samples of one metric with their rendered series."""
     rows = select_series(samples, metric, matchers).filter(~F.isnan("value"))
-    return rows.select("series", "labels", "ts", "value")
+    return rows.select("series", "_entries", "ts", "value")
 
 
 def _served_steps(grid: Grid, window: dt.timedelta) -> Column:
@@ -132,12 +136,15 @@ def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.tim
     Ties on ts take the highest value.  No sample in the lookback gives no row.
     """
     rows = _series_samples(samples, metric, matchers)
-    exploded = rows.select("series", "labels", "ts", "value",
+    exploded = rows.select("series", "_entries", "ts", "value",
                            F.explode(_served_steps(grid, lookback)).alias("k"))
     newest = F.struct(F.col("ts"), F.col("value"))
-    return (exploded.groupBy("series", "k")
-            .agg(F.max_by("value", newest).alias("value"), F.first("labels").alias("labels"))
-            .select(grid.time_of(F.col("k")).alias("t"), "series", "labels", "value"))
+    # the label entries ride in the key (one set per series), keeping the
+    # aggregation buffer fixed-width and hash-based
+    return (exploded.groupBy("series", "_entries", "k")
+            .agg(F.max_by("value", newest).alias("value"))
+            .select(grid.time_of(F.col("k")).alias("t"), "series",
+                    F.map_from_entries("_entries").alias("labels"), "value"))
 
 
 def _with_previous(rows: DataFrame, range_: dt.timedelta) -> DataFrame:
@@ -168,18 +175,17 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     edge is far, and not below zero at the start), then divided by the range.
     """
     rows = _with_previous(_series_samples(samples, metric, matchers), range_)
-    exploded = rows.select("series", "labels", "ts", "value", "prev_value", "prev_ts",
+    exploded = rows.select("series", "_entries", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     # A drop between two samples of the range adds back the value before it.
     drop_add = F.when(_pair_in_range(grid, range_) & (F.col("value") < F.col("prev_value")),
                       F.col("prev_value"))
-    agg = exploded.groupBy("series", "k").agg(
+    agg = exploded.groupBy("series", "_entries", "k").agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by("value", F.struct("ts", "value")).alias("first"),
         F.max_by("value", F.struct("ts", "value")).alias("last"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.coalesce(F.sum(drop_add), F.lit(0.0)).alias("drops"),
-        F.first("labels").alias("labels"))
+        F.coalesce(F.sum(drop_add), F.lit(0.0)).alias("drops"))
     w = range_.total_seconds()
     t_sec = (F.lit(grid.start_us()) + F.col("k") * F.lit(grid.step_us())) / F.lit(float(_US))
     first_s = _us(F.col("first_ts")) / F.lit(float(_US))
@@ -195,19 +201,20 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     head = F.when((increase > 0) & (F.col("first") >= 0) & (to_zero < head), to_zero).otherwise(head)
     rate = F.try_divide(increase * (span + head + tail), span) / F.lit(w)
     return (agg.filter(F.col("n") >= 2)
-            .select(grid.time_of(F.col("k")).alias("t"), "series", "labels", rate.alias("rate")))
+            .select(grid.time_of(F.col("k")).alias("t"), "series",
+                    F.map_from_entries("_entries").alias("labels"), rate.alias("rate")))
 
 
 def changes_in_range(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedelta,
                      matchers: list[Matcher] = ()) -> DataFrame:
     """Per series and step: consecutive samples in [t - range, t] whose values differ."""
     rows = _with_previous(_series_samples(samples, metric, matchers), range_)
-    exploded = rows.select("series", "labels", "ts", "value", "prev_value", "prev_ts",
+    exploded = rows.select("series", "_entries", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev_value"))
-    agg = exploded.groupBy("series", "k").agg(
-        F.count_if(changed).alias("changes"), F.first("labels").alias("labels"))
-    return agg.select(grid.time_of(F.col("k")).alias("t"), "series", "labels", "changes")
+    agg = exploded.groupBy("series", "_entries", "k").agg(F.count_if(changed).alias("changes"))
+    return agg.select(grid.time_of(F.col("k")).alias("t"), "series",
+                      F.map_from_entries("_entries").alias("labels"), "changes")
 
 
 def aggregate_series(vector: DataFrame, op: str, by: list[str], value: str = "value") -> DataFrame:
