@@ -1,6 +1,6 @@
 -- Newest heap-used sample of each series within 2 hours before each hourly step.
 WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM samples
-           WHERE metric = 'app_nodejs_heap_size_used_bytes' AND NOT isnan(value)),
+           WHERE metric = 'app_nodejs_heap_size_used_bytes' AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE))),
 steps AS (SELECT t FROM generate_series(TIMESTAMPTZ '2026-03-29 06:00:00+00',
                                         TIMESTAMPTZ '2026-03-31 00:00:00+00', INTERVAL 1 HOUR) g(t)),
 hits AS (

@@ -1,5 +1,5 @@
 -- Targets up, targets and their ratio per job at each hourly step (newest 'up' sample within 2 hours).
-WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM samples WHERE metric = 'up' AND NOT isnan(value)),
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM samples WHERE metric = 'up' AND NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE))),
 steps AS (SELECT t FROM generate_series(TIMESTAMPTZ '2026-03-29 06:00:00+00',
                                         TIMESTAMPTZ '2026-03-31 00:00:00+00', INTERVAL 1 HOUR) g(t)),
 hits AS (
