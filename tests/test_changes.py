@@ -159,3 +159,98 @@ def test_json_export_keeps_nulls_and_replaces_dates(spark, sf0001, tmp_path):
     with open(os.path.join(path, some_dir, some_file), encoding="utf-8") as fh:
         record = _json.loads(fh.readline())
     assert "reason" in record and len(record) == 9
+
+
+def insert_outcomes_loop(products, categories, requests):
+    cats = {c["id"] for c in categories}
+    active_codes = {p["code"] for p in products if p["active"]}
+    inactive_codes = {p["code"] for p in products if not p["active"]}
+    top = max((p["id"] for p in products), default=0)
+    out, seen, taken = {}, set(), set()
+    for r in sorted((r for r in requests if r["op"] == "insert"), key=lambda r: r["seq"]):
+        if r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        v = stored(r)
+        if not product_valid(r):
+            out[r["seq"]] = ("invalid", None)
+        elif v["category_id"] is not None and v["category_id"] not in cats:
+            out[r["seq"]] = ("unknown_category", None)
+        elif r["code"] in active_codes or r["code"] in taken:
+            out[r["seq"]] = ("duplicate_code", None)
+        elif r["code"] in inactive_codes:
+            out[r["seq"]] = ("duplicate_inactive_code", None)
+        else:
+            top += 1
+            taken.add(r["code"])
+            out[r["seq"]] = ("inserted", top)
+    return out
+
+
+def update_outcomes_loop(products, categories, requests):
+    cats = {c["id"] for c in categories}
+    active = {p["id"] for p in products if p["active"]}
+    out, seen, last = {}, set(), {}
+    for r in sorted((r for r in requests if r["op"] == "update"), key=lambda r: r["seq"]):
+        if r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        v = stored(r)
+        if not product_valid(r) or r["id"] is None:
+            out[r["seq"]] = "invalid"
+        elif r["id"] not in active:
+            out[r["seq"]] = "not_found"
+        elif v["category_id"] is not None and v["category_id"] not in cats:
+            out[r["seq"]] = "unknown_category"
+        else:
+            out[r["seq"]] = "superseded"
+            last[r["id"]] = r["seq"]
+    for seq in last.values():
+        out[seq] = "updated"
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_insert_and_update_outcomes_match_loops(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    products = read_rows(f"{tables}/products.parquet")
+    categories = read_rows(f"{tables}/categories.parquet")
+    requests = read_rows(f"{tables}/product_requests.parquet")
+    p, c, r = (read_table(spark, tables, n) for n in ("products", "categories", "product_requests"))
+    got = {x["seq"]: (x["outcome"], x["id"]) for x in changes.insert_products(p, c, r).collect()}
+    assert got == insert_outcomes_loop(products, categories, requests)
+    got = {x["seq"]: x["outcome"] for x in changes.update_products(p, c, r).collect()}
+    assert got == update_outcomes_loop(products, categories, requests)
+
+
+def category_outcomes_loop(categories, requests):
+    def like(pattern, text):
+        rx = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern.lower())
+        return re.fullmatch(rx, text.lower(), flags=re.S) is not None
+
+    stored_names = [c["name"] for c in categories]
+    top = max((c["id"] for c in categories), default=0)
+    out, inserted = {}, set()
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        name, color = r["name"], r["color"]
+        ok = (name is not None and 2 <= len(name) <= 50
+              and (color is None or re.fullmatch(r"#[0-9a-fA-F]{6}", color) is not None))
+        if not ok:
+            out[r["seq"]] = ("invalid", None, None, None)
+        elif any(like(name, s) for s in stored_names) or name.lower() in inserted:
+            out[r["seq"]] = ("duplicate_name", None, None, None)
+        else:
+            top += 1
+            inserted.add(name.lower())
+            out[r["seq"]] = ("inserted", top, name, color or "#6366f1")
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_category_outcomes_match_loop(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    want = category_outcomes_loop(read_rows(f"{tables}/categories.parquet"),
+                                  read_rows(f"{tables}/category_requests.parquet"))
+    got = {x["seq"]: (x["outcome"], x["id"], x["name"], x["color"]) for x in changes.insert_categories(
+        read_table(spark, tables, "categories"), read_table(spark, tables, "category_requests")).collect()}
+    assert got == want
