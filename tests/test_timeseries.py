@@ -148,3 +148,41 @@ def test_latency_quantiles_within_rank_error(spark, sf001):
             first = vals.index(got) + 1
             last = n - vals[::-1].index(got)
             assert first <= hi and last >= lo
+
+
+def _labels_of(rows, metric):
+    out = {}
+    for r in rows:
+        if r["metric"] == metric:
+            out[_render(r["labels"])] = dict(r["labels"])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rate_panels_match_loops(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows = read_rows(f"{tables}/samples.parquet")
+    metric = "app_http_requests_total"
+    rates = rate_loop(rows, metric, mj.GRID, mj.RATE_RANGE)
+    labels = _labels_of(rows, metric)
+    by_status, by_path, errors = defaultdict(float), defaultdict(float), defaultdict(lambda: [0.0, 0.0, 0])
+    for x in rates:
+        lab = labels[x["series"]]
+        by_status[(x["t"], lab.get("status", ""))] += x["rate"]
+        by_path[(x["t"], lab.get("path", ""))] += x["rate"]
+        e = errors[x["t"]]
+        e[1] += x["rate"]
+        if len(lab.get("status", "")) == 3 and lab.get("status", "").startswith("5"):
+            e[0] += x["rate"]
+            e[2] += 1
+    samples = read_table(spark, tables, "samples")
+    assert_same_rows(ts.request_throughput(samples, mj.GRID, mj.RATE_RANGE, ["status"]), ["t", "status", "rate"],
+                     [{"t": t, "status": s, "rate": v} for (t, s), v in by_status.items()], "throughput")
+    want_err = [{"t": t, "error_percent": (None if e[1] == 0 else 100.0 * e[0] / e[1])}
+                for t, e in errors.items() if e[2] > 0]
+    assert_same_rows(ts.error_rate(samples, mj.GRID, mj.RATE_RANGE), ["t", "error_percent"], want_err, "errors")
+    top = []
+    for t in {t for t, _ in by_path}:
+        ranked = sorted(((p, v) for (tt, p), v in by_path.items() if tt == t), key=lambda pv: (-pv[1], pv[0]))
+        top += [{"t": t, "rank": i + 1, "path": p, "rate": v} for i, (p, v) in enumerate(ranked[:5])]
+    assert_same_rows(ts.top_routes(samples, mj.GRID, mj.RATE_RANGE, 5), ["t", "rank", "path", "rate"], top, "top")
