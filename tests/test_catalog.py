@@ -98,3 +98,45 @@ def test_status_and_gauge_examples(spark):
                        (3, "C-3", "n", None, None, 0, 0, True)])
     got = [(r["fill_percent"], r["level"], r["badge"]) for r in catalog.stock_gauge(g).orderBy("id").collect()]
     assert got == [(30.0, "warn", "BAIXO"), (100.0, "ok", None), (100.0, "bad", "ZERADO")]
+
+
+def _prefix_of(name):
+    import re
+    import unicodedata
+    fixed = {"informatica": "TI", "eletrico": "EL", "escritorio": "ES", "ferramentas": "FE", "limpeza": "LI"}
+    if name is None:
+        return "PR"
+    low = name.lower()
+    plain = "".join(c for c in unicodedata.normalize("NFD", low) if not unicodedata.combining(c))
+    if low in fixed or plain in fixed:
+        return fixed.get(low) or fixed[plain]
+    letters = re.sub("[^A-Za-z]", "", name)[:2]
+    return letters.upper() if letters else "PR"
+
+
+def test_next_codes_match_loop(spark, data_root):
+    import re
+
+    from ledgerlens.sources.tables import read_table
+    from tests.brute import read_rows
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        cats = {c["id"]: _prefix_of(c["name"]) for c in read_rows(f"{tables}/categories.parquet")}
+        prods = [p for p in read_rows(f"{tables}/products.parquet") if p["active"]]
+        reqs = {r["seq"]: r for r in read_rows(f"{tables}/product_requests.parquet") if r["op"] == "insert"}
+        counters, want = {}, {}
+        for seq in sorted(reqs):
+            cid = reqs[seq]["category_id"]
+            group = None if cid in (None, 0) else cid
+            prefix = cats.get(group, "PR") if group is not None else "PR"
+            if group not in counters:
+                pool = prods if group is None else [p for p in prods if p["category_id"] == group]
+                nums = [int(m.group(1)) for p in pool
+                        if (m := re.fullmatch(re.escape(prefix) + r"-([0-9]+)", p["code"]))]
+                counters[group] = max(nums, default=0)
+            counters[group] += 1
+            want[seq] = (cid, prefix, f"{prefix}-{counters[group]:03d}")
+        got = {r["seq"]: (r["category_id"], r["prefix"], r["code"]) for r in catalog.next_product_codes(
+            read_table(spark, tables, "categories"), read_table(spark, tables, "products"),
+            read_table(spark, tables, "product_requests")).collect()}
+        assert got == want, folder
