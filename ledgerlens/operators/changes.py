@@ -278,6 +278,28 @@ def apply_product_changes(products: DataFrame, categories: DataFrame, product_re
     return j.select(*cols)
 
 
+def apply_updates(table: DataFrame, changes_df: DataFrame, key: str, as_of: dt.datetime) -> DataFrame:
+    """Keyed update of a table: matched rows take the changed columns and ``updated_at = as_of``.
+
+    ``changes_df`` holds the key and any subset of the table's other columns,
+    one row per key.  Every matched row is stamped, changed or not, as a
+    row-level update stamp does; unmatched rows are unchanged.
+    """
+    changed_cols = [c for c in changes_df.columns if c != key]
+    ch = changes_df.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_new_{c}") for c in changed_cols])
+    j = table.join(ch, table[key] == ch["_key"], "left")
+    matched = F.col("_key").isNotNull()
+    cols = []
+    for c in table.columns:
+        if c in changed_cols:
+            cols.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+        elif c == "updated_at":
+            cols.append(F.when(matched, _ts(as_of)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols)
+
+
 def stamp_updated_rows(products: DataFrame, product_requests: DataFrame,
                        as_of: dt.datetime) -> DataFrame:
     """Stamp updated_at on every product named by an update or delete request."""

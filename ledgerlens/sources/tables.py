@@ -50,6 +50,9 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     The data itself is scanned with the declared schema, which keeps column
     pruning and filter pushdown into the Parquet reader.
     """
+    # Stored times are UTC instants and every date, hour and display format is
+    # a UTC one, so the session clock is pinned to UTC.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     declared = TABLES[table]
     path = table_path(location, table)
     check_schema(spark.read.parquet(path).schema, declared, table)

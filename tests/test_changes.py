@@ -254,3 +254,13 @@ def test_category_outcomes_match_loop(spark, data_root, folder):
     got = {x["seq"]: (x["outcome"], x["id"], x["name"], x["color"]) for x in changes.insert_categories(
         read_table(spark, tables, "categories"), read_table(spark, tables, "category_requests")).collect()}
     assert got == want
+
+
+def test_apply_updates_stamps_every_match(spark):
+    t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    cats = spark.createDataFrame([(1, "A", "#000000", t0, t0), (2, "B", "#111111", t0, t0)], CATEGORIES)
+    ch = spark.createDataFrame([(1, "A", "#222222"), (3, "C", "#333333")], "id long, name string, color string")
+    out = {r["id"]: r.asDict() for r in changes.apply_updates(cats, ch, "id", AS_OF).collect()}
+    assert out[1]["color"] == "#222222" and out[1]["updated_at"].replace(tzinfo=None) == dt.datetime(2026, 3, 31)
+    assert out[2]["color"] == "#111111" and out[2]["updated_at"].replace(tzinfo=None) == dt.datetime(2026, 1, 1)
+    assert sorted(out) == [1, 2]
