@@ -56,6 +56,11 @@ def test_top_n_per_key_is_trimmed_before_the_shuffle(spark, sf0001, job):
 def test_windows_over_rows_have_a_partition_key(spark, sf0001, job):
     """The only key-less window allowed runs over the per-partition offsets (one row per partition)."""
     plan = _plan(job(spark, sf0001))
+    windows = 0
     for line in plan.splitlines():
-        if "Window [" in line and "], [], [" in line:
-            assert "_part" in line, line
+        if "Window [" in line and "windowspecdefinition(" in line:
+            windows += 1
+            first_arg = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+            unpartitioned = " ASC" in first_arg or " DESC" in first_arg
+            assert not unpartitioned or "_part" in first_arg, line
+    assert windows > 0
