@@ -170,3 +170,61 @@ def test_movement_bodies_match_plain_reading(spark, data_root, folder):
                              r["actor"], list(r["errors"]))
            for r in ingest_movement_payloads(payloads).collect()}
     assert got == want
+
+
+def _parse_page(body):
+    """Plain-Python reading of one exposition page: (metric, labels, value) per kept line."""
+    import math
+    import re as _re
+    line_rx = _re.compile(r"([a-zA-Z_:][a-zA-Z0-9_:]*)(?:\{(.*)\})? ([^ ]+)")
+    pair_rx = _re.compile(r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"')
+    labels_rx = _re.compile(r'(?:[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'
+                            r'(?:,[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*")*,?)?')
+    value_rx = _re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]Inf")
+    out, bad = [], 0
+    for line in body.split("\n"):
+        if not line.strip() or line.startswith("#"):
+            continue
+        m = line_rx.fullmatch(line)
+        if not m or not labels_rx.fullmatch(m.group(2) or "") or not value_rx.fullmatch(m.group(3)):
+            bad += 1
+            continue
+        pairs = pair_rx.findall(m.group(2) or "")
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            bad += 1
+            continue
+
+        def unescape(v):
+            return _re.sub(r'\\(["\\n])', lambda x: "\n" if x.group(1) == "n" else x.group(1), v)
+
+        raw = m.group(3)
+        value = math.inf if raw == "+Inf" else -math.inf if raw == "-Inf" else float(raw)
+        out.append((m.group(1), {k: unescape(v) for k, v in pairs}, value))
+    return out, bad
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scrapes_match_plain_parser(spark, data_root, folder):
+    from ledgerlens.sources.tables import read_table
+    from tests.compare import assert_same_rows
+    tables = f"{data_root}/{folder}"
+    pages = read_table(spark, tables, "scrape_pages")
+    want, health = [], []
+    for p in pages.collect():
+        samples = []
+        if p["body"] is not None:
+            samples, _ = _parse_page(p["body"])
+        for metric, labels, value in samples:
+            labels = {k: v for k, v in labels.items() if k not in ("job", "instance")}
+            labels.update({"job": p["job"], "instance": p["instance"]})
+            want.append({"ts": p["ts"], "metric": metric, "labels": labels, "value": value})
+        series = {(m, tuple(sorted({**{k: v for k, v in lab.items() if k not in ("job", "instance")},
+                                     "job": p["job"], "instance": p["instance"]}.items())))
+                  for m, lab, _ in samples}
+        health.append({"job": p["job"], "instance": p["instance"], "ts": p["ts"],
+                       "up": int(p["body"] is not None), "duration_s": p["duration_s"],
+                       "samples": len(samples), "series": len(series)})
+    assert_same_rows(scrapes.ingest_scrapes(pages), ["ts", "metric", "labels", "value"], want, "samples")
+    assert_same_rows(scrapes.scrape_health(pages), ["job", "instance", "ts", "up", "duration_s", "samples",
+                                                    "series"], health, "health")
