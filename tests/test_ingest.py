@@ -228,3 +228,73 @@ def test_scrapes_match_plain_parser(spark, data_root, folder):
     assert_same_rows(scrapes.ingest_scrapes(pages), ["ts", "metric", "labels", "value"], want, "samples")
     assert_same_rows(scrapes.scrape_health(pages), ["job", "instance", "ts", "up", "duration_s", "samples",
                                                     "series"], health, "health")
+
+
+def _typed_product(body):
+    """Plain-Python reading of one product body."""
+    import json
+    import re as _re
+    from decimal import Decimal
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        obj = json.loads(body.strip(), parse_constant=no_constants, parse_float=Decimal)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return True, [None] * 9, []
+    spec = [("codigo", "code", "text"), ("nome", "name", "text"), ("descricao", "description", "text"),
+            ("categoria_id", "category_id", "int64"), ("unidade", "unit", "text"),
+            ("quantidade", "quantity", "int32"), ("qtd_minima", "min_quantity", "int32"),
+            ("preco_custo", "unit_cost", "money"), ("localizacao", "location", "text")]
+    out, errors = [], []
+    for key, name, kind in spec:
+        v = obj.get(key)
+        if v is None:
+            out.append(None)
+            continue
+        value = None
+        if kind == "text":
+            value = v if isinstance(v, str) else None
+        elif kind == "money":
+            if isinstance(v, bool):
+                value = None
+            elif isinstance(v, (int, Decimal)):
+                d = Decimal(v)
+                value = d.quantize(Decimal("0.01")) if d == d.quantize(Decimal("0.01")) else None
+            elif isinstance(v, str) and _re.fullmatch(r"-?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})", v):
+                value = Decimal(v).quantize(Decimal("0.01"))
+            if value is not None and abs(value) >= Decimal("100000000"):
+                value = None
+        else:
+            limit = 2**63 if kind == "int64" else 2**31
+            if isinstance(v, bool):
+                value = None
+            elif isinstance(v, int) or (isinstance(v, Decimal) and v == v.to_integral_value()):
+                value = int(v)
+            elif isinstance(v, str) and _re.fullmatch(r"-?[0-9]+", v):
+                value = int(v)
+            if value is not None and not -limit <= value < limit:
+                value = None
+        if value is None:
+            errors.append(f"{name}:type")
+        out.append(value)
+    return False, out, errors
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_product_bodies_match_plain_reading(spark, data_root, folder):
+    from ledgerlens.sources.tables import read_table
+    tables = f"{data_root}/{folder}"
+    payloads = read_table(spark, tables, "api_payloads")
+    want = {}
+    for r in payloads.filter("entity = 'product'").collect():
+        malformed, vals, errors = _typed_product(r["body"])
+        want[r["payload_id"]] = (malformed, *vals, errors)
+    cols = ["code", "name", "description", "category_id", "unit", "quantity", "min_quantity", "unit_cost",
+            "location"]
+    got = {r["payload_id"]: (r["malformed"], *[r[c] for c in cols], list(r["errors"]))
+           for r in ingest_product_payloads(payloads).collect()}
+    assert got == want
