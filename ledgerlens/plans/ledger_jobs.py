@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import ledger
 from ledgerlens.operators.audit import audit_postings
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import fresh_folder, materialize
 from ledgerlens.sources.payloads import payload_movement_requests
 from ledgerlens.sources.sinks import path_exists, publish, read_current, write_table
 from ledgerlens.sources.tables import read_table
@@ -82,7 +82,9 @@ def append_opening_movements(spark: SparkSession, products: DataFrame, ledger_pa
     if path_exists(spark, ledger_path):
         present = spark.read.parquet(ledger_path).select("product_id", "reason")
         opening = opening.join(present, ["product_id", "reason"], "left_anti")
-    rows = opening.cache()
+    # Written first: the rows to append must not be recomputed against the
+    # ledger after the append has changed it.
+    rows = materialize(opening, "opening-rows")
     write_table(rows, ledger_path, mode="append")
     return rows
 
@@ -132,8 +134,12 @@ def post_movements_incremental_job(spark: SparkSession, tables_dir: str, pieces:
 
 
 def post_payload_movements(products: DataFrame, api_payloads: DataFrame) -> DataFrame:
-    """Post movements straight from JSON bodies in arrival order (received_at, payload_id)."""
-    reqs = payload_movement_requests(api_payloads)
+    """Post movements straight from JSON bodies in arrival order (received_at, payload_id).
+
+    The bodies are parsed once into a written table, which the busy-product
+    count and the posting both read.
+    """
+    reqs = materialize(payload_movement_requests(api_payloads), "payload-requests")
     outcomes = ledger.ledger_outcomes(products, reqs, key="payload_id",
                                       order=["received_at", "payload_id"])
     return ledger.accepted_movements(outcomes, id_col="payload_id", time_col="received_at")
