@@ -175,3 +175,26 @@ def movement_report(movements: DataFrame, products: DataFrame) -> DataFrame:
             .select("id", "code", "name", change.alias("change"), label.alias("kind_label"),
                     F.date_format("created_at", "dd/MM/yyyy, HH:mm:ss").alias("when_text"),
                     dash("reason").alias("reason"), dash("actor").alias("actor")))
+
+
+def stock_cover(products: DataFrame, movements: DataFrame, as_of: dt.datetime,
+                days: int = 30) -> DataFrame:
+    """Days of stock left per active product at the recent rate of issues.
+
+    units_out sums the ``saida`` quantities of the last ``days`` days (as_of
+    minus the period to as_of, both included); avg_daily_out divides it by
+    the period; days_of_cover is the stock over that rate, null without issues.
+    A map-side aggregate per product, then a join to the active catalog.
+    """
+    recent = movements.filter((F.col("kind") == SAIDA)
+                              & (F.col("created_at") >= _ts(as_of - dt.timedelta(days=days)))
+                              & (F.col("created_at") <= _ts(as_of)))
+    out = recent.groupBy(F.col("product_id").alias("_pid")).agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("_out"))
+    active = products.filter(F.col("active")).select("id", "code", "quantity")
+    units = F.coalesce(F.col("_out"), F.lit(0).cast("bigint"))
+    rate = units.cast("double") / F.lit(float(days))
+    return (active.join(out, active["id"] == out["_pid"], "left")
+            .select(F.col("id").alias("product_id"), "code", "quantity", units.alias("units_out"),
+                    rate.alias("avg_daily_out"),
+                    F.when(rate > 0, F.col("quantity") / rate).alias("days_of_cover")))

@@ -68,6 +68,11 @@ def movement_report_job(spark, tables_dir):
     return reports.movement_report(_t(spark, tables_dir, "movements"), _t(spark, tables_dir, "products"))
 
 
+def stock_cover_job(spark, tables_dir, as_of: dt.datetime = AS_OF, days: int = 30):
+    return reports.stock_cover(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements"),
+                               as_of, days)
+
+
 def export_movements_json_job(spark, tables_dir):
     """Export the ledger as dated JSON lines and summarize what was written."""
     path = fresh_folder(spark, "movements-json")
