@@ -167,6 +167,32 @@ def _audit_rows(rows: DataFrame, as_of: dt.datetime, actor: str) -> DataFrame:
         _ts(as_of).alias("created_at"), F.col("seq").alias("request_seq"))
 
 
+def audit_snapshot_diff(before: DataFrame, after: DataFrame, touched: DataFrame, table_name: str,
+                        as_of: dt.datetime, actor: str) -> DataFrame:
+    """Audit records for the ``touched`` ids (a one-column DataFrame) between two snapshots.
+
+    A full outer join on id: present only after is an INSERT, only before a
+    DELETE, both an UPDATE, which is written even when nothing but the stamp
+    changed, as a row-level trigger does.  Images use the stored column names.
+    """
+    keys = PRODUCT_IMAGE_KEYS if table_name == PRODUCTS_TABLE else CATEGORY_IMAGE_KEYS
+    ids = touched.select(F.col(touched.columns[0]).alias("_tid")).distinct()
+    b = before.join(ids, before["id"] == ids["_tid"], "left_semi").select(
+        F.col("id").alias("_bid"), row_image(keys).alias("old_data"))
+    a = after.join(ids, after["id"] == ids["_tid"], "left_semi").select(
+        F.col("id").alias("_aid"), row_image(keys).alias("new_data"))
+    j = b.join(a, b["_bid"] == a["_aid"], "full_outer")
+    record = F.coalesce(F.col("_aid"), F.col("_bid"))
+    action = (F.when(F.col("_bid").isNull(), F.lit("INSERT"))
+              .when(F.col("_aid").isNull(), F.lit("DELETE")).otherwise(F.lit("UPDATE")))
+    return j.select(
+        _audit_id(table_name, record, F.lit(0).cast("bigint")).alias("id"),
+        F.lit(table_name).alias("table_name"), record.alias("record_id"), action.alias("action"),
+        "old_data", "new_data", F.lit(actor).alias("actor"),
+        F.lit(None).cast("string").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),
+        _ts(as_of).alias("created_at"))
+
+
 def audit_changed_fields(audit_log: DataFrame) -> DataFrame:
     """For each UPDATE with both images, the keys whose values changed.
 

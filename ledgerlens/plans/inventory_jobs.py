@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit, changes, quality, reports
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import fresh_folder, materialize
 from ledgerlens.sources import payloads
 from ledgerlens.sources.sinks import (export_movements_json, export_summary, publish,
                                       read_movements_export, write_table)
@@ -82,30 +82,54 @@ def export_movements_json_job(spark, tables_dir):
 
 # -- raw request bodies --------------------------------------------------------------------
 
+def _quarantine(spark, purpose: str, typed: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Write malformed bodies (payload id and raw body) aside and the typed rows for the next step."""
+    typed = materialize(typed, f"{purpose}-typed")
+    malformed = typed.filter(F.col("malformed")).select("payload_id").join(
+        bodies.select("payload_id", "body"), "payload_id")
+    write_table(malformed, fresh_folder(spark, f"{purpose}-quarantine"))
+    return typed
+
+
 def ingest_movement_payloads_job(spark, tables_dir):
-    return payloads.ingest_movement_payloads(_t(spark, tables_dir, "api_payloads"))
+    bodies = _t(spark, tables_dir, "api_payloads")
+    return _quarantine(spark, "movement-payloads", payloads.ingest_movement_payloads(bodies), bodies)
 
 
 def ingest_product_payloads_job(spark, tables_dir):
-    return payloads.ingest_product_payloads(_t(spark, tables_dir, "api_payloads"))
+    bodies = _t(spark, tables_dir, "api_payloads")
+    return _quarantine(spark, "product-payloads", payloads.ingest_product_payloads(bodies), bodies)
 
 
 def ingest_category_payloads_job(spark, tables_dir):
-    return payloads.ingest_category_payloads(_t(spark, tables_dir, "api_payloads"))
+    bodies = _t(spark, tables_dir, "api_payloads")
+    return _quarantine(spark, "category-payloads", payloads.ingest_category_payloads(bodies), bodies)
 
 
 # -- quality -----------------------------------------------------------------------------
 
+def _set_aside(spark, purpose: str, checked: DataFrame, requests: DataFrame) -> DataFrame:
+    """Write invalid requests with their errors aside; return every request's verdict."""
+    checked = materialize(checked, f"{purpose}-verdicts")
+    invalid = (checked.filter(~F.col("valid")).select("seq", "errors")
+               .join(requests.distinct(), "seq"))
+    write_table(invalid, fresh_folder(spark, f"{purpose}-invalid"))
+    return checked
+
+
 def validate_products_job(spark, tables_dir):
-    return quality.validate_products(_t(spark, tables_dir, "product_requests"))
+    reqs = _t(spark, tables_dir, "product_requests")
+    return _set_aside(spark, "product-requests", quality.validate_products(reqs), reqs)
 
 
 def validate_movements_job(spark, tables_dir):
-    return quality.validate_movements(_t(spark, tables_dir, "movement_requests"))
+    reqs = _t(spark, tables_dir, "movement_requests")
+    return _set_aside(spark, "movement-requests", quality.validate_movements(reqs), reqs)
 
 
 def validate_categories_job(spark, tables_dir):
-    return quality.validate_categories(_t(spark, tables_dir, "category_requests"))
+    reqs = _t(spark, tables_dir, "category_requests")
+    return _set_aside(spark, "category-requests", quality.validate_categories(reqs), reqs)
 
 
 def apply_defaults_products_job(spark, tables_dir):
@@ -143,20 +167,57 @@ def insert_categories_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor:
     return outcomes
 
 
-def insert_products_job(spark, tables_dir):
-    out = changes.insert_products(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories"),
-                                  _t(spark, tables_dir, "product_requests"))
-    return out.select("seq", "outcome", "id", *changes.INSERT_VALUE_FIELDS)
+def _publish_outputs(spark, purpose: str, **outputs: DataFrame) -> str:
+    """Write every output of a batch into a new version folder, then publish it."""
+    root = fresh_folder(spark, purpose)
+    for name, df in outputs.items():
+        write_table(df, f"{root}/v1/{name}")
+    publish(spark, root, "v1")
+    return f"{root}/v1"
 
 
-def update_products_job(spark, tables_dir):
-    return changes.update_products(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories"),
-                                   _t(spark, tables_dir, "product_requests"))
+def insert_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
+    """Apply insert requests: outcomes, the new products snapshot and INSERT audit rows."""
+    prods, cats = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories")
+    root = fresh_folder(spark, "insert-products")
+    write_table(changes.insert_products(prods, cats, _t(spark, tables_dir, "product_requests")),
+                f"{root}/outcomes")
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    new_rows = outcomes.filter(F.col("outcome") == changes.INSERTED).select(
+        "id", "code", "name", "description", "category_id", "unit", "quantity", "min_quantity",
+        "unit_cost", "location", F.lit(True).alias("active"), F.lit(as_of).cast("timestamp").alias("created_at"),
+        F.lit(as_of).cast("timestamp").alias("updated_at"))
+    snapshot = prods.unionByName(new_rows)
+    _publish_outputs(spark, "insert-products-snapshot", products=snapshot,
+                     audit=audit.audit_snapshot_diff(prods, snapshot, new_rows.select("id"),
+                                                     audit.PRODUCTS_TABLE, as_of, actor))
+    return outcomes.select("seq", "outcome", "id", *changes.INSERT_VALUE_FIELDS)
+
+
+def update_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
+    """Apply update requests: outcomes, the stamped snapshot and UPDATE audit rows."""
+    prods, cats = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories")
+    outcomes = materialize(changes.update_products(prods, cats, _t(spark, tables_dir, "product_requests")),
+                           "update-outcomes")
+    updated = outcomes.filter(F.col("outcome") == changes.UPDATED).select("id", *changes.UPDATE_FIELDS)
+    snapshot = changes.apply_updates(prods, updated, "id", as_of)
+    _publish_outputs(spark, "update-products", outcomes=outcomes, products=snapshot,
+                     audit=audit.audit_snapshot_diff(prods, snapshot, updated.select("id"),
+                                                     audit.PRODUCTS_TABLE, as_of, actor))
+    return outcomes
 
 
-def deactivate_products_job(spark, tables_dir):
-    return changes.deactivate_products(_t(spark, tables_dir, "products"),
-                                       _t(spark, tables_dir, "product_requests"))
+def deactivate_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
+    """Apply delete requests as soft deletes: outcomes, the snapshot and UPDATE audit rows."""
+    prods = _t(spark, tables_dir, "products")
+    outcomes = materialize(changes.deactivate_products(prods, _t(spark, tables_dir, "product_requests")),
+                           "delete-outcomes")
+    gone = outcomes.filter(F.col("outcome") == changes.DEACTIVATED).select("id", F.lit(False).alias("active"))
+    snapshot = changes.apply_updates(prods, gone, "id", as_of)
+    _publish_outputs(spark, "deactivate-products", outcomes=outcomes, products=snapshot,
+                     audit=audit.audit_snapshot_diff(prods, snapshot, gone.select("id"),
+                                                     audit.PRODUCTS_TABLE, as_of, actor))
+    return outcomes
 
 
 def apply_product_changes_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
@@ -185,13 +246,18 @@ def stamp_updated_rows_job(spark, tables_dir, as_of: dt.datetime = AS_OF):
                                       _t(spark, tables_dir, "product_requests"), as_of)
 
 
-def delete_categories_job(spark, tables_dir, ids=(12, 15), as_of: dt.datetime = AS_OF):
-    """Remove categories: write both snapshots; return the products that lost their category."""
+def delete_categories_job(spark, tables_dir, ids=(12, 15), as_of: dt.datetime = AS_OF,
+                          actor: str = DB_ROLE):
+    """Remove categories: both snapshots and audit rows; return the products that lost their category."""
     cats, prods = _t(spark, tables_dir, "categories"), _t(spark, tables_dir, "products")
     changed, kept = changes.delete_categories(cats, prods, list(ids), as_of)
-    root = fresh_folder(spark, "delete-categories")
-    write_table(kept, f"{root}/categories")
-    write_table(changes.products_after_category_delete(prods, list(ids), as_of), f"{root}/products")
+    after = changes.products_after_category_delete(prods, list(ids), as_of)
+    removed = cats.filter(F.col("id").isin(list(ids))).select("id")
+    _publish_outputs(
+        spark, "delete-categories", categories=kept, products=after,
+        audit=audit.audit_snapshot_diff(cats, kept, removed, audit.CATEGORIES_TABLE, as_of, actor)
+        .unionByName(audit.audit_snapshot_diff(prods, after, changed.select("id"),
+                                               audit.PRODUCTS_TABLE, as_of, actor)))
     return changed
 
 
@@ -206,9 +272,17 @@ def purge_products_job(spark, tables_dir):
     return spark.read.parquet(f"{root}/movements").select("id", "product_id", "quantity_after")
 
 
-def load_products_if_absent_job(spark, tables_dir):
-    return changes.load_products_if_absent(_t(spark, tables_dir, "products"),
-                                           _t(spark, tables_dir, "product_requests"))
+def load_products_if_absent_job(spark, tables_dir, as_of: dt.datetime = AS_OF):
+    """Bulk-load insert candidates with new codes and append their product rows to a load delta."""
+    prods, reqs = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "product_requests")
+    kept = materialize(changes.load_products_if_absent(prods, reqs), "product-load")
+    rows = (kept.join(reqs.filter(F.col("op") == "insert").distinct().drop("code"), "seq")
+            .select("seq", "code", "name", "description", "category_id", "unit", "quantity",
+                    "min_quantity", "unit_cost", "location", F.lit(True).alias("active"),
+                    F.lit(as_of).cast("timestamp").alias("created_at"),
+                    F.lit(as_of).cast("timestamp").alias("updated_at")))
+    write_table(rows, fresh_folder(spark, "product-load-append"), mode="append")
+    return kept
 
 
 # -- audit -------------------------------------------------------------------------------

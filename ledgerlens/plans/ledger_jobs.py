@@ -70,7 +70,13 @@ def resolve_active_products_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def opening_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger.opening_movements(read_table(spark, tables_dir, "products"))
+    """Opening receipts of every product with stock; the ones whose (product, reason)
+    the stored ledger lacks are written as the rows an initial load would append."""
+    products, movements = read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "movements")
+    rows = ledger.opening_movements(products)
+    pending = rows.join(movements.select("product_id", "reason"), ["product_id", "reason"], "left_anti")
+    write_table(pending, fresh_folder(spark, "opening-append"), mode="append")
+    return rows
 
 
 def append_opening_movements(spark: SparkSession, products: DataFrame, ledger_path: str) -> DataFrame:

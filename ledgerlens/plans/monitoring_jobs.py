@@ -69,7 +69,10 @@ def request_latency_quantiles_job(spark, tables_dir):
 # -- scrapes -----------------------------------------------------------------------------
 
 def ingest_scrapes_job(spark, tables_dir):
-    return scrapes.ingest_scrapes(read_table(spark, tables_dir, "scrape_pages"))
+    """Samples from the archived pages; the per-page counts of skipped lines are written aside."""
+    pages = read_table(spark, tables_dir, "scrape_pages")
+    write_table(scrapes.scrape_line_report(pages), fresh_folder(spark, "scrape-line-report"))
+    return scrapes.ingest_scrapes(pages)
 
 
 def scrape_health_job(spark, tables_dir):
