@@ -121,3 +121,17 @@ def test_category_audit_images(spark):
     assert json.loads(rows[0]["new_data"]) == {"id": 8, "nome": "Garden", "cor": "#6366f1",
                                                "criado_em": "2026-03-31T00:00:00.000000+00:00",
                                                "atualizado_em": "2026-03-31T00:00:00.000000+00:00"}
+
+
+def test_snapshot_diff_classifies_changes(spark):
+    t = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    before = spark.createDataFrame([(1, "A", "#000000", t, t), (2, "B", "#000000", t, t),
+                                    (3, "C", "#000000", t, t)], CATEGORIES)
+    after = spark.createDataFrame([(1, "A", "#000000", t, AS_OF), (3, "C", "#000000", t, t),
+                                   (4, "D", "#000000", AS_OF, AS_OF)], CATEGORIES)
+    touched = spark.createDataFrame([(1,), (2,), (4,)], "id long")
+    rows = {r["record_id"]: r.asDict() for r in
+            audit.audit_snapshot_diff(before, after, touched, "categorias", AS_OF, "app_rw").collect()}
+    assert {k: v["action"] for k, v in rows.items()} == {1: "UPDATE", 2: "DELETE", 4: "INSERT"}
+    assert rows[2]["new_data"] is None and rows[4]["old_data"] is None
+    assert json.loads(rows[1]["new_data"])["atualizado_em"] == "2026-03-31T00:00:00.000000+00:00"
