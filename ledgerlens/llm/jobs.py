@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import interpolation, prefix_tree_join, substring_dedup
+from ledgerlens.llm import interpolation, language_id, packing, prefix_tree_join, quality_rules, substring_dedup, toxicity
 from ledgerlens.llm.exchange import crc_part
 
 
@@ -25,3 +28,32 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     return substring_dedup.without_repeated_strings(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labels."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language_id.predicted_languages(docs, crc_part("doc_id", 3) != 1)
+    return found.select("doc_id", (crc_part("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return packing.packed_sequences(_table(spark, tables_dir, "documents"), word_tokenizer())
+
+
+def word_tokenizer() -> str:
+    """Tokenizer file for packing, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labels."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    found = toxicity.toxicity_scores(docs, labels, crc_part("doc_id", 5) != 0)
+    return found.select("doc_id", (crc_part("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality statistics and verdict of every document."""
+    return quality_rules.judged_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -122,3 +122,14 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     total = total[keep]
     parts = [np.unique(total[a:b]) for a, b in zip(kept[:-1], kept[1:])]
     return np.concatenate(parts) if parts else total, np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)]).astype(np.int64)
+
+
+def text_slices(batches, text: str = "text", size: int = 4 << 20):
+    """Cut record batches into runs of rows with about ``size`` bytes of text (a longer text alone)."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(text))
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
