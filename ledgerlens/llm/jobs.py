@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlens.llm import interpolation, language_id, packing, prefix_tree_join, quality_rules, substring_dedup, toxicity
+from ledgerlens.llm import (
+    decontamination, interpolation, language_id, packing, page_text, personal_data, prefix_tree_join, quality_rules,
+    substring_dedup, toxicity,
+)
 from ledgerlens.llm.exchange import crc_part
 
 
@@ -57,3 +59,18 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     return quality_rules.judged_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, numbers and the words that disclose them in every document."""
+    return personal_data.personal_data(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark table."""
+    return decontamination.contaminated_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return page_text.page_texts(_table(spark, tables_dir, "pages"))
