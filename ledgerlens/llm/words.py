@@ -124,7 +124,7 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     return np.concatenate(parts) if parts else total, np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)]).astype(np.int64)
 
 
-def text_slices(batches, text: str = "text", size: int = 4 << 20):
+def text_slices(batches, text: str = "text", size: int = 2 << 20):
     """Cut record batches into runs of rows with about ``size`` bytes of text (a longer text alone)."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
