@@ -26,6 +26,8 @@ from ledgerlens.session import materialize
 
 MIN_BYTES = 50
 GRAM_BYTES = 24
+#: Bytes of segments that are searched together.
+MERGE_BYTES = 1 << 20
 _LAST = np.iinfo(np.int64).max
 
 
@@ -97,7 +99,7 @@ def first_holders(segments: list[np.ndarray], holders: np.ndarray, length: int)
     symbols = np.zeros(sizes.sum(), np.uint16)
     symbols[_ranges(starts, sizes - 1)] = np.concatenate(segments).astype(np.uint16) + 1
     held = np.full(len(symbols), _LAST)
-    counts = sizes - length
+    counts = sizes - length  # a size includes the end of its segment
     whole = _ranges(starts, counts)
     held[whole] = np.repeat(holders, counts)
     order, cut = string_classes(symbols, length)
@@ -152,6 +154,32 @@ def _shared(table: pa.Table, sums: list[np.ndarray], length: int, gram: int):
     return data, offsets, found, ids, order[new], which
 
 
+def _held_earlier(key: np.ndarray, ids: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """Per string of every segment, whether a segment with a smaller id holds it too.
+
+    Equal segments are looked at once, and only keys with unequal segments are searched.
+    """
+    if not len(key):
+        return np.zeros(0, np.uint8)
+    starts = np.cumsum(sizes) - sizes
+    body = span_hash(running_hash(data), starts, starts + sizes)
+    order = np.lexsort((ids, body, key))
+    new_key, new = np.ones(len(order), dtype=bool), np.ones(len(order), dtype=bool)
+    new_key[1:] = key[order][1:] != key[order][:-1]
+    new[1:] = new_key[1:] | (body[order][1:] != body[order][:-1])
+    one, group = order[new], np.cumsum(new_key)[new] - 1
+    mixed = np.bincount(group)[group] > 1
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    counts = sizes - length + 1
+    least = np.repeat(ids[one], counts[one])
+    if mixed.any():
+        found = first_holders([data[starts[i] : starts[i] + sizes[i]] for i in one[mixed]], ids[one[mixed]], length)
+        least[np.repeat(mixed, counts[one])] = np.concatenate(found)
+    first = np.cumsum(counts[one]) - counts[one]
+    return (least[_ranges(first[which], counts)] < np.repeat(ids, counts)).astype(np.uint8)
+
+
 def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES, keep_text: bool = False) -> DataFrame:
     """Cut every byte that lies in a ``min_bytes`` string of a document with a smaller id.
 
@@ -164,7 +192,7 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     gram = max(1, min(GRAM_BYTES, min_bytes // 2))
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     blocks = exchange.in_blocks(rows)
-    bits = blocks.bits + 4
+    bits = blocks.bits
 
     def keys(table: pa.Table):
         data, offsets = text_bytes(table["text"])
@@ -182,34 +210,22 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
             [("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary()), ("sizes", pa.binary()), ("body", pa.binary())])})
 
     def answer(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in table[name]]
-        per_row = [len(k) for k in read("keys", np.uint64)]
-        key, ids, data = (np.concatenate(read(*c)) for c in (("keys", np.uint64), ("ids", np.int64), ("body", np.uint8)))
-        sizes = np.concatenate(read("sizes", np.int32)).astype(np.int64)
-        starts = np.cumsum(sizes) - sizes
-        body = span_hash(running_hash(data), starts, starts + sizes)
-        order = np.lexsort((ids, body, key))
-        new_key, new = np.ones(len(order), dtype=bool), np.ones(len(order), dtype=bool)
-        new_key[1:] = key[order][1:] != key[order][:-1]
-        new[1:] = new_key[1:] | (body[order][1:] != body[order][:-1])
-        one = order[new]
-        alone = np.bincount(np.cumsum(new_key)[new] - 1)[np.cumsum(new_key)[new] - 1] == 1
-        least = [None] * len(one)
-        mixed = np.flatnonzero(~alone)
-        if len(mixed):
-            found = first_holders([data[starts[i] : starts[i] + sizes[i]] for i in one[mixed]], ids[one[mixed]], min_bytes)
-            for i, values in zip(mixed, found):
-                least[i] = values
-        which = np.empty(len(order), np.int64)
-        which[order] = np.cumsum(new) - 1
-        first = ids[one]
-        earlier = [
-            np.full(size - min_bytes + 1, first[w] < i, dtype=np.uint8) if least[w] is None else (least[w] < i).astype(np.uint8)
-            for w, i, size in zip(which.tolist(), ids.tolist(), sizes.tolist())
-        ]
-        ends = np.cumsum(per_row)
-        back = [exchange.small(np.concatenate(earlier[e - n : e])) for n, e in zip(per_row, ends)]
-        return pa.table([table["block"], pa.array(np.ones(len(table), np.int32)), table["shard"], pa.array(back, pa.binary())], names=["block", "family", "shard", "totals"])
+        rows = [tuple(np.frombuffer(table[c][i].as_buffer(), k) for c, k in (("keys", np.uint64), ("ids", np.int64), ("sizes", np.int32), ("body", np.uint8))) for i in range(len(table))]
+        parts = -(-sum(len(r[3]) for r in rows) // MERGE_BYTES)
+        width = np.uint64((1 << (64 - bits)) // parts)
+        edges = (np.uint64(table["shard"][0].as_py()) << np.uint64(64 - bits)) + np.arange(1, parts, dtype=np.uint64) * width
+        cuts = [[0, *np.searchsorted(r[0], edges), len(r[0])] for r in rows]
+        ends = [np.concatenate([[0], np.cumsum(r[2], dtype=np.int64)]) for r in rows]
+        back: list[list[np.ndarray]] = [[] for _ in rows]
+        for part in range(parts):
+            spans = [(c[part], c[part + 1]) for c in cuts]
+            pieces = [(r[0][a:b], r[1][a:b], r[2][a:b].astype(np.int64), r[3][e[a] : e[b]]) for r, e, (a, b) in zip(rows, ends, spans)]
+            found = _held_earlier(*(np.concatenate(c) for c in zip(*pieces)), min_bytes)
+            strings = np.cumsum([int((p[2] - min_bytes + 1).sum()) for p in pieces])
+            for out, flags in zip(back, np.split(found, strings[:-1])):
+                out.append(flags)
+        packed = [exchange.small(np.concatenate(b)) for b in back]
+        return pa.table([table["block"], pa.array(np.ones(len(table), np.int32)), table["shard"], pa.array(packed, pa.binary())], names=["block", "family", "shard", "totals"])
 
     def cut(table: pa.Table, sums: list[np.ndarray]) -> pa.Table:
         data, offsets, found, ids, distinct, which = _shared(table, sums, min_bytes, gram)
