@@ -1,6 +1,6 @@
 """Look up corpus-wide totals of hashed keys from within blocks of documents.
 
-Texts are dealt into blocks of a few megabytes.  Each block asks once for each
+Texts are dealt into blocks of about a megabyte.  Each block asks once for each
 of its distinct keys, with its own count; shards of the key space add the
 counts up and answer every block in the order it asked.  A key that half the
 corpus holds is one entry per block, so no key can overload a shard, and no
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SHARD_BYTES = 32 << 20
 
 

@@ -192,7 +192,7 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     gram = max(1, min(GRAM_BYTES, min_bytes // 2))
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     blocks = exchange.in_blocks(rows)
-    bits = blocks.bits
+    bits = blocks.bits + 1
 
     def keys(table: pa.Table):
         data, offsets = text_bytes(table["text"])
