@@ -134,7 +134,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: i
     first, last = edges[:-1], edges[1:]
     keep = inside[first]
     first, last = first[keep], last[keep]
-    return _Segments(least[first], first, last, text[first])
+    # the smallest of many hashes is small, so it is hashed anew to spread the keys evenly
+    return _Segments(mix(least[first] + np.uint64(1)), first, last, text[first])
 
 
 def _shared(table: pa.Table, sums: list[np.ndarray], length: int, gram: int):
