@@ -42,7 +42,7 @@ def like_pattern_from_term(term: str) -> str:
     A backslash escapes the next character; one before an ordinary character is
     dropped, since it would only make that character literal, which it already is.
     """
-    return re.sub(r"\\(?![%_\\])", "", term)
+    return re.sub(r"(\\[%_\\])|\\", r"\1", term)
 
 
 def contains_pattern(term: str) -> str:
@@ -57,16 +57,16 @@ def full_match(col: Column, regex: str) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Latin letters with diacritics and their base ASCII letter.
 
-    Built from the Unicode canonical decomposition of the Latin-1 Supplement
-    and Latin Extended-A/B blocks: a letter whose decomposition is an ASCII
-    letter followed by combining marks maps to that letter.
+    Built from the Unicode canonical decomposition: a letter that decomposes
+    to an ASCII letter, with or without combining marks, maps to that letter.
+    All such letters lie below U+3000.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in range(0x00C0, 0x3000):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         base = decomposed[0]
-        if (len(decomposed) > 1 and base.isascii() and base.isalpha()
+        if (decomposed != ch and base.isascii() and base.isalpha()
                 and all(unicodedata.combining(c) for c in decomposed[1:])):
             src.append(ch)
             dst.append(base)

@@ -46,8 +46,8 @@ def _ranked_ids(rows: DataFrame, base: DataFrame, flag: str) -> DataFrame:
 # -- categories --------------------------------------------------------------------------
 
 def _like_escape_fix(col: Column) -> Column:
-    """A backslash before an ordinary character only makes it literal: drop it."""
-    return F.regexp_replace(col, r"\\(?![%_\\])", "")
+    """Keep a backslash with the wildcard or backslash that it escapes; drop any other."""
+    return F.regexp_replace(col, r"(\\[%_\\])|\\", "$1")
 
 
 def insert_categories(categories: DataFrame, category_requests: DataFrame) -> DataFrame:

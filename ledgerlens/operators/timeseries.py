@@ -112,8 +112,16 @@ def relabel_samples(samples: DataFrame, job: str, target: str, replacement: str,
                                             "value")
 
 
-def _series_samples(samples: DataFrame, metric: str, matchers: list[Matcher] = ()) -> DataFrame:
-    """Distinct non-NaN samples of one metric with their rendered series."""
+def _series_samples(samples: DataFrame, metric: str, matchers: list[Matcher], grid: Grid,
+                    window: dt.timedelta) -> DataFrame:
+    """Distinct non-NaN samples of one metric with their rendered series.
+
+    Only the time from one window before the grid to its last step is read.
+    """
+    first = grid.start_us() - int(window.total_seconds() * _US)
+    last = grid.start_us() + grid.steps * grid.step_us()
+    samples = samples.filter((F.col("ts") >= F.timestamp_micros(F.lit(first)))
+                             & (F.col("ts") <= F.timestamp_micros(F.lit(last))))
     rows = select_series(samples, metric, matchers).filter(~F.isnan("value"))
     return rows.select("series", "_entries", "ts", "value")
 
@@ -135,7 +143,7 @@ def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.tim
 
     Ties on ts take the highest value.  No sample in the lookback gives no row.
     """
-    rows = _series_samples(samples, metric, matchers)
+    rows = _series_samples(samples, metric, matchers, grid, lookback)
     exploded = rows.select("series", "_entries", "ts", "value",
                            F.explode(_served_steps(grid, lookback)).alias("k"))
     newest = F.struct(F.col("ts"), F.col("value"))
@@ -174,7 +182,7 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     extended toward the range edges (by at most half an average gap when an
     edge is far, and not below zero at the start), then divided by the range.
     """
-    rows = _with_previous(_series_samples(samples, metric, matchers), range_)
+    rows = _with_previous(_series_samples(samples, metric, matchers, grid, range_), range_)
     exploded = rows.select("series", "_entries", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     # A drop between two samples of the range adds back the value before it.
@@ -208,7 +216,7 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
 def changes_in_range(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedelta,
                      matchers: list[Matcher] = ()) -> DataFrame:
     """Per series and step: consecutive samples in [t - range, t] whose values differ."""
-    rows = _with_previous(_series_samples(samples, metric, matchers), range_)
+    rows = _with_previous(_series_samples(samples, metric, matchers, grid, range_), range_)
     exploded = rows.select("series", "_entries", "ts", "value", "prev_value", "prev_ts",
                            F.explode(_served_steps(grid, range_)).alias("k"))
     changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev_value"))

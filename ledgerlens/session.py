@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = current.rstrip("/").rsplit("/", 1)[0]
         spark.conf.set("spark.checkpoint.dir", root)
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="ledgerlens-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s, "
                 "which only suits a single-machine session", root)

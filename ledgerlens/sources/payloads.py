@@ -56,11 +56,23 @@ class _Field:
         return F.coalesce(from_number, from_text)
 
 
+def _is_one_value(text: Column) -> Column:
+    """True when nothing follows the JSON value, which the parser alone would let pass.
+
+    Only a single value can stand both as the one item of a list and as a field's value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return listed.isNotNull() & field.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def _parse(payloads: DataFrame, entity: str) -> tuple[DataFrame, Column, Column]:
     rows = payloads.filter(F.col("entity") == entity)
-    body = F.try_parse_json(trim_all_whitespace(F.col("body")))
-    rows = rows.withColumn("_body", body)
-    obj = F.coalesce(F.schema_of_variant(F.col("_body")).startswith("OBJECT"), F.lit(False))
+    # the last value of a repeated key wins
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = trim_all_whitespace(F.col("body"))
+    rows = rows.withColumn("_body", F.try_parse_json(text))
+    obj = F.coalesce(F.schema_of_variant(F.col("_body")).startswith("OBJECT"), F.lit(False)) & _is_one_value(text)
     return rows, F.col("_body"), obj
 
 
