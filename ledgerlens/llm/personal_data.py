@@ -149,7 +149,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
     text is null.  A null text has no spans; repeated rows are judged alike.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(doc_id).alias("key"))
     disclosed = disclosing_terms(rows)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +176,10 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = {(i, _value(t, s)) for i, t in zip(batch["id"].to_pylist(), batch["text"].to_pylist()) for s in personal_spans(t)}
-            ids, values = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, batch["id"].type), pa.array(values, pa.string())], names=["id", "value"])
+            pairs = {(i, _value(t, s)) for i, t in zip(batch["key"].to_pylist(), batch["text"].to_pylist()) for s in personal_spans(t)}
+            keys, values = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(values, pa.string())], names=["key", "value"])
 
-    mine = rows.mapInArrow(held, f"id {kind}, value string").join(disclosed, "value")
-    mine = materialize(mine.groupBy("id", "term").agg(F.max("share").alias("share")).groupBy("id").agg(F.collect_list(F.struct("term", "share")).alias("terms")), "revealed")
-    return rows.join(broadcast_if_small(mine, 100_000), "id", "left").mapInArrow(mark, schema)
+    mine = rows.select("key", "text").mapInArrow(held, "key long, value string").join(disclosed, "value")
+    mine = materialize(mine.groupBy("key", "term").agg(F.max("share").alias("share")).groupBy("key").agg(F.collect_list(F.struct("term", "share")).alias("terms")), "revealed")
+    return rows.join(broadcast_if_small(mine, 100_000), "key", "left").mapInArrow(mark, schema)
