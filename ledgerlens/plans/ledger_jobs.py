@@ -10,6 +10,7 @@ published only after every output is written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ledgerlens.operators import ledger
 from ledgerlens.operators.audit import audit_postings
 from ledgerlens.session import fresh_folder, materialize
 from ledgerlens.sources.payloads import payload_movement_requests
-from ledgerlens.sources.sinks import path_exists, publish, read_current, write_table
+from ledgerlens.sources.sinks import path_exists, publish, write_table
 from ledgerlens.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
@@ -108,24 +109,26 @@ def post_incrementally(spark: SparkSession, products: DataFrame, requests: DataF
                        boundaries: list[int], as_of: dt.datetime = AS_OF) -> DataFrame:
     """Post consecutive seq ranges as batches, each on the previous closing snapshot.
 
-    ``boundaries`` are the upper seq of every range but the last.  A batch
-    that completed before (its record exists) is skipped, so a rerun after a
-    failure continues where it stopped and never posts a request twice.
-    Returns the accepted movements of all batches.
+    ``boundaries`` are the upper seq of every range but the last.  Every attempt
+    at a batch writes a folder of its own and starts from the folder that the
+    record of the batch before names.  A rerun skips recorded batches and does
+    an unrecorded one again from the same start, so it never posts a request
+    twice.  Returns the accepted movements of all batches.
     """
     edges = [None] + sorted(boundaries) + [None]
-    folders = []
+    folders: list[str] = []
     for i in range(len(edges) - 1):
-        version = f"batch-{i:05d}"
-        folder = f"{root}/{version}"
-        folders.append(folder)
-        done = f"{root}/_completed/{version}"
-        if path_exists(spark, done):
-            continue
-        start = products if i == 0 else read_current(spark, root, "products")
-        batch = requests.filter(ledger.seq_range(edges[i], edges[i + 1]))
-        run_posting_batch(spark, start, batch, root, version, as_of)
-        spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(done)
+        record = f"{root}/_completed/batch-{i:05d}"
+        known = spark.read.schema("version string").json(record).first() if path_exists(spark, record) else None
+        if known is None:
+            version = f"batch-{i:05d}-{uuid.uuid4().hex[:8]}"
+            start = spark.read.parquet(f"{folders[-1]}/products") if folders else products
+            batch = requests.filter(ledger.seq_range(edges[i], edges[i + 1]))
+            run_posting_batch(spark, start, batch, root, version, as_of)
+            spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(record)
+        else:
+            version = known["version"]
+        folders.append(f"{root}/{version}")
     out = read_accepted(spark, folders[0])
     for folder in folders[1:]:
         out = out.unionByName(read_accepted(spark, folder))

@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+
 from ledgerlens.operators import ledger
 from ledgerlens.plans import ledger_jobs
+from ledgerlens.session import fresh_folder
 from ledgerlens.sources.schemas import MOVEMENT_REQUESTS, PRODUCTS
 from ledgerlens.sources.tables import read_table
 from tests.brute import post_in_order, read_rows
@@ -132,3 +134,25 @@ def test_drift_and_chain_breaks(spark):
     assert drift == {1: 3}
     breaks = [tuple(r) for r in ledger.ledger_chain_breaks(moves).collect()]
     assert breaks == [(14, 2, 12, 3, 0)]
+
+
+def test_posting_resumes_after_a_stop(spark, sf0001, monkeypatch):
+    """A run that stops after publishing a batch, before recording it, posts nothing twice."""
+    products = spark.read.parquet(f"{sf0001}/products.parquet")
+    requests = spark.read.parquet(f"{sf0001}/movement_requests.parquet")
+    root, cuts = fresh_folder(spark, "stopped-posting"), ledger.seq_boundaries(requests, 3)
+    post = ledger_jobs.run_posting_batch
+
+    def stop_after_second(*args):
+        folder = post(*args)
+        if "batch-00001" in folder:
+            raise InterruptedError("stopped for the test")
+        return folder
+
+    monkeypatch.setattr(ledger_jobs, "run_posting_batch", stop_after_second)
+    with pytest.raises(InterruptedError):
+        ledger_jobs.post_incrementally(spark, products, requests, root, cuts)
+    monkeypatch.setattr(ledger_jobs, "run_posting_batch", post)
+    resumed = ledger_jobs.post_incrementally(spark, products, requests, root, cuts)
+    whole = ledger.post_movements(products, requests)
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.select(resumed.columns).collect()), key=str)
