@@ -18,6 +18,8 @@ from ledgerlens.session import build_session
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="ledgerlens-tests")
     session.sparkContext.setLogLevel("ERROR")
+    # plan tests read whole lists of pushed filters
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="ledgerlens-tests-")
         session.conf.set("spark.checkpoint.dir", folder)

@@ -48,6 +48,5 @@ def test_accents_beyond_the_first_latin_blocks(spark):
 
 
 def test_time_grid_bounds_the_scan(spark, sf0001):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = monitoring_jobs.gauge_at_steps_job(spark, sf0001)._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(ts," in plan and "LessThanOrEqual(ts," in plan
