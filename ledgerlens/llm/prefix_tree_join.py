@@ -25,8 +25,12 @@ from ledgerlens.session import materialize
 
 #: Two sets link when PERCENT of their union is shared.
 PERCENT = 80
-#: Sets of a cluster that one task holds of either side; larger clusters are dealt out in pairs of chunks.
+#: Sets of a cluster that one task compares with each other; larger clusters are dealt out in chunks.
 CHUNK_SETS = 2000
+#: Sets of a large cluster that all its chunks share, so that a family of copies is found in one pass.
+SHARED_SETS = 16
+#: Parts in which a large cluster's rows look up its size; the lookup table stays under half of the rows.
+LOOKUP_PARTS = 1000
 _RANK_BITS = np.uint64(58)
 
 
@@ -107,16 +111,21 @@ def similar(tree: PrefixTree, probe: np.ndarray, wanted: np.ndarray, percent: in
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def linked_groups(sets: list[np.ndarray], side: np.ndarray | None = None, percent: int = PERCENT) -> np.ndarray:
-    """A group number per set such that linked sets share it; with ``side``, only links between sides count."""
+def linked_groups(sets: list[np.ndarray], family: np.ndarray | None = None, probe: np.ndarray | None = None,
+                  within: bool = True, percent: int = PERCENT) -> np.ndarray:
+    """A group number per set such that linked sets share it.
+
+    Sets of one ``family`` are known to be connected and are not compared.
+    With ``probe``, only links of the sets it marks count, those between two
+    of them only if ``within``.
+    """
     tree = build_tree(sets)
-    group = np.arange(len(sets))
-    sides = None if side is None else side[tree.order]
-    for i in range(len(sets)):
-        wanted = group != group[i]
-        wanted[:i] = False
-        if sides is not None:
-            wanted &= sides != sides[i]
+    group = np.arange(len(sets)) if family is None else family[tree.order]
+    probes = np.ones(len(sets), dtype=bool) if probe is None else probe[tree.order]
+    left = np.ones(len(sets), dtype=bool) if within else ~probes
+    for i in np.flatnonzero(probes):
+        left[i] = False
+        wanted = left & (group != group[i])
         if wanted.any():
             near = similar(tree, sets[tree.order[i]], wanted, percent)
             if len(near):
@@ -170,27 +179,61 @@ def _clusters(classes: DataFrame, kind: str, percent: int) -> DataFrame:
     return components(entries.join(first, "key").select(F.col("id").alias("a"), F.col("low").alias("b")))
 
 
-def _links(members: DataFrame, kind: str, percent: int) -> DataFrame:
-    """Links within clusters, as many as keep linked documents connected."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / CHUNK_SETS).cast("long").alias("chunks"))
-    chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    dealt = (
-        members.join(sizes, "component").withColumn("chunk", chunk)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        .select("component", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk", "id", "set")
-    )
+def _look_up(rows: DataFrame, clusters: DataFrame, how: str) -> DataFrame:
+    """Join facts of large clusters to their rows, each cluster's rows in many parts."""
+    parts = clusters.withColumn("look_up", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_PARTS - 1))))
+    return rows.withColumn("look_up", F.pmod(F.xxhash64("id"), F.lit(LOOKUP_PARTS)).cast("int")).join(parts, ["component", "look_up"], how).drop("look_up")
+
+
+def _compared(dealt: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Links between the families of every (component, chunk, part)."""
 
     def join(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["set"]]
-        within = table["i"][0] == table["j"][0]
-        groups = linked_groups(sets, None if within else table["chunk"].to_numpy(), percent)
-        first = np.unique(groups, return_index=True)
-        low = first[1][np.searchsorted(first[0], groups)]
-        away = np.flatnonzero(low != np.arange(len(low)))
+        family = table["family"].combine_chunks().dictionary_encode().indices.to_numpy()
+        probe = table["probe"].to_numpy()
+        groups = linked_groups(sets, family, probe, bool(probe.all()) or table["chunk"][0].as_py() == 0, percent)
+        one = np.unique(family, return_index=True)[1]
+        _, first, which = np.unique(groups[one], return_index=True, return_inverse=True)
+        low = one[first[which]]
         ids = table["id"].combine_chunks()
-        return pa.table({"a": ids.take(pa.array(away)), "b": ids.take(pa.array(low[away]))})
+        return pa.table({"a": ids.take(pa.array(one[one != low])), "b": ids.take(pa.array(low[one != low]))})
+
+    return dealt.select("component", "chunk", "part", "id", "family", "probe", "set").groupBy("component", "chunk", "part").applyInArrow(join, f"a {kind}, b {kind}")
+
+
+def _links(members: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Links within clusters, as many as keep linked documents connected.
+
+    A small cluster is compared whole.  The chunks of a large one are first
+    compared each by itself, with a few sets that all chunks share: a family of
+    near copies, however large, is connected after that.  Then only the sets
+    outside the cluster's largest family still meet all chunks.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > CHUNK_SETS)
+    large = materialize(sizes.select("component", F.ceil(F.col("n") / CHUNK_SETS).cast("long").alias("chunks")), "large")
+    hashed = F.xxhash64("id", F.lit("chunk"))
+    dealt = _look_up(members.select("component", "id", "set"), large, "left").withColumn("chunk", F.coalesce(F.pmod(hashed, "chunks"), F.lit(0)))
+    slots = dealt.where("chunks is not null").groupBy("component", "chunks", F.pmod(hashed, F.lit(SHARED_SETS)).alias("slot")).agg(F.min(F.struct("id", "set", "chunk")).alias("one"))
+    shared = slots.select("component", "one.*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("to")).where("to != chunk")
+    alone = dealt.select("component", "chunk", "id", "set").unionByName(shared.select("component", F.col("to").alias("chunk"), "id", "set"))
+    links = materialize(_compared(alone.select("*", F.lit(0).alias("part"), F.col("id").alias("family"), F.lit(True).alias("probe")), kind, percent), "links")
+    if large.isEmpty():
+        return links
 
-    return dealt.groupBy("component", "i", "j").applyInArrow(join, f"a {kind}, b {kind}")
+    family = F.coalesce("family", "id").alias("family")
+    known = components(links).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    rows = materialize(dealt.where("chunks is not null").select("component", "chunks", "chunk", "id").join(known, "id", "left").select("component", "chunks", "chunk", "id", family), "families")
+    counts = rows.groupBy("component", "family").agg(F.count("*").alias("n")).groupBy("component")
+    split = counts.agg(F.max_by("family", "n").alias("largest"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    split = materialize(split.select("component", "largest", F.ceil(F.col("others") / CHUNK_SETS).cast("long").alias("parts")), "split")
+    own = F.when(F.col("family") != F.col("largest"), F.pmod(F.xxhash64("id", F.lit("part")), "parts")).otherwise(-1)
+    rows = _look_up(rows, split, "inner").withColumn("own", own).join(members.select("id", "set"), "id")
+    columns = ["component", "id", "family", "set"]
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    probes = rows.where("own >= 0").select(*columns, F.col("own").alias("part"), every("chunks").alias("chunk"), F.lit(True).alias("probe"))
+    others = rows.select(*columns, "own", "chunk", every("parts").alias("part"), F.lit(False).alias("probe")).where("part > own").drop("own")
+    return links.unionByName(_compared(probes.unionByName(others), kind, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
