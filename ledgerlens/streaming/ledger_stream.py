@@ -1,122 +1,27 @@
 """The stock ledger on a stream of movement requests.
 
-Requests arrive in seq order, except that a request may be delivered again
-a little later.  Each is validated and matched to the static products
-snapshot (a stream-static join), then grouped by product into
-``applyInPandasWithState``, whose state per product is the running balance,
-the highest seq applied and the last few seqs seen.  A seq seen before is a
-redelivery and is ignored, so redelivery and replay after a restart never
-post twice.  A new seq below the highest applied one arrived out of order: it
-cannot be applied in its place any more, so it is refused as ``out_of_order``
-rather than silently dropped.  Requests without a product id share one group
-that only tracks seqs.
-
-Accepted and refused requests leave through ``foreachBatch`` into folders
-keyed by the micro-batch id, so a micro-batch replayed after a failure
-overwrites its own output instead of appending a second copy.
+Requests may arrive late, out of order and more than once, and the result is
+still that of posting all of them in seq order.  The stream's checkpoint keeps
+the seqs seen, so a redelivery is dropped however late it comes.  Every
+micro-batch then posts its new requests on the balances that the one before it
+left.  Where a request arrives after a later one of its product was posted,
+that product is posted again from its opening stock, and its earlier output is
+declared void.
+
+Every table is written to a folder named by the micro-batch, so a micro-batch
+replayed after a failure overwrites its own output instead of adding a copy.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerlens.functions.rules import is_valid, movement_rules
 from ledgerlens.operators import ledger
 from ledgerlens.sources.schemas import MOVEMENT_REQUESTS
 
-NO_PRODUCT = -1
-
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("kind", T.StringType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("reason", T.StringType()), T.StructField("actor", T.StringType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("outcome", T.StringType()),
-    T.StructField("quantity_before", T.IntegerType()), T.StructField("quantity_after", T.IntegerType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("balance", T.LongType()),
-                             T.StructField("last_seq", T.LongType()),
-                             T.StructField("recent", T.ArrayType(T.LongType()))])
-OUT_OF_ORDER = "out_of_order"
-RECENT_SEQS = 256  # seqs remembered per product to recognise redeliveries
-
-
-def ledger_state_function():
-    """The per-product state update, built as a closure so workers need only pandas."""
-    import pandas as pd
-
-    entrada, ajuste = ledger.ENTRADA, ledger.AJUSTE
-    invalid, not_found, insufficient = ledger.INVALID, ledger.NOT_FOUND, ledger.INSUFFICIENT
-    columns = [f.name for f in OUTCOME_SCHEMA.fields]
-    out_of_order, keep_recent = OUT_OF_ORDER, RECENT_SEQS
-
-    def update(key, frames, state):
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        balance, last_seq, recent = state.get if state.exists else (None, None, [])
-        recent = list(recent or [])
-        seen = set(recent)
-        keep, outcomes, befores, afters = [], [], [], []
-        seqs, valids = rows["seq"].tolist(), rows["valid"].tolist()
-        openings, kinds, qtys = rows["opening"].tolist(), rows["kind"].tolist(), rows["quantity"].tolist()
-        for i, seq in enumerate(seqs):
-            if seq in seen:
-                keep.append(False)
-                continue
-            keep.append(True)
-            seen.add(seq)
-            recent.append(seq)
-            before = after = None
-            if last_seq is not None and seq < last_seq:
-                outcome = out_of_order
-            elif not valids[i]:
-                outcome = invalid
-            elif pd.isna(openings[i]):
-                outcome = not_found
-            else:
-                if balance is None:
-                    balance = int(openings[i])
-                before, qty = balance, int(qtys[i])
-                outcome = "accepted"
-                if kinds[i] == entrada:
-                    balance += qty
-                elif kinds[i] == ajuste:
-                    balance = qty
-                elif qty <= balance:
-                    balance -= qty
-                else:
-                    outcome = insufficient
-                after = balance if outcome == "accepted" else None
-            if outcome != out_of_order:
-                last_seq = seq
-            outcomes.append(outcome)
-            befores.append(before)
-            afters.append(after)
-        state.update((balance, last_seq, recent[-keep_recent:]))
-        res = rows.loc[keep, columns[:7]].copy()
-        res["product_id"] = res["product_id"].astype("Int64")
-        res["quantity"] = res["quantity"].astype("Int32")
-        res["outcome"] = outcomes
-        res["quantity_before"] = pd.array(befores, dtype="Int32")
-        res["quantity_after"] = pd.array(afters, dtype="Int32")
-        yield res
-
-    return update
-
-
-def ledger_outcome_stream(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming outcomes of movement requests against a static products snapshot."""
-    opening = products.filter(F.col("active")).select(
-        F.col("id").alias("_active_id"), F.col("quantity").cast("bigint").alias("opening"))
-    checked = (requests.withColumn("valid", is_valid(movement_rules()))
-               .join(opening, requests["product_id"] == opening["_active_id"], "left")
-               .withColumn("_key", F.coalesce(F.col("product_id"), F.lit(NO_PRODUCT).cast("bigint")))
-               .drop("_active_id"))
-    return checked.groupBy("_key").applyInPandasWithState(
-        ledger_state_function(), OUTCOME_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+BALANCES = "product_id long, last_seq long, balance int"
 
 
 def low_stock_flags(accepted: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,35 +33,68 @@ def low_stock_flags(accepted: DataFrame, products: DataFrame) -> DataFrame:
                     "created_at"))
 
 
+def post_micro_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str) -> None:
+    """Post requests not seen before and write the micro-batch's part of every table.
+
+    ``requests``, ``outcomes``, ``movements``, ``rejected`` and ``alerts`` hold
+    rows of requests, ``balances`` the state after the micro-batch, and
+    ``reposted`` the products whose output of earlier micro-batches is void.
+    """
+    spark = batch.sparkSession
+
+    def written(rows: DataFrame, table: str) -> DataFrame:
+        path = f"{out_dir}/{table}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    new = written(batch, "requests")
+    before = (spark.read.schema(BALANCES).parquet(f"{out_dir}/balances/batch={batch_id - 1}") if batch_id
+              else spark.createDataFrame([], BALANCES))
+    late = written(new.join(before, "product_id").filter(F.col("seq") < F.col("last_seq"))
+                   .select("product_id").distinct(), "reposted")
+    if not late.isEmpty():
+        history = spark.read.parquet(f"{out_dir}/requests").select(new.columns)
+        new = (new.join(late, "product_id", "left_anti")
+               .unionByName(history.join(late, "product_id", "left_semi")))
+        before = before.join(late, "product_id", "left_anti")
+
+    balances = before.select(F.col("product_id").alias("id"), "balance")
+    stock = products.join(balances, "id", "left").withColumn("quantity", F.coalesce("balance", "quantity"))
+    outcomes = written(ledger.ledger_outcomes(stock.select(products.columns), new), "outcomes")
+    accepted = written(ledger.accepted_movements(outcomes), "movements")
+    written(ledger.rejected_movements_from(outcomes), "rejected")
+    written(low_stock_flags(accepted, products), "alerts")
+
+    is_accepted = F.col("outcome") == "accepted"
+    after = (outcomes.filter(is_accepted | (F.col("outcome") == ledger.INSUFFICIENT)).groupBy("product_id")
+             .agg(F.max("seq").alias("_seq"), F.max_by("quantity_after", F.when(is_accepted, F.col("seq"))).alias("_after")))
+    written(before.join(after, "product_id", "full").select(
+        "product_id", F.greatest("last_seq", "_seq").alias("last_seq"),
+        F.coalesce("_after", "balance").alias("balance")), "balances")
+
+
 def start_stock_ledger(spark: SparkSession, source_dir: str, products: DataFrame, out_dir: str,
                        checkpoint_dir: str, files_per_trigger: int = 1,
                        available_now: bool = True) -> StreamingQuery:
     """Start the ledger stream over Parquet files landing in ``source_dir``.
 
-    Writes, per micro-batch: accepted movements to ``out_dir/movements``,
-    refused requests to ``out_dir/rejected`` and low
-    stock alerts to ``out_dir/alerts``.
+    ``read_ledger_output`` reads what it writes to ``out_dir``.
     """
     requests = (spark.readStream.schema(MOVEMENT_REQUESTS)
-                .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    outcomes = ledger_outcome_stream(requests, products)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted = ledger.accepted_movements(batch)
-        accepted.write.mode("overwrite").parquet(f"{out_dir}/movements/batch={batch_id}")
-        (ledger.rejected_movements_from(batch).write.mode("overwrite")
-         .parquet(f"{out_dir}/rejected/batch={batch_id}"))
-        (low_stock_flags(accepted, products).write.mode("overwrite")
-         .parquet(f"{out_dir}/alerts/batch={batch_id}"))
-        batch.unpersist()
-
-    writer = (outcomes.writeStream.foreachBatch(sink)
+                .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+                .dropDuplicates(["seq"]))
+    writer = (requests.writeStream
+              .foreachBatch(lambda batch, batch_id: post_micro_batch(batch, batch_id, products, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
 def read_ledger_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Everything a ledger stream wrote to one of its outputs, without the batch column."""
-    return spark.read.parquet(f"{out_dir}/{table}").drop("batch")
+    """The valid rows of ``movements``, ``rejected`` or ``alerts``, without the batch column."""
+    rows = spark.read.parquet(f"{out_dir}/{table}")
+    void = (spark.read.parquet(f"{out_dir}/reposted").groupBy("product_id")
+            .agg(F.max("batch").alias("_valid_from")))
+    return (rows.join(void, "product_id", "left")
+            .filter(F.col("_valid_from").isNull() | (F.col("batch") >= F.col("_valid_from")))
+            .select([c for c in rows.columns if c != "batch"]))

@@ -1,9 +1,10 @@
 """Request-log metrics and windowed rates on a stream of log lines.
 
-Both queries put a watermark on the event time and drop redelivered lines
-with ``dropDuplicatesWithinWatermark``, so duplicate state is evicted once
-the watermark passes.  The allowed delay must exceed the disorder of the log,
-or late lines are dropped.
+Counters hold for the whole log, so their stream remembers every line and
+counts it once, however late it or a copy of it arrives.  Windowed rates put a
+watermark on the event time instead, which closes windows and evicts the lines
+remembered; its delay must exceed the disorder of the log, or late lines are
+dropped.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from ledgerlens.sources.schemas import HTTP_REQUESTS
 SERIES_COLUMNS = SERIES_KEYS
 
 
-def _log_stream(spark: SparkSession, source_dir: str, delay: str, files_per_trigger: int) -> DataFrame:
+def _log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
     return (spark.readStream.schema(HTTP_REQUESTS).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir).withWatermark("ts", delay).dropDuplicatesWithinWatermark())
+            .parquet(source_dir))
 
 
 def request_metric_state(requests: DataFrame) -> DataFrame:
@@ -33,14 +34,13 @@ def request_metric_state(requests: DataFrame) -> DataFrame:
 
 
 def start_request_metrics(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          delay: str = "15 minutes", files_per_trigger: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+                          files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Keep request counters and latency buckets; emit updated rows per micro-batch.
 
     Each micro-batch's updated counters go to ``out_dir/updates/batch=<id>``;
     the current value of a counter is its row from the highest batch.
     """
-    state = request_metric_state(_log_stream(spark, source_dir, delay, files_per_trigger))
+    state = request_metric_state(_log_stream(spark, source_dir, files_per_trigger).dropDuplicates())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
@@ -88,7 +88,8 @@ def start_windowed_rates(spark: SparkSession, source_dir: str, out_dir: str, che
                          delay: str = "15 minutes", files_per_trigger: int = 1,
                          available_now: bool = True) -> StreamingQuery:
     """Sliding-window request rates in append mode: a window is written once it closes."""
-    rates = windowed_rates(_log_stream(spark, source_dir, delay, files_per_trigger),
+    requests = _log_stream(spark, source_dir, files_per_trigger)
+    rates = windowed_rates(requests.withWatermark("ts", delay).dropDuplicatesWithinWatermark(),
                            range_, slide, range_seconds)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -48,16 +48,17 @@ def _run_twice(parts, landing, start):
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_stream_ledger_equals_batch(spark, data_root, folder, tmp_path):
+@pytest.mark.parametrize("folder, pieces", [("sf0.01", 5), ("odd", 5), ("odd", 2)])
+def test_stream_ledger_equals_batch(spark, data_root, folder, pieces, tmp_path):
+    """Late and repeated requests, as the odd table has them, change nothing."""
     tables = f"{data_root}/{folder}"
     products = read_table(spark, tables, "products")
     requests = read_table(spark, tables, "movement_requests")
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _run_twice(_land_in_order(requests, landing), landing,
+    _run_twice(_land_in_order(requests, landing, pieces), landing,
                lambda: ledger_stream.start_stock_ledger(spark, landing, products, out, ckpt))
     streamed = ledger_stream.read_ledger_output(spark, out, "movements").select(*ledger.ACCEPTED_COLUMNS)
     assert _sorted(streamed) == _sorted(ledger.post_movements(products, requests))
@@ -68,24 +69,9 @@ def test_stream_ledger_equals_batch(spark, data_root, folder, tmp_path):
     assert _sorted(alerts) == _sorted(expected)
 
 
-def test_shuffled_arrivals_never_post_twice(spark, odd, tmp_path):
-    """In a shuffled delivery, late requests are refused as out_of_order, never applied twice."""
-    products = read_table(spark, odd, "products")
-    requests = read_table(spark, odd, "movement_requests")
-    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _run_twice(_land_in_order(requests, landing), landing,
-               lambda: ledger_stream.start_stock_ledger(spark, landing, products, out, ckpt))
-    accepted = ledger_stream.read_ledger_output(spark, out, "movements")
-    refused = ledger_stream.read_ledger_output(spark, out, "rejected")
-    assert accepted.count() == accepted.select("id").distinct().count()
-    handled = accepted.select(F.col("id").alias("seq")).union(refused.select("seq")).distinct()
-    assert handled.count() == requests.select("seq").distinct().count()
-    assert refused.filter(F.col("reject_reason") == ledger_stream.OUT_OF_ORDER).count() > 0
-    assert accepted.filter((F.col("kind") == "saida") & (F.col("quantity_after") < 0)).count() == 0
-
-
-def test_request_metrics_stream_equals_batch(spark, sf0001, tmp_path):
-    reqs = read_table(spark, sf0001, "http_requests")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_request_metrics_stream_equals_batch(spark, data_root, folder, tmp_path):
+    reqs = read_table(spark, f"{data_root}/{folder}", "http_requests")
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _run_twice(_land_in_order(reqs, landing), landing,
                lambda: monitoring_stream.start_request_metrics(spark, landing, out, ckpt))
