@@ -136,12 +136,19 @@ def audit_product_changes(products: DataFrame, categories: DataFrame, product_re
     return _audit_rows(changes, as_of, actor)
 
 
-def _posting_images(products: DataFrame, accepted: DataFrame, stamp: Column) -> DataFrame:
-    """Old and new product images of each accepted movement: quantity and stamp change."""
-    p = products.alias("p")
-    moves = accepted.alias("m").join(p, F.col("m.product_id") == F.col("p.id"))
-    old_cols = [(F.col("m.quantity_before") if c == "quantity" else F.col(f"p.{c}")).alias("old_" + c)
-                for c, _ in PRODUCT_IMAGE_KEYS]
+def _posting_images(products: DataFrame, accepted: DataFrame, stamp: Column,
+                    order: tuple[str, ...]) -> DataFrame:
+    """Old and new product images of each accepted movement: quantity and stamp change.
+
+    Only a product's first movement, in ``order``, finds the stored stamp.
+    """
+    first = accepted.groupBy(F.col("product_id").alias("_first_of")).agg(F.min(F.struct(*order)).alias("_first"))
+    start = products.join(first, products["id"] == first["_first_of"]).alias("p")
+    moves = accepted.alias("m").join(start, F.col("m.product_id") == F.col("p.id"))
+    is_first = F.struct(*[F.col(f"m.{c}").alias(c) for c in order]) == F.col("p._first")
+    before = {"quantity": F.col("m.quantity_before"),
+              "updated_at": F.when(is_first, F.col("p.updated_at")).otherwise(stamp)}
+    old_cols = [before.get(c, F.col(f"p.{c}")).alias("old_" + c) for c, _ in PRODUCT_IMAGE_KEYS]
     new_cols = [(F.col("m.quantity_after") if c == "quantity"
                  else stamp if c == "updated_at" else F.col(f"p.{c}")).alias("new_" + c)
                 for c, _ in PRODUCT_IMAGE_KEYS]
@@ -152,9 +159,9 @@ def _posting_images(products: DataFrame, accepted: DataFrame, stamp: Column) ->
 
 
 def audit_postings(products: DataFrame, accepted: DataFrame, as_of: dt.datetime,
-                   actor: str) -> DataFrame:
-    """One product UPDATE record per accepted movement."""
-    rows = _posting_images(products, accepted, _ts(as_of))
+                   actor: str, order: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One product UPDATE record per accepted movement, posted in ``order``."""
+    rows = _posting_images(products, accepted, _ts(as_of), order)
     return _audit_rows(rows, as_of, actor)
 
 

@@ -241,10 +241,14 @@ def rejected_movements_from(outcomes: DataFrame, id_col: str = "seq") -> DataFra
         F.col("quantity").alias("requested_quantity"))
 
 
-def closing_from(products: DataFrame, accepted: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Products after posting: the last accepted balance and ``as_of`` for moved products."""
+def closing_from(products: DataFrame, accepted: DataFrame, as_of: dt.datetime,
+                 order: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Products after posting: the last accepted balance and ``as_of`` for moved products.
+
+    ``order`` names the columns of ``accepted`` that tell in which order it was posted.
+    """
     last = accepted.groupBy(F.col("product_id").alias("_moved_id")).agg(
-        F.max_by("quantity_after", "id").alias("_closing"))
+        F.max_by("quantity_after", F.struct(*order)).alias("_closing"))
     joined = products.join(last, products["id"] == last["_moved_id"], "left")
     moved = F.col("_moved_id").isNotNull()
     cols = []

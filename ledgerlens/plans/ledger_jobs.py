@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import ledger
 from ledgerlens.operators.audit import audit_postings
 from ledgerlens.session import fresh_folder, materialize
-from ledgerlens.sources.payloads import payload_movement_requests
+from ledgerlens.sources.payloads import ingest_movement_payloads, payload_movement_requests
 from ledgerlens.sources.sinks import path_exists, publish, write_table
 from ledgerlens.sources.tables import read_table
 
@@ -30,16 +30,23 @@ def run_posting_batch(spark: SparkSession, products: DataFrame, requests: DataFr
                       version: str, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE) -> str:
     """Post one batch and publish its outputs under ``root/version``; returns that folder."""
     out = f"{root}/{version}"
-    write_table(ledger.ledger_outcomes(products, requests), f"{out}/outcomes")
+    write_outputs(spark, products, ledger.ledger_outcomes(products, requests), out, as_of, actor)
+    publish(spark, root, version)
+    return out
+
+
+def write_outputs(spark: SparkSession, products: DataFrame, outcomes: DataFrame, out: str, as_of: dt.datetime,
+                  actor: str, id_col: str = "seq", time_col: str = "created_at",
+                  order: tuple[str, ...] = ("id",)) -> None:
+    """Write the outcomes of a batch, and the tables that follow from them, to the folder ``out``."""
+    write_table(outcomes, f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    accepted = ledger.accepted_movements(outcomes)
+    accepted = ledger.accepted_movements(outcomes, id_col, time_col)
     write_table(accepted.withColumn("date", F.to_date("created_at")), f"{out}/movements",
                 partition_by=["date"])
-    write_table(ledger.rejected_movements_from(outcomes), f"{out}/rejected")
-    write_table(ledger.closing_from(products, accepted, as_of), f"{out}/products")
-    write_table(audit_postings(products, accepted, as_of, actor), f"{out}/audit")
-    publish(spark, root, version)
-    return out
+    write_table(ledger.rejected_movements_from(outcomes, id_col), f"{out}/rejected")
+    write_table(ledger.closing_from(products, accepted, as_of, order), f"{out}/products")
+    write_table(audit_postings(products, accepted, as_of, actor, order), f"{out}/audit")
 
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,18 +149,28 @@ def post_movements_incremental_job(spark: SparkSession, tables_dir: str, pieces:
     return post_incrementally(spark, read_table(spark, tables_dir, "products"), requests, root, cuts)
 
 
-def post_payload_movements(products: DataFrame, api_payloads: DataFrame) -> DataFrame:
+def post_payload_movements(spark: SparkSession, products: DataFrame, api_payloads: DataFrame, root: str,
+                           version: str, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE) -> str:
     """Post movements straight from JSON bodies in arrival order (received_at, payload_id).
 
-    The bodies are parsed once into a written table, which the busy-product
-    count and the posting both read.
+    Publishes the tables of a posting batch under ``root/version``, with the
+    bodies that are malformed or hold errors in ``quarantine``; returns that
+    folder.
     """
-    reqs = materialize(payload_movement_requests(api_payloads), "payload-requests")
-    outcomes = ledger.ledger_outcomes(products, reqs, key="payload_id",
-                                      order=["received_at", "payload_id"])
-    return ledger.accepted_movements(outcomes, id_col="payload_id", time_col="received_at")
+    out = f"{root}/{version}"
+    typed = materialize(ingest_movement_payloads(api_payloads), "payloads")
+    faulty = typed.filter(F.col("malformed") | (F.size("errors") > 0)).select("payload_id", "malformed", "errors")
+    write_table(api_payloads.distinct().join(faulty.distinct(), "payload_id"), f"{out}/quarantine")
+    requests = materialize(payload_movement_requests(api_payloads, typed), "payload-requests")
+    outcomes = ledger.ledger_outcomes(products, requests, key="payload_id", order=["received_at", "payload_id"])
+    write_outputs(spark, products, outcomes, out, as_of, actor, "payload_id", "received_at", ("created_at", "id"))
+    publish(spark, root, version)
+    return out
 
 
 def post_payload_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return post_payload_movements(read_table(spark, tables_dir, "products"),
-                                  read_table(spark, tables_dir, "api_payloads"))
+    """Post all stored movement bodies as one batch; return the accepted movements."""
+    folder = post_payload_movements(spark, read_table(spark, tables_dir, "products"),
+                                    read_table(spark, tables_dir, "api_payloads"),
+                                    fresh_folder(spark, "post-payloads"), "batch-00000")
+    return read_accepted(spark, folder)

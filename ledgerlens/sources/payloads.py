@@ -139,12 +139,13 @@ def ingest_category_payloads(api_payloads: DataFrame) -> DataFrame:
     return _typed(rows, ok, fields, ["payload_id"])
 
 
-def payload_movement_requests(api_payloads: DataFrame) -> DataFrame:
+def payload_movement_requests(api_payloads: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Well-formed movement bodies without type errors, as ledger requests.
 
     Arrival order (received_at, then payload_id) replaces a sequence number.
+    ``typed`` holds the parsed bodies where they are at hand.
     """
-    typed = ingest_movement_payloads(api_payloads).filter(
-        ~F.col("malformed") & (F.size("errors") == 0))
+    typed = ingest_movement_payloads(api_payloads) if typed is None else typed
+    typed = typed.filter(~F.col("malformed") & (F.size("errors") == 0))
     times = api_payloads.select(F.col("payload_id").alias("_p"), "received_at")
     return (typed.join(times, typed["payload_id"] == times["_p"]).drop("_p", "malformed", "errors"))

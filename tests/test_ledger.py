@@ -10,6 +10,7 @@ import pytest
 from ledgerlens.operators import ledger
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.session import fresh_folder
+from ledgerlens.sources.payloads import ingest_movement_payloads, payload_movement_requests
 from ledgerlens.sources.schemas import MOVEMENT_REQUESTS, PRODUCTS
 from ledgerlens.sources.tables import read_table
 from tests.brute import post_in_order, read_rows
@@ -113,14 +114,29 @@ def test_incremental_equals_whole_and_reruns(spark, sf0001, tmp_path):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_payload_posting_matches_loop(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
-    typed = ledger_jobs.post_payload_movements_job(spark, tables)
-    from ledgerlens.sources.payloads import payload_movement_requests
-    reqs = [x.asDict() for x in payload_movement_requests(read_table(spark, tables, "api_payloads")).collect()]
+    products, payloads = read_table(spark, tables, "products"), read_table(spark, tables, "api_payloads")
+    out = ledger_jobs.post_payload_movements(spark, products, payloads, fresh_folder(spark, "payloads"), "batch")
+    reqs = [x.asDict() for x in payload_movement_requests(payloads).collect()]
     for x in reqs:
         x["created_at"] = x["received_at"]
-    accepted, _, _ = post_in_order(read_rows(f"{tables}/products.parquet"), reqs, key="payload_id",
-                                   order=("received_at", "payload_id"))
-    assert_same_rows(typed, ledger.ACCEPTED_COLUMNS, accepted, "payload postings")
+    accepted, rejected, balances = post_in_order(read_rows(f"{tables}/products.parquet"), reqs, key="payload_id",
+                                                 order=("received_at", "payload_id"))
+    assert_same_rows(ledger_jobs.read_accepted(spark, out), ledger.ACCEPTED_COLUMNS, accepted, "payload postings")
+    read = lambda table: spark.read.parquet(f"{out}/{table}").collect()
+    assert sorted(map(tuple, read("rejected"))) == sorted(rejected)
+    assert {r["id"]: r["quantity"] for r in read("products") if r["active"]} == balances
+    typed = ingest_movement_payloads(payloads).filter("malformed or size(errors) > 0").distinct().collect()
+    assert sorted((r["payload_id"], r["malformed"], r["errors"]) for r in read("quarantine")) == sorted(
+        (r["payload_id"], r["malformed"], r["errors"]) for r in typed)
+
+    # every audited image starts where the one before it ended
+    audit = {r["request_seq"]: r for r in read("audit")}
+    assert len(audit) == len(accepted)
+    last = {}
+    for move in accepted:
+        row = audit[move["id"]]
+        assert last.get(move["product_id"], row["old_data"]) == row["old_data"]
+        last[move["product_id"]] = row["new_data"]
 
 
 def test_drift_and_chain_breaks(spark):
