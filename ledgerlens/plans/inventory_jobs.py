@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, changes, quality, reports
+from ledgerlens.operators import audit, changes, creation, quality, reports
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
 from ledgerlens.session import fresh_folder, materialize
 from ledgerlens.sources import payloads
@@ -176,6 +176,40 @@ def _publish_outputs(spark, purpose: str, **outputs: DataFrame) -> str:
     return f"{root}/v1"
 
 
+def _inserted_products(outcomes: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Inserted rows of an outcome table, as product rows."""
+    return outcomes.filter(F.col("outcome") == changes.INSERTED).select(
+        "id", "code", "name", "description", "category_id", "unit", "quantity", "min_quantity",
+        "unit_cost", "location", F.lit(True).alias("active"), F.lit(as_of).cast("timestamp").alias("created_at"),
+        F.lit(as_of).cast("timestamp").alias("updated_at"))
+
+
+def create_products_from_payloads_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
+    """Create products from request bodies: outcomes, quarantine, the new snapshot and INSERT audit rows."""
+    prods = _t(spark, tables_dir, "products")
+    outcomes, faulty = creation.create_products(prods, _t(spark, tables_dir, "categories"), _t(spark, tables_dir, "api_payloads"))
+    outcomes = materialize(outcomes, "created-products")
+    new_rows = _inserted_products(outcomes, as_of)
+    snapshot = prods.unionByName(new_rows)
+    _publish_outputs(spark, "create-products", outcomes=outcomes, quarantine=faulty, products=snapshot,
+                     audit=audit.audit_snapshot_diff(prods, snapshot, new_rows.select("id"),
+                                                     audit.PRODUCTS_TABLE, as_of, actor))
+    return outcomes
+
+
+def create_categories_from_payloads_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
+    """Create categories from request bodies: outcomes, quarantine, the new snapshot and INSERT audit rows."""
+    cats = _t(spark, tables_dir, "categories")
+    outcomes, faulty = creation.create_categories(cats, _t(spark, tables_dir, "api_payloads"))
+    outcomes = materialize(outcomes, "created-categories")
+    snapshot = changes.category_snapshot_after_insert(cats, outcomes, as_of)
+    inserted = outcomes.filter(F.col("outcome") == changes.INSERTED)
+    _publish_outputs(spark, "create-categories", outcomes=outcomes, quarantine=faulty, categories=snapshot,
+                     audit=audit.audit_snapshot_diff(cats, snapshot, inserted.select("id"),
+                                                     audit.CATEGORIES_TABLE, as_of, actor))
+    return outcomes
+
+
 def insert_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
     """Apply insert requests: outcomes, the new products snapshot and INSERT audit rows."""
     prods, cats = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories")
@@ -183,10 +217,7 @@ def insert_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: st
     write_table(changes.insert_products(prods, cats, _t(spark, tables_dir, "product_requests")),
                 f"{root}/outcomes")
     outcomes = spark.read.parquet(f"{root}/outcomes")
-    new_rows = outcomes.filter(F.col("outcome") == changes.INSERTED).select(
-        "id", "code", "name", "description", "category_id", "unit", "quantity", "min_quantity",
-        "unit_cost", "location", F.lit(True).alias("active"), F.lit(as_of).cast("timestamp").alias("created_at"),
-        F.lit(as_of).cast("timestamp").alias("updated_at"))
+    new_rows = _inserted_products(outcomes, as_of)
     snapshot = prods.unionByName(new_rows)
     _publish_outputs(spark, "insert-products-snapshot", products=snapshot,
                      audit=audit.audit_snapshot_diff(prods, snapshot, new_rows.select("id"),
