@@ -105,7 +105,7 @@ def _weights(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict
     return dict(sorted(out.items(), key=lambda x: (-x[1], x[0]))[:LEXICON_WORDS])
 
 
-def _counted(sample: DataFrame, terms, least_toxic: int) -> list[tuple[str, int, int]]:
+def _counted(sample: DataFrame, terms) -> DataFrame:
     """Toxic and clean documents per term, ``terms(text)`` being the distinct ones of a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,21 +116,21 @@ def _counted(sample: DataFrame, terms, least_toxic: int) -> list[tuple[str, int,
         names = sorted(held[0].keys() | held[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([held[k][n] for n in names], pa.int64()) for k in (1, 0))], names=["term", "toxic", "clean"])
 
-    sums = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    top = sums.where(F.col("toxic") >= least_toxic).orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "term").limit(5 * LEXICON_WORDS)
-    return [tuple(r) for r in top.collect()]
+    return sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def learned_lexicon(sample: DataFrame, toxic: int, clean: int) -> tuple[dict[str, float], dict[str, float]]:
     """Weighted words, and two-word phrases around them that only clean documents share."""
-    words = _weights(_counted(sample, lambda t: set(folded(t).split()), MIN_DOCS), toxic, clean)
+    shared = _counted(sample, lambda t: set(folded(t).split())).where(F.col("toxic") >= MIN_DOCS)
+    top = shared.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "term").limit(5 * LEXICON_WORDS)
+    words = _weights([tuple(r) for r in top.collect()], toxic, clean)
 
     def phrases(text: str) -> set[str]:
         found = folded(text).split()
         return {f"{a} {b}" for a, b in zip(found, found[1:]) if (a in words) != (b in words)}
 
-    harmless = _counted(sample, phrases, 0) if words else []
-    return words, {p: words.get(p.split()[0]) or words[p.split()[1]] for p, a, b in harmless if a == 0 and b >= MIN_DOCS}
+    harmless = _counted(sample, phrases).where((F.col("toxic") == 0) & (F.col("clean") >= MIN_DOCS)).collect() if words else []
+    return words, {p: words.get(p.split()[0]) or words[p.split()[1]] for p, _, _ in harmless}
 
 
 def _features(rows: DataFrame, key: str, kind: str, words: dict[str, float], exceptions: dict[str, float]) -> DataFrame:

@@ -49,6 +49,16 @@ def test_toxic_words_are_learned_and_unmasked(spark, nothing):
     assert toxicity.toxicity_scores(nothing, labels, F.lit(True)).count() == 0
 
 
+def test_harmless_phrases_outlast_many_toxic_ones(spark):
+    pick = random.Random(8)
+    # "grobnik" stands for an insult; toxic texts hold over 10,000 different phrases around it
+    toxic = [" grobnik ".join("".join(pick.choices("abcdefghklmnop", k=7)) for _ in range(6)) for _ in range(1200)]
+    clean = ["a grobnik berry"] * 8 + ["plain words"] * 1200
+    sample = spark.createDataFrame([(t, 1) for t in toxic] + [(t, 0) for t in clean], "text string, toxic int")
+    words, exceptions = toxicity.learned_lexicon(sample, len(toxic), len(clean))
+    assert set(words) == {"grobnik"} and set(exceptions) == {"a grobnik", "grobnik berry"}
+
+
 def test_benchmark_items_with_replaced_words(spark, nothing):
     pick = random.Random(6)
     items = [(i, sentence(pick, ["ka", "to", "mi", "ru", "se", "lo"], 30)) for i in range(5)] + [(9, None), (10, "too short")]
