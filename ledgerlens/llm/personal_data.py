@@ -3,18 +3,20 @@
 Fixed patterns find addresses and numbers.  Corpus co-occurrence then measures
 how much a nearby word tells about one of them: of all uses of the word, the
 share that stands beside that value.  Words above the disclosure threshold are
-spans too, and are generalised or removed with the values they reveal.
+spans too, and are generalised or removed wherever a text uses them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import broadcast_if_small
@@ -23,10 +25,14 @@ from ledgerlens.session import materialize
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of a value that count as near it.
 REACH = 5
-#: Different surroundings in which a word must stand beside a value, and the share of its uses that discloses it.
-MIN_CONTEXTS, DISCLOSURE, REMOVAL = 3, 0.5, 0.9
-#: Terms that one pass over the corpus counts; more take further passes.
-TERMS_PER_PASS = 500_000
+#: Share of a word's uses beside one value that discloses it (one bit is left open), and that removes the word.
+DISCLOSURE, REMOVAL = 0.5, 0.9
+#: Least value of the share's lower confidence bound (two bits left open), and the bound's standard errors.
+SURE, ERRORS = 0.25, 1.645
+#: Greatest chance that a word's surroundings beside a value are an accident.
+CHANCE = 0.05
+#: Different words that a task counts before it passes the counts on.
+HELD_WORDS = 500_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -90,32 +96,39 @@ def sanitised(text: str, spans: list[tuple[str, int, int]], removed: frozenset[s
     return "".join(out) + text[at:]
 
 
-def _uses(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often the corpus uses each of ``terms``, a fixed number of terms per pass."""
-    passes = max(1, math.ceil(terms.count() / TERMS_PER_PASS))
-    counted = None
-    for part in range(passes):
-        wanted = [r[0] for r in terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == part).collect()]
-        held = docs.sparkSession.sparkContext.broadcast(frozenset(wanted))
+def _uses(docs: DataFrame) -> DataFrame:
+    """How often the corpus uses each word, and all words together (the empty term)."""
 
-        def count(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            found: dict[str, int] = dict.fromkeys(held.value, 0)
-            for batch in batches if found else ():
-                for text in batch["text"].to_pylist():
-                    for word in _WORD.findall((text or "").lower()):
-                        if word in found:
-                            found[word] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["term", "n"])
+    def counted(found: Counter[str]) -> pa.RecordBatch:
+        terms, uses = [w.lower() for w in found], list(found.values())
+        return pa.RecordBatch.from_arrays([pa.array([*terms, ""], pa.string()), pa.array([*uses, sum(uses)], pa.int64())], names=["term", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                found.update(_WORD.findall(text or ""))
+                if len(found) > HELD_WORDS:
+                    yield counted(found)
+                    found.clear()
+        yield counted(found)
+
+    return docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("uses"))
 
-        sums = docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("uses"))
-        counted = sums if counted is None else counted.unionByName(sums)
-    return counted
+
+def _lower_bound(share: Column, trials: Column) -> Column:
+    """Wilson's lower confidence bound of a share seen in so many trials."""
+    spread = ERRORS**2 / trials
+    return (share + spread / 2 - ERRORS * F.sqrt(share * (1 - share) / trials + spread / trials / 4)) / (1 + spread)
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """(value, term, share): words that stand beside one personal value in most of their uses.
+    """(term, share): words that stand beside one personal value in most of their uses.
 
-    Copies of a passage are one surrounding, so they disclose nothing by themselves.
+    A word used once, beside a value, points to it alone and discloses it; a
+    rare word that is also used elsewhere needs more evidence than a frequent
+    one, and so does any word beside a value that fills much of the corpus.
+    Copies of a passage are one surrounding and count once as evidence.
     """
 
     def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +144,28 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
 
     near = docs.select("text").mapInArrow(beside, "value string, term string, place long")
     pairs = near.groupBy("value", "term", "place").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
-    pairs = materialize(pairs.where(F.col("places") >= MIN_CONTEXTS), "pairs")
-    terms = pairs.select("term").distinct()
-    if terms.isEmpty():
-        return pairs.select("value", "term", F.lit(0.0).alias("share"))
-    share = F.col("n") / F.greatest("uses", "n")
-    return materialize(pairs.join(_uses(docs, terms), "term").select("value", "term", share.alias("share")).where(F.col("share") >= DISCLOSURE), "terms")
+    pairs = materialize(pairs, "pairs")
+    # the value that a word stands beside most often is the one it can disclose
+    best = pairs.groupBy("term").agg(F.max(F.struct("n", "places", "value")).alias("best")).select("term", "best.*")
+    used = materialize(_uses(docs).join(best, "term", "left").where("value is not null or term = ''"), "uses")
+    total = used.where("term = ''").first()["uses"] if not pairs.isEmpty() else 0
+    # few values can hold so much of the corpus
+    common = pairs.groupBy("value").agg((F.sum("n") / F.lit(max(total, 1))).alias("part")).where(F.col("part") > CHANCE)
+    shares = used.where("value is not null").withColumn("share", F.col("n") / F.greatest("uses", "n")).join(F.broadcast(common), "value", "left")
+    sure = _lower_bound(F.col("share"), F.col("places") / F.col("share")) >= SURE
+    meant = F.coalesce(F.pow("part", "places"), F.lit(0.0)) <= CHANCE
+    return materialize(shares.where((F.col("share") >= DISCLOSURE) & sure & meant).select("term", "share"), "terms")
+
+
+def _marks(terms: DataFrame) -> bytes:
+    """A bit for the checksum of every term, with room for few chance hits, to pass over other words."""
+    size = 1 << min(32, max(15, (16 * terms.count()).bit_length()))
+    at = terms.select((F.crc32(F.col("term").cast("binary")) % size + 1).alias("at"))
+    parts = at.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    out = np.zeros((size >> 15, 4096), np.uint8)
+    for part, bits in parts.collect():
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.tobytes()
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -174,12 +203,21 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
     if disclosed.isEmpty():
         return rows.withColumn("terms", F.lit(None).cast(listed)).mapInArrow(mark, schema)
 
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = {(i, _value(t, s)) for i, t in zip(batch["key"].to_pylist(), batch["text"].to_pylist()) for s in personal_spans(t)}
-            keys, values = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(values, pa.string())], names=["key", "value"])
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(disclosed))
 
-    mine = rows.select("key", "text").mapInArrow(held, "key long, value string").join(disclosed, "value")
-    mine = materialize(mine.groupBy("key", "term").agg(F.max("share").alias("share")).groupBy("key").agg(F.collect_list(F.struct("term", "share")).alias("terms")), "revealed")
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = marks.value
+        last = 8 * len(bits) - 1
+        for batch in batches:
+            keys, terms = [], []
+            for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
+                for term in {w.lower() for w in set(_WORD.findall(text or ""))}:
+                    at = zlib.crc32(term.encode()) & last
+                    if bits[at >> 3] >> (at & 7) & 1:
+                        keys.append(key)
+                        terms.append(term)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(terms, pa.string())], names=["key", "term"])
+
+    mine = rows.select("key", "text").mapInArrow(used, "key long, term string").join(broadcast_if_small(disclosed, 500_000), "term")
+    mine = materialize(mine.groupBy("key").agg(F.collect_set(F.struct("term", "share")).alias("terms")), "revealed")
     return rows.join(broadcast_if_small(mine, 100_000), "key", "left").mapInArrow(mark, schema)
