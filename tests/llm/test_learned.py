@@ -36,6 +36,24 @@ def test_phrases_match_a_plain_parse():
     assert round(parser.phrases([text])[0][0, 0] * len(text)) == phrases
 
 
+def test_languages_with_many_letters(spark):
+    # made-up scripts: two languages share their frequent letters' number, not the letters
+    pick = random.Random(9)
+    scripts = {"aa": [chr(0x4E00 + i) for i in range(900)], "bb": [chr(0x6000 + i) for i in range(900)], "cc": ["ka", "to", "mi", "ru"]}
+    words = {k: ["".join(pick.choices(v, k=3)) for _ in range(300)] for k, v in scripts.items()}
+    rows = [(i, " ".join(pick.choices(words[k], k=60)), k) for i, k in enumerate(pick.choices(list(words), k=90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.predicted_languages(docs, F.col("doc_id") % 3 != 1).collect()}
+    assert found == {i: k for i, _, k in rows}
+
+
+def test_samples_come_from_all_texts_and_all_over_them():
+    long = "a" * 30_000 + "b" * 30_000 + "c" * 30_000
+    found = language_id.sampled_letters([long, "d" * 50, "e" * 70_000])
+    assert 39_000 < len(found) <= language_id.SAMPLE_LETTERS
+    assert found.count("d") == 50 and all(found.count(c) > 6000 for c in "abc") and found.count("e") > 19_000
+
+
 def test_toxic_words_are_learned_and_unmasked(spark, nothing):
     pick = random.Random(5)
     # "grobnik" stands for an insult
