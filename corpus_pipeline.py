@@ -21,10 +21,15 @@ def _rows(docs: DataFrame, *used: str) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; null texts and texts without letters go."""
+    """Set ``lang`` to the language of the text; null texts and texts without letters go.
+
+    Without a single label to learn from, the other texts stay as they are.
+    """
     rows = _rows(docs, "text", "lang").withColumn("row", F.struct("row", "text"))
     found = language_id.predicted_languages(rows, F.lit(True), "row")
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.row.*", "row.text").select(docs.columns)
+    known = F.when(F.col("lang_pred") != language_id.UNKNOWN, F.col("lang_pred"))
+    kept = found.where(F.col("row.text").rlike(r"\p{L}")).select("row.row.*", "row.text", known.alias("_known"))
+    return kept.withColumn("lang", F.coalesce("_known", "lang")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import decontamination, language_id, page_text, toxicity
 
 
@@ -54,6 +55,15 @@ def test_samples_come_from_all_texts_and_all_over_them():
     assert found.count("d") == 50 and all(found.count(c) > 6000 for c in "abc") and found.count("e") > 19_000
 
 
+def test_pipeline_sets_the_language(spark):
+    rows = [(i, "ka to mi ru ka mi " * 5 if i % 2 else "sch ung ter ei ung " * 5, None if i > 30 else "aa" if i % 2 else "bb") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (99, "12 !?", "aa"), (98, None, None)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.with_language(spark, docs, "").collect()}
+    assert found == {i: "aa" if i % 2 else "bb" for i in range(40)}
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"]: r["lang"] for r in corpus_pipeline.with_language(spark, bare, "").collect()} == dict.fromkeys(range(40))
+
+
 def test_toxic_words_are_learned_and_unmasked(spark, nothing):
     pick = random.Random(5)
     # "grobnik" stands for an insult
