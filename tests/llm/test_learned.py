@@ -96,10 +96,20 @@ def test_benchmark_items_with_replaced_words(spark, nothing):
     docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {r["doc_id"]: r["items"] for r in decontamination.contaminated_documents(docs, benchmark).collect()}
-    assert found == {1: [2], 2: [0]}
+    assert found == {1: [2], 2: [0], 6: [10]}
     assert decontamination.contaminated_documents(nothing, benchmark).count() == 0
 
 
+def test_parts_of_long_items_and_short_items(spark):
+    # made-up items and texts
+    pick = random.Random(10)
+    long = sentence(pick, ["ka", "to", "mi", "ru", "se", "lo"], 200).split()
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, "Who wrote the blue book?"), (3, "水是什么颜色")], "item_id long, text string")
+    rows = [(1, "so " + " ".join(long[60:140]) + " it goes"), (2, "Quiz: who wrote the blue book? Nobody."), (3, "请问水是什么颜色呢"), (4, "who wrote the red book"), (5, " ".join(long[:8]))]
+    found = decontamination.contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {r["doc_id"]: r["items"] for r in found.collect()} == {1: [1], 2: [2], 3: [3]}
+
+
 def test_main_text_by_host_layout(spark):
     page = '<html><body><div class="top-menu"><a href="/">Home</a></div><div class="post p{0}"><h2>Title {0}</h2><p>Body &amp; more\n text {0}<p>Second<br>line</div><div class="comments"><p>{1}</p></div><script>x("</p>")</script></body>'
     rows = [(i, "http://h.example.com/a", page.format(i, "a reader writes " * 9)) for i in range(5)]
