@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontamination, interpolation, language_id, packing, page_text, personal_data, prefix_tree_join, quality_rules,
-    substring_dedup, toxicity,
+    byte_pairs, decontamination, hard_negatives, interpolation, language_id, packing, page_text, personal_data,
+    prefix_tree_join, quality_rules, ranked_search, substring_dedup, toxicity,
 )
 from ledgerlens.llm.exchange import crc_part
 
@@ -74,3 +75,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     return page_text.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    docs = _table(spark, tables_dir, "documents")
+    found = byte_pairs.decoded_texts(byte_pairs.encoded_texts(docs, word_tokenizer()), word_tokenizer())
+    written = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; each seventh vector counts under the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
