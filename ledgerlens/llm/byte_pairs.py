@@ -28,9 +28,9 @@ from ledgerlens.llm.words import text_slices
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
 KNOWN_WORDS = 500_000
-#: Words, and tokens, that are handled at a time within one text.
+#: Characters, or tokens, that are handled at a time within one text.
 STEP = 1 << 16
-_WORD = re.compile("[^\x20\x09-\x0D]+")
+_WORD, _SPACE = re.compile("[^\x20\x09-\x0D]+"), re.compile("[\x20\x09-\x0D]")
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
@@ -92,9 +92,10 @@ class Transducer:
         self.lookahead = sufficient_lookahead(merges)
         self.window = 2 * self.lookahead + max(map(len, self.ids))
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
-        self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, tuple[int, ...]] = {}
+        self._pieces: dict[str, tuple[int, ...]] = {}
         self.tokens = {i: token for token, i in (self.ids | self.special).items()}
 
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
@@ -118,30 +119,60 @@ class Transducer:
             held[-1] += self.suffix
             yield from merged(held, self.ranks)
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        """Ids of a word with everything that the tokenizer finds in it: special tokens, letters, signs."""
-        out: list[int] = []
-        for part in self._cut.split(word) if self._cut else [word]:
-            if part in self.special:
-                out.append(self.special[part])
-            elif part:
-                if self._tokenizer.normalizer:
-                    part = self._tokenizer.normalizer.normalize_str(part)
-                for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(part):
-                    out += (self.ids[token] for token in self.stream(piece))
-        return tuple(out)
+    def _piece_ids(self, piece: str) -> tuple[int, ...]:
+        """Ids of what the tokenizer never merges with its surroundings: letters, a digit, signs."""
+        if piece not in self._pieces:
+            if len(self._pieces) > KNOWN_WORDS:
+                self._pieces.clear()
+            self._pieces[piece] = tuple(map(self.ids.__getitem__, self.stream(piece)))
+        return self._pieces[piece]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words without white space or special tokens."""
+        text = " ".join(words)
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        plain = text.split(" ")
+        if len(plain) != len(words):  # some word holds white space beyond ASCII
+            for word in words if len(words) > 1 else ():
+                self._learn([word])
+            if len(words) == 1:
+                self._known[words[0]] = tuple(i for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text) for i in self._piece_ids(piece))
+            return
+        found: list[tuple[int, ...]] = [()] * len(words)
+        at, end = 0, len(plain[0])
+        for piece, (start, _) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            while start >= end:
+                at += 1
+                end += 1 + len(plain[at])
+            found[at] += self._piece_ids(piece)
+        self._known.update(zip(words, found))
+
+    def _segments(self, text: str) -> Iterator[str]:
+        """The text in parts of about ``STEP`` characters that end between words."""
+        at = 0
+        while at < len(text):
+            gap = _SPACE.search(text, at + STEP)
+            end = gap.end() if gap else len(text)
+            yield text[at:end]
+            at = end
 
     def encode(self, text: str | None) -> Iterator[np.ndarray]:
         """Token ids of a text, some at a time."""
-        words = (m[0] for m in _WORD.finditer(text or ""))
         known = self._known
-        while some := list(islice(words, STEP)):
-            if new := set(some) - known.keys():
+        for segment in self._segments(text or ""):
+            words = _WORD.findall(segment)
+            if new := [word for word in set(words) if word not in known]:
                 if len(known) + len(new) > KNOWN_WORDS:
                     known.clear()
-                    new = set(some)
-                known.update((word, self._word_ids(word)) for word in new)
-            yield np.fromiter(chain.from_iterable(map(known.__getitem__, some)), np.int32)
+                    new = list(set(words))
+                marked = [word for word in new if self._special and self._special.search(word)]
+                self._learn([word for word in new if word not in marked])
+                for word in marked:
+                    parts = self._special.split(word)
+                    self._learn(parts[::2])
+                    known[word] = tuple(i for k, part in enumerate(parts) for i in ((self.special[part],) if k % 2 else known[part]))
+            yield np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
 
     def spelling(self, readable: bool) -> tuple[dict[int, bytes], int]:
         """The bytes that each id stands for, and how many to leave out at the start.

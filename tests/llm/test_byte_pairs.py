@@ -33,7 +33,7 @@ def test_encoded_texts_equal_the_library(docs, nothing, path):
 
 @pytest.mark.parametrize("text", [
     "It's <|endoftext|>we'LL <|startoftext|>", "é Ångström İstanbul ΣΣ", "\x1c   a\u0085b \x00", "12 3½ ٣",
-    "\U0001f469‍\U0001f469‍\U0001f467 #!?...", "�  漢字かな",
+    "a<|endoftext|><|endoftext|>b", "\U0001f469‍\U0001f469‍\U0001f467 #!?...", "�  漢字かな",
 ])
 def test_odd_characters(text, path):
     ids = np.concatenate([np.zeros(0, np.int32), *byte_pairs.Transducer(path).encode(text)])
@@ -47,8 +47,7 @@ def test_long_words_keep_a_window_only(path):
     merged = byte_pairs.merged
     for letters in ("a", "ab", "aehinorst", "xyz", "0"):
         word = "".join(pick.choices(letters, k=5000))
-        ids = [machine.ids[t] for t in machine.stream(word)] if letters != "0" else list(machine._word_ids(word))
-        assert ids == library.encode(word, add_special_tokens=False).ids
+        assert np.concatenate(list(machine.encode(word))).tolist() == library.encode(word, add_special_tokens=False).ids
     byte_pairs.merged = lambda symbols, ranks: held.append(len(symbols)) or merged(symbols, ranks)
     try:
         assert sum(1 for _ in machine.stream("ab" * 20_000)) > 0
