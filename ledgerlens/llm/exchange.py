@@ -119,17 +119,6 @@ def totals(asked: DataFrame) -> DataFrame:
     return asked.groupBy("family", "shard").applyInArrow(answer, ANSWER)
 
 
-def census(asked: DataFrame) -> tuple[int, int]:
-    """Distinct keys with a count, and the sum of all counts."""
-
-    def count(table: pa.Table) -> pa.Table:
-        sums, _, _ = _summed(table)
-        return pa.table({"keys": [int((sums > 0).sum())], "total": [int(sums.sum())]})
-
-    row = asked.groupBy("family", "shard").applyInArrow(count, "keys long, total long").agg(F.sum("keys"), F.sum("total")).first()
-    return row[0] or 0, row[1] or 0
-
-
 def with_totals(blocks: Blocks, answers: DataFrame, use: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
     """Run ``use(rows, totals of each key family)`` over every block."""
 
