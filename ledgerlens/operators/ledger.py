@@ -1,39 +1,25 @@
 """The stock ledger: posting movement requests with overdraft refusal.
 
-Posting is not a running sum: a ``saida`` that would take stock below zero
-is refused whole and leaves the balance unchanged, so each outcome depends on
-the outcomes before it.  No window function expresses that, so the fold is the
-one step that runs Python on executors:
-
-* requests are deduplicated by ``seq``, validated and matched to active
-  products with set-based DataFrame operations;
-* the survivors are hash-partitioned by product and sorted by (product, seq)
-  inside each partition, which replaces the per-product row lock of an online
-  system;
-* ``mapInArrow`` walks each partition's Arrow batches once, carrying the
-  balance of the current product across batch boundaries, so memory stays
-  bounded however many requests one product receives.
-
-Everything after the fold (accepted rows, refusals, closing snapshot) is
-DataFrame work again.
+Requests are deduplicated by ``seq``, validated and matched to active products
+with set-based DataFrame operations.  What is left is posted in order by
+``balances.post_runs``, the one step that runs Python on executors: a ``saida``
+that would take stock below zero is refused whole, so each outcome depends on
+the outcomes before it and no window function expresses it.  Everything after
+that (accepted rows, refusals, closing snapshot) is DataFrame work again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.rules import DEFAULT_REQUEST_ACTOR, is_valid, movement_rules
-from ledgerlens.session import materialize
-from ledgerlens.operators.ordering import (bucket, chunked_lag, chunked_running_max, default_chunks,
-                                          hot_keys, quantile_chunk, quantile_cuts)
+from ledgerlens.operators.balances import ENTRADA, post_runs
+from ledgerlens.operators.ordering import chunked_lag, default_chunks, quantile_chunk
 
-ENTRADA, SAIDA, AJUSTE = "entrada", "saida", "ajuste"
-INVALID, NOT_FOUND, INSUFFICIENT = "invalid", "not_found", "insufficient_stock"
+ACCEPTED, INVALID, NOT_FOUND, INSUFFICIENT = "accepted", "invalid", "not_found", "insufficient_stock"
 
 ACCEPTED_COLUMNS = ["id", "product_id", "kind", "quantity", "quantity_before", "quantity_after",
                     "reason", "actor", "created_at"]
@@ -57,139 +43,14 @@ def resolve_active_products(requests: DataFrame, products: DataFrame) -> DataFra
             .select("seq", "product_id", F.col("_active_id").isNotNull().alias("found")))
 
 
-def posting_fold():
-    """The per-partition posting fold, built as a closure.
-
-    A closure is shipped to Python workers by value, so executors need only
-    pyarrow, not this package.  Batches arrive sorted by (product, segment,
-    order).  Columns read: product_id, _seg, kind, quantity and _start (the
-    segment's starting balance: the product's stock for its first segment,
-    null for a segment opened by an adjustment, whose balance before is
-    filled in afterwards).  Adds accepted, quantity_before and
-    quantity_after.  The balance carries over from one batch to the next, so
-    memory stays bounded by one batch however long a segment is.
-    """
-    entrada, ajuste = ENTRADA, AJUSTE
-    arrow = pa
-
-    def fold(batches):
-        current = None
-        balance = None
-        for batch in batches:
-            pids = batch.column("product_id").to_pylist()
-            segs = batch.column("_seg").to_pylist()
-            kinds = batch.column("kind").to_pylist()
-            qtys = batch.column("quantity").to_pylist()
-            starts = batch.column("_start").to_pylist()
-            n = len(pids)
-            accepted = [False] * n
-            before = [None] * n
-            after = [None] * n
-            for i in range(n):
-                group = (pids[i], segs[i])
-                if group != current:
-                    current = group
-                    balance = starts[i]
-                q = qtys[i]
-                kind = kinds[i]
-                before[i] = balance
-                if kind == entrada:
-                    balance += q
-                    accepted[i] = True
-                elif kind == ajuste:
-                    balance = q
-                    accepted[i] = True
-                elif q <= balance:
-                    balance -= q
-                    accepted[i] = True
-                after[i] = balance if accepted[i] else None
-            yield arrow.RecordBatch.from_arrays(
-                list(batch.columns) + [arrow.array(accepted, arrow.bool_()),
-                                       arrow.array(before, arrow.int32()),
-                                       arrow.array(after, arrow.int32())],
-                names=list(batch.schema.names) + ["accepted", "quantity_before", "quantity_after"])
-
-    return fold
-
-
-def fold_postings(candidates: DataFrame, order: list[str]) -> DataFrame:
-    """Run the sequential posting fold per (product, segment).
-
-    ``candidates`` holds valid requests aimed at active products with
-    ``_seg`` and ``_start`` (see ``ledger_outcomes``); ``order`` names the
-    columns that order requests of one product.  Partitioning by segment as
-    well as product spreads a busy product over many tasks wherever it has
-    adjustments.
-    """
-    schema = T.StructType(candidates.schema.fields + [
-        T.StructField("accepted", T.BooleanType(), False),
-        T.StructField("quantity_before", T.IntegerType(), True),
-        T.StructField("quantity_after", T.IntegerType(), True)])
-    prepared = (candidates.repartition("product_id", "_seg")
-                .sortWithinPartitions("product_id", "_seg", *order))
-    return prepared.mapInArrow(posting_fold(), schema)
-
-
-def _order_number(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    return F.unix_micros(F.col(col)) if isinstance(dtype, T.TimestampType) else F.col(col)
-
-
-# Requests of one product above which its fold is split at adjustments: a
-# few seconds of sequential work for one task.
-HOT_PRODUCT_ROWS = 2_000_000
-
-
-def _segmented(cands: DataFrame, order: list[str]) -> DataFrame:
-    """Fold the requests of busy products, split into segments at each ``ajuste``.
-
-    An accepted ``ajuste`` sets the balance whatever it was, so it starts an
-    independent segment of its product's sequence.  Each request's segment is
-    the latest ``ajuste`` at or before it (a chunked running maximum, so no
-    product is gathered whole); segments fold in parallel, and the balance
-    before each opening ``ajuste`` is the final balance of the segment before
-    it, joined in afterwards.
-    """
-    position = F.struct(*[F.col(c) for c in order])
-    first = _order_number(cands, order[0])
-    cuts = quantile_cuts(cands, first, default_chunks(cands))
-    marked = cands.withColumn("_reset", F.when(F.col("kind") == AJUSTE, position))
-    segmented = chunked_running_max(marked, ["product_id"], order, "_reset", bucket(first, cuts), "_seg")
-    segmented = (segmented.drop("_reset")
-                 .withColumn("_start", F.when(F.col("_seg").isNull(), F.col("opening"))))
-    # The fold's output has three readers below; write it once.
-    folded = materialize(fold_postings(segmented, order), "ledger-fold")
-
-    ends = folded.groupBy("product_id", "_seg").agg(
-        F.max_by(F.coalesce("quantity_after", "quantity_before"), position).alias("_end"))
-    seg_first = F.col("_seg")[order[0]]
-    if isinstance(cands.schema[order[0]].dataType, T.TimestampType):
-        seg_first = F.unix_micros(seg_first)
-    seg_chunk = F.when(F.col("_seg").isNull(), F.lit(-1)).otherwise(bucket(seg_first, cuts))
-    prev_end = (chunked_lag(ends, ["product_id"], ["_seg"], ["_end"], seg_chunk)
-                .filter(F.col("_seg").isNotNull())
-                .select(F.col("product_id").alias("_h_pid"), F.col("_seg").alias("_h_seg"),
-                        F.col("prev__end").alias("_prev_end")))
-    heads = F.col("_seg").isNotNull() & F.col("quantity_before").isNull()
-    fixed = (folded.filter(heads)
-             .join(prev_end, (F.col("product_id") == F.col("_h_pid")) & (F.col("_seg") == F.col("_h_seg")),
-                   "left")
-             .withColumn("quantity_before", F.coalesce(F.col("_prev_end"), F.col("opening")))
-             .drop("_h_pid", "_h_seg", "_prev_end"))
-    return folded.filter(~heads).unionByName(fixed)
-
-
 def ledger_outcomes(products: DataFrame, requests: DataFrame, key: str = "seq",
-                    order: list[str] | None = None, hot_rows: int = HOT_PRODUCT_ROWS) -> DataFrame:
+                    order: list[str] | None = None) -> DataFrame:
     """Classify every distinct request: accepted, invalid, not_found or insufficient_stock.
 
     Columns: the request's columns, ``outcome``, ``quantity_before`` and
-    ``quantity_after`` (set for accepted requests; ``quantity_before`` holds
-    the balance at the moment of an overdraft refusal).
-
-    Products with more than ``hot_rows`` valid requests are split at their
-    adjustments and folded segment by segment; the others fold whole, one
-    product per sorted run.
+    ``quantity_after``, the stock around the request as 64-bit numbers: equal
+    where stock was insufficient, null where the request was invalid or named
+    no active product.
     """
     order = order or [key]
     reqs = distinct_requests(requests, key)
@@ -199,45 +60,44 @@ def ledger_outcomes(products: DataFrame, requests: DataFrame, key: str = "seq",
                .join(opening, reqs["product_id"] == opening["_active_id"], "left"))
     pre_outcome = (F.when(~F.col("_valid"), F.lit(INVALID))
                    .when(F.col("_active_id").isNull(), F.lit(NOT_FOUND)))
-    checked = checked.withColumn("_pre", pre_outcome).drop("_valid", "_active_id")
-
-    refused_early = (checked.filter(F.col("_pre").isNotNull())
-                     .withColumn("outcome", F.col("_pre"))
-                     .withColumn("quantity_before", F.lit(None).cast("int"))
-                     .withColumn("quantity_after", F.lit(None).cast("int"))
-                     .drop("_pre", "opening"))
-
-    cands = checked.filter(F.col("_pre").isNull()).drop("_pre")
-    # Busy products, judged on the raw requests: one scan with map-side counts.
-    hot = hot_keys(requests.filter(F.col("product_id").isNotNull()), "product_id", hot_rows)
-    seg_type = T.StructType([cands.schema[c] for c in order])
-    whole = (cands.filter(~F.col("product_id").isin(hot)) if hot else cands)
-    whole = (whole.withColumn("_seg", F.lit(None).cast(seg_type))
-             .withColumn("_start", F.col("opening")))
-    folded = fold_postings(whole, order)
-    if hot:
-        folded = folded.unionByName(_segmented(cands.filter(F.col("product_id").isin(hot)), order))
-    outcome = (folded.withColumn("outcome", F.when(F.col("accepted"), F.lit("accepted"))
-                                 .otherwise(F.lit(INSUFFICIENT)))
-               .drop("accepted", "opening", "_seg", "_start"))
-    return refused_early.unionByName(outcome)
+    checked = checked.withColumn("outcome", pre_outcome).drop("_valid", "_active_id")
+    nothing = F.lit(None).cast("long")
+    refused_early = (checked.filter(F.col("outcome").isNotNull()).drop("opening")
+                     .withColumns({"quantity_before": nothing, "quantity_after": nothing}))
+    posted = post_runs(checked.filter(F.col("outcome").isNull()).drop("outcome"), order)
+    outcome = F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(INSUFFICIENT))
+    return refused_early.unionByName(
+        posted.select(*reqs.columns, outcome.alias("outcome"), F.col("stock_before").alias("quantity_before"),
+                      F.col("stock_after").alias("quantity_after")))
+
+
+def request_outcomes(products: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every distinct request's outcome and the stock of its product around it."""
+    return ledger_outcomes(products, requests).select(
+        "seq", "product_id", "outcome", "quantity_before", "quantity_after")
+
+
+def _stored(balance: Column) -> Column:
+    """A balance as movement rows hold it, 32 bits wide; null where it exceeds them."""
+    return balance.try_cast("int")
 
 
 def accepted_movements(outcomes: DataFrame, id_col: str = "seq",
                        time_col: str = "created_at") -> DataFrame:
     """Accepted requests as ledger rows: empty reason becomes null, null actor 'web'."""
-    return outcomes.filter(F.col("outcome") == "accepted").select(
-        F.col(id_col).alias("id"), "product_id", "kind", "quantity", "quantity_before",
-        "quantity_after", F.nullif(F.col("reason"), F.lit("")).alias("reason"),
+    return outcomes.filter(F.col("outcome") == ACCEPTED).select(
+        F.col(id_col).alias("id"), "product_id", "kind", "quantity",
+        _stored(F.col("quantity_before")).alias("quantity_before"),
+        _stored(F.col("quantity_after")).alias("quantity_after"), F.nullif(F.col("reason"), F.lit("")).alias("reason"),
         F.coalesce(F.col("actor"), F.lit(DEFAULT_REQUEST_ACTOR)).alias("actor"),
         F.col(time_col).alias("created_at"))
 
 
 def rejected_movements_from(outcomes: DataFrame, id_col: str = "seq") -> DataFrame:
     """Refused requests with the reason and, for overdrafts, the balance then."""
-    return outcomes.filter(F.col("outcome") != "accepted").select(
+    return outcomes.filter(F.col("outcome") != ACCEPTED).select(
         F.col(id_col).alias("seq"), "product_id", F.col("outcome").alias("reject_reason"),
-        F.when(F.col("outcome") == INSUFFICIENT, F.col("quantity_before")).alias("current_quantity"),
+        F.when(F.col("outcome") == INSUFFICIENT, _stored(F.col("quantity_before"))).alias("current_quantity"),
         F.col("quantity").alias("requested_quantity"))
 
 

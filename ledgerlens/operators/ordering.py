@@ -12,7 +12,6 @@ task.  The helpers here keep the same results with bounded groups:
   into chunks that are contiguous ranges of the order, the lag runs inside
   each (key, chunk), and the first row of a chunk takes the last row of the
   key's previous chunk from a small per-chunk summary.
-* ``chunked_running_max`` is the same idea for a running maximum.
 * ``page`` keeps a top-N before numbering, so it only numbers offset+limit rows.
 * ``broadcast_if_small`` broadcasts a side only after counting it.
 """
@@ -92,40 +91,11 @@ def bucket(col: Column, cuts: list[float]) -> Column:
     return tree(0, len(cuts)) if cuts else F.lit(0)
 
 
-def hot_keys(df: DataFrame, key: str, max_rows: int, limit: int = 10000) -> list:
-    """Keys holding more than ``max_rows`` rows (a map-side count; few keys can qualify)."""
-    rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_rows)
-            .select(key).limit(limit).collect())
-    return [r[0] for r in rows]
-
-
 def quantile_chunk(df: DataFrame, col: Column, chunks: int) -> Column:
     """A bucket number that is monotone in ``col``: its approximate quantile range."""
     return bucket(col, quantile_cuts(df, col, chunks))
 
 
-def chunked_running_max(df: DataFrame, keys: list[str], order: list[str], value: str,
-                        chunk: Column, out: str) -> DataFrame:
-    """Add ``out`` = max of ``value`` over the key's rows up to this one (in ``order``).
-
-    Same chunking as ``chunked_lag``: a running max inside each (key, chunk)
-    and the max of the key's earlier chunks from a per-chunk summary.
-    """
-    d = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = d.withColumn("_local", F.max(value).over(w))
-    summary = d.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"),
-                           F.max("_cmax").over(earlier).alias("_carry"))
-    cond = F.col("_chunk") == F.col("_c_chunk")
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"_c_{k}"))
-    j = local.join(carry, cond, "left")
-    return (j.withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
-            .drop("_chunk", "_local", "_carry", "_c_chunk", *[f"_c_{k}" for k in keys]))
-
-
 def chunked_lag(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                 chunk: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` in the previous row of the same key.

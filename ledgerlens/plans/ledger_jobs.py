@@ -67,6 +67,12 @@ def rejected_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      read_table(spark, tables_dir, "movement_requests"))
 
 
+def hot_product_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post a batch that is almost all for one product; return every request's outcome."""
+    return ledger.request_outcomes(read_table(spark, tables_dir, "products"),
+                                   read_table(spark, tables_dir, "hot_movement_requests"))
+
+
 def closing_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.closing_stock(read_table(spark, tables_dir, "products"),
                                 read_table(spark, tables_dir, "movement_requests"), AS_OF)

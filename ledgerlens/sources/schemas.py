@@ -85,6 +85,9 @@ TABLES: dict[str, T.StructType] = {
     "api_payloads": API_PAYLOADS,
 }
 
+# Batches that are posted on request; loading all tables leaves them out.
+BATCHES: dict[str, T.StructType] = {"hot_movement_requests": MOVEMENT_REQUESTS}
+
 # The movement columns in ledger order, shared by every job that emits movements.
 MOVEMENT_COLUMNS = [f.name for f in MOVEMENTS.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS.fields]

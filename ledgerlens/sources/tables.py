@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.sources.schemas import TABLES
+from ledgerlens.sources.schemas import BATCHES, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     # Stored times are UTC instants and every date, hour and display format is
     # a UTC one, so the session clock is pinned to UTC.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    declared = TABLES[table]
+    declared = (TABLES | BATCHES)[table]
     path = table_path(location, table)
     check_schema(spark.read.parquet(path).schema, declared, table)
     return spark.read.schema(declared).parquet(path)

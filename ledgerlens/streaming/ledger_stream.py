@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators import ledger
 from ledgerlens.sources.schemas import MOVEMENT_REQUESTS
 
-BALANCES = "product_id long, last_seq long, balance int"
+BALANCES = "product_id long, last_seq long, balance long"
 
 
 def low_stock_flags(accepted: DataFrame, products: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import ledger
+from ledgerlens.operators import balances, ledger
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources.payloads import ingest_movement_payloads, payload_movement_requests
@@ -64,15 +66,16 @@ def test_duplicates_unknown_and_inactive(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("hot_rows", [ledger.HOT_PRODUCT_ROWS, 100, 0])
-def test_matches_sequential_loop(spark, data_root, folder, hot_rows):
-    """Whole-product folds, busy products split at adjustments, and every product split."""
+@pytest.mark.parametrize("run_rows, run_ranges", [(balances.RUN_ROWS, balances.RUN_RANGES), (100, 5), (1, 1)])
+def test_matches_sequential_loop(spark, data_root, folder, run_rows, run_ranges, monkeypatch):
+    """Long runs, runs cut by length or by the ranges of their function, and single requests."""
+    monkeypatch.setattr(ledger, "post_runs", lambda rows, order: balances.post_runs(rows, order, run_rows, run_ranges))
     tables = f"{data_root}/{folder}"
     products = read_rows(f"{tables}/products.parquet")
     requests = read_rows(f"{tables}/movement_requests.parquet")
     accepted, rejected, balance = post_in_order(products, requests)
     p, r = read_table(spark, tables, "products"), read_table(spark, tables, "movement_requests")
-    outcomes = ledger.ledger_outcomes(p, r, hot_rows=hot_rows)
+    outcomes = ledger.ledger_outcomes(p, r)
     assert_same_rows(ledger.accepted_movements(outcomes), ledger.ACCEPTED_COLUMNS, accepted, "accepted")
     cols = ["seq", "product_id", "reject_reason", "current_quantity", "requested_quantity"]
     assert_same_rows(ledger.rejected_movements_from(outcomes), cols,
@@ -85,6 +88,50 @@ def test_matches_sequential_loop(spark, data_root, folder, hot_rows):
     assert len(accepted) + len(rejected) == len({x["seq"] for x in requests})
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hot_product_matches_sequential_loop(spark, data_root, folder):
+    """One product with most requests, posted in parts by many tasks."""
+    tables = f"{data_root}/{folder}"
+    requests = read_rows(f"{tables}/hot_movement_requests.parquet")
+    accepted, rejected, _ = post_in_order(read_rows(f"{tables}/products.parquet"), requests)
+    expected = [(a["id"], a["product_id"], "accepted", a["quantity_before"], a["quantity_after"]) for a in accepted]
+    expected += [(seq, pid, why, stock, stock) for seq, pid, why, stock, _ in rejected]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that these small tables are spread as large ones are
+    try:
+        found = ledger_jobs.hot_product_ledger_job(spark, tables)
+        assert_same_rows(found, found.columns, [dict(zip(found.columns, row)) for row in expected])
+        hot = read_table(spark, tables, "hot_movement_requests").filter("product_id = 1")
+        assert hot.repartitionByRange("product_id", "seq").select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.unset(coalesce)
+
+
+def test_functions_of_random_runs(spark):
+    """Made-up requests with negative stock, equal quantities and counts; runs end anywhere."""
+    pick = random.Random(8)
+    stock = [(i, pick.choice([-7, 0, 3, 40]), True) for i in range(1, 9)]
+    rows = [(seq, pick.randint(1, 8) if seq % 2 else 1, pick.choices(["saida", "entrada", "ajuste"], [60, 38, 2])[0],
+             pick.choice([1, 2, 3, 5, 8, 900]), None, None) for seq in range(3000)]
+    requests = _requests(spark, rows)
+    loop = [dict(zip(("seq", "product_id", "kind", "quantity", "reason", "actor"), r)) for r in rows]
+    accepted, rejected, _ = post_in_order([dict(id=i, quantity=q, active=a) for i, q, a in stock], loop)
+    expected = {a["id"]: (a["quantity_before"], a["quantity_after"]) for a in accepted} | {r[0]: (r[3], r[3]) for r in rejected}
+    for size, ranges in ((64, 1 << 15), (1000, 12)):
+        opening = _products(spark, stock).select(F.col("id").alias("product_id"), F.col("quantity").alias("opening"))
+        found = balances.post_runs(requests.join(opening, "product_id"), ["seq"], size, ranges).collect()
+        assert {r["seq"]: (r["stock_before"], r["stock_after"]) for r in found} == expected
+
+
+def test_balances_beyond_32_bits(spark):
+    """One product above the range of stored balances doesn't stop the batch."""
+    requests = _requests(spark, [(i, 1, "entrada", 999999, None, None) for i in range(2200)] + [(3000, 2, "entrada", 1, None, None)])
+    found = ledger.request_outcomes(_products(spark, [(1, 0, True), (2, 0, True)]), requests)
+    assert found.agg(F.max("quantity_after")).first()[0] == 2200 * 999999
+    stored = ledger.post_movements(_products(spark, [(1, 0, True), (2, 0, True)]), requests)
+    assert stored.filter("quantity_after is null").count() == 2200 - (2**31 - 1) // 999999
+
+
 def test_repartitioning_changes_nothing(spark, sf0001):
     p, r = read_table(spark, sf0001, "products"), read_table(spark, sf0001, "movement_requests")
     one = {tuple(x) for x in ledger.post_movements(p, r).collect()}
