@@ -243,3 +243,31 @@ def record_history(audit_log: DataFrame, table_name: str, record_id: int) -> Dat
                       F.get_json_object("new_data", "$.quantidade").try_cast("int").alias("quantity"))
     numbered = number_rows(rows, [F.col("created_at"), F.col("id")], "version")
     return numbered.select("version", "id", "action", "created_at", "actor", "quantity")
+
+
+def restore_products_as_of(audit_log: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The product catalog as it stood at a past moment, read from the log's row images.
+
+    A product stands as its last change up to then left it, or else as its
+    first change after then found it; a row whose image is missing tells
+    nothing.  A product without any such row stands as it is stored now, if it
+    was there by then.  One reduction per product keeps a busy one's images from
+    being gathered.
+    """
+    log = audit_log.filter(F.col("table_name") == PRODUCTS_TABLE)
+    order, early = F.struct("created_at", "id"), F.col("created_at") <= _ts(as_of)
+    left = F.when(F.col("action") != "DELETE", F.col("new_data"))
+    found = F.when(F.col("action") != "INSERT", F.col("old_data"))
+    told_before = early & ((F.col("action") == "DELETE") | F.col("new_data").isNotNull())
+    told_after = ~early & ((F.col("action") == "INSERT") | F.col("old_data").isNotNull())
+    states = log.filter(told_before | told_after).groupBy(F.col("record_id").alias("id")).agg(
+        F.max_by(F.struct(left.alias("image")), F.when(told_before, order)).alias("before"),
+        F.min_by(F.struct(found.alias("image")), F.when(told_after, order)).alias("after"))
+    image = F.when(F.col("before").isNotNull(), F.col("before.image")).otherwise(F.col("after.image"))
+
+    keys = [(name, key) for name, key in PRODUCT_IMAGE_KEYS if name != "id"]
+    fields = ", ".join(f"{key} {products.schema[name].dataType.simpleString()}" for name, key in keys)
+    restored = (states.select("id", F.from_json(image, fields).alias("row")).filter(image.isNotNull())
+                .select("id", *[F.col("row")[key].alias(name) for name, key in keys]))
+    untouched = products.filter(F.col("created_at") <= _ts(as_of)).join(states.select("id"), "id", "left_anti")
+    return restored.select(products.columns).unionByName(untouched.select(products.columns))

@@ -195,3 +195,11 @@ def product_report(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.coalesce(html_escape(F.col("_cat_name")), F.lit(DASH)).alias("category"),
         location.alias("location"),
         brl_money(F.col("unit_cost")).alias("cost_text"))
+
+
+def reorder_suggestions(products: DataFrame) -> DataFrame:
+    """What to order of each active product at or under its minimum to reach twice the minimum."""
+    missing = F.greatest(2 * F.col("min_quantity").cast("long") - F.col("quantity"), F.lit(0))
+    low = _active(products).filter(F.col("quantity") <= F.col("min_quantity"))
+    return low.select("id", "code", "name", "quantity", "min_quantity", missing.alias("order_quantity"),
+                      (missing * F.col("unit_cost")).cast("decimal(31,2)").alias("added_value"))

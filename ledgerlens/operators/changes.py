@@ -133,9 +133,13 @@ def _stored_values(rows: DataFrame) -> DataFrame:
 
 
 def insert_products(products: DataFrame, categories: DataFrame,
-                    product_requests: DataFrame) -> DataFrame:
+                    product_requests: DataFrame, created: str | None = None) -> DataFrame:
     """Outcome and stored values of each insert request of a batch.
 
+    ``created`` may name a column of ``categories`` that tells at which ``seq``
+    a category came to be (null: before all requests); earlier requests don't
+    know it.
+
     Acceptance does not depend on other requests of the batch except earlier
     inserts of the same code, so the outcome is: invalid, unknown_category,
     duplicate_code (an active product or an earlier inserted request holds the
@@ -143,10 +147,11 @@ def insert_products(products: DataFrame, categories: DataFrame,
     """
     reqs = _stored_values(_requests_of(product_requests, "insert")
                           .withColumn("_valid", is_valid(product_rules())).drop("id"))
-    cats = categories.select(F.col("id").alias("_cat"))
+    cats = categories.select(F.col("id").alias("_cat"), (F.col(created) if created else F.lit(None)).alias("_created"))
+    known = F.col("_created").isNull() | (F.col("_created") < F.col("seq"))
     holders = products.groupBy(F.col("code").alias("_held")).agg(
         F.max(F.col("active").cast("int")).alias("_held_active"))
-    j = (reqs.join(cats, reqs["category_id"] == cats["_cat"], "left")
+    j = (reqs.join(cats, (F.col("category_id") == F.col("_cat")) & known, "left")
          .join(holders, reqs["code"] == holders["_held"], "left"))
     unknown = F.col("category_id").isNotNull() & F.col("_cat").isNull()
     eligible = F.col("_valid") & ~unknown & F.col("_held").isNull()
@@ -204,16 +209,17 @@ def deactivate_products(products: DataFrame, product_requests: DataFrame) -> Dat
                     .otherwise(F.lit(NOT_FOUND)).alias("outcome")))
 
 
-def product_change_events(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
-                          insert_outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def resolve_product_changes(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
+                            insert_outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve a mixed batch of inserts, updates and deletes in seq order.
 
-    Returns (inserted rows with their new ids, applied events).  A product is
-    alive from its creation (always, for a stored active product; the insert's
-    seq for a new one) to its first later delete.  An update or delete counts
-    only inside that span.  Events: seq, id, action ('update' or 'delete') and
-    the update's stored field values.  ``insert_outcomes`` may pass the
-    batch's already computed (or written) ``insert_products`` result.
+    Returns (inserted rows with their new ids; every update and delete request
+    with its outcome, ``id``, ``action`` and, for updates, the field values).
+    A product is alive from its creation (always, for a stored active product;
+    the insert's seq for a new one) to its first later delete.  An update or
+    delete counts only inside that span; others don't find the product.
+    ``insert_outcomes`` may pass the batch's already computed (or written)
+    ``insert_products`` result.
     """
     if insert_outcomes is None:
         insert_outcomes = insert_products(products, categories, product_requests)
@@ -225,24 +231,42 @@ def product_change_events(products: DataFrame, categories: DataFrame, product_re
     deletes = _requests_of(product_requests, "delete").select("seq", "id")
     deaths = (deletes.join(born, "id").filter(after_birth)
               .groupBy("id").agg(F.min("seq").alias("_death")))
+    lives = born.join(deaths, "id", "left").withColumnRenamed("id", "_id")
 
     cats = categories.select(F.col("id").alias("_cat"))
     updates = _stored_values(_requests_of(product_requests, "update")
-                             .filter(is_valid(product_rules()) & F.col("id").isNotNull()))
-    updates = (updates.join(cats, updates["category_id"] == cats["_cat"], "left")
-               .filter(F.col("category_id").isNull() | F.col("_cat").isNotNull()).drop("_cat"))
-    alive = born.join(deaths, "id", "left")
-    applied_updates = (updates.join(alive, "id").filter(after_birth)
-                       .filter(F.col("_death").isNull() | (F.col("seq") < F.col("_death")))
-                       .select("seq", "id", F.lit("update").alias("action"),
-                               *[F.col(c) for c in UPDATE_FIELDS]))
-    applied_deletes = deaths.select(
-        F.col("_death").alias("seq"), "id", F.lit("delete").alias("action"),
+                             .withColumn("_valid", is_valid(product_rules()) & F.col("id").isNotNull()))
+    found = F.col("_id").isNotNull() & after_birth & (F.col("_death").isNull() | (F.col("seq") < F.col("_death")))
+    unknown = F.col("category_id").isNotNull() & F.col("_cat").isNull()
+    refusal = F.when(~F.col("_valid"), INVALID).when(~found, NOT_FOUND).when(unknown, UNKNOWN_CATEGORY)
+    judged = (updates.join(lives, updates["id"] == lives["_id"], "left")
+              .join(cats, updates["category_id"] == cats["_cat"], "left")
+              .select("seq", "id", F.lit("update").alias("action"), refusal.alias("outcome"), *UPDATE_FIELDS))
+    first_delete = deaths.select(F.col("_death").alias("_seq"))
+    judged_deletes = deletes.join(first_delete, F.col("seq") == F.col("_seq"), "left").select(
+        "seq", "id", F.lit("delete").alias("action"),
+        F.when(F.col("_seq").isNotNull(), DEACTIVATED).otherwise(NOT_FOUND).alias("outcome"),
         *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in UPDATE_FIELDS])
-    # Several readers plan over the events (snapshot, images, lag); cut the
+    # Several readers plan over the result (snapshot, images, outcomes); cut the
     # lineage once so the request resolution runs once.
-    events = materialize(applied_updates.unionByName(applied_deletes), "product-events")
-    return inserted, events
+    judged = materialize(judged.unionByName(judged_deletes), "product-changes")
+    last = (judged.filter(F.col("outcome").isNull()).groupBy(F.col("id").alias("_uid"))
+            .agg(F.max("seq").alias("_last")))
+    applied = F.when(F.col("seq") == F.col("_last"), UPDATED).otherwise(SUPERSEDED)
+    return inserted, (judged.join(last, judged["id"] == last["_uid"], "left")
+                      .withColumn("outcome", F.coalesce("outcome", applied)).drop("_uid", "_last"))
+
+
+def applied_changes(requests: DataFrame) -> DataFrame:
+    """The requests of ``resolve_product_changes`` that changed a product, in effect at their seq."""
+    return requests.filter(F.col("outcome").isin(UPDATED, SUPERSEDED, DEACTIVATED)).drop("outcome")
+
+
+def product_change_events(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
+                          insert_outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Inserted rows of a mixed batch with their new ids, and its applied updates and deletes."""
+    inserted, requests = resolve_product_changes(products, categories, product_requests, insert_outcomes)
+    return inserted, applied_changes(requests)
 
 
 def apply_product_changes(products: DataFrame, categories: DataFrame, product_requests: DataFrame,

@@ -95,3 +95,11 @@ def request_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> Dat
             .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
             .select("method", "path", "requests", F.col("_q")[0].alias("p95_s"),
                     F.col("_q")[1].alias("p99_s")))
+
+
+def route_latency_slo(requests: DataFrame, objective: float = SLOW_SECONDS, target: float = 0.99) -> DataFrame:
+    """Per path and hour: the share of requests within a latency objective, and whether it misses the target."""
+    per = _distinct(requests).groupBy("path", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("duration_s") <= F.lit(objective)).alias("within"))
+    return (per.withColumn("share", F.col("within") / F.col("requests"))
+            .withColumn("missed", F.col("share") < F.lit(target)))

@@ -44,9 +44,13 @@ def resolve_active_products(requests: DataFrame, products: DataFrame) -> DataFra
 
 
 def ledger_outcomes(products: DataFrame, requests: DataFrame, key: str = "seq",
-                    order: list[str] | None = None) -> DataFrame:
+                    order: list[str] | None = None, created: str | None = None) -> DataFrame:
     """Classify every distinct request: accepted, invalid, not_found or insufficient_stock.
 
+    ``created`` may name a column of ``products`` that tells at which value of
+    the first ``order`` column a product came to be (null: before all
+    requests); earlier requests don't find it.
+
     Columns: the request's columns, ``outcome``, ``quantity_before`` and
     ``quantity_after``, the stock around the request as 64-bit numbers: equal
     where stock was insufficient, null where the request was invalid or named
@@ -55,9 +59,11 @@ def ledger_outcomes(products: DataFrame, requests: DataFrame, key: str = "seq",
     order = order or [key]
     reqs = distinct_requests(requests, key)
     opening = products.filter(F.col("active")).select(
-        F.col("id").alias("_active_id"), F.col("quantity").alias("opening"))
+        F.col("id").alias("_active_id"), F.col("quantity").alias("opening"),
+        (F.col(created) if created else F.lit(None)).alias("_created"))
+    there = F.col("_created").isNull() | (F.col("_created") < F.col(order[0]))
     checked = (reqs.withColumn("_valid", is_valid(movement_rules()))
-               .join(opening, reqs["product_id"] == opening["_active_id"], "left"))
+               .join(opening, (F.col("product_id") == F.col("_active_id")) & there, "left").drop("_created"))
     pre_outcome = (F.when(~F.col("_valid"), F.lit(INVALID))
                    .when(F.col("_active_id").isNull(), F.lit(NOT_FOUND)))
     checked = checked.withColumn("outcome", pre_outcome).drop("_valid", "_active_id")

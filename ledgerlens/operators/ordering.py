@@ -64,6 +64,26 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     return out.drop("_row_id", "_part", "_first", "_offset", *[f"_k_{k}" for k in keys])
 
 
+def number_with_totals(df: DataFrame, order: list[Column], value: str) -> DataFrame:
+    """Add ``position`` in ``order`` (a total order) and ``before``, the sum of ``value`` over earlier rows.
+
+    Sums run within each range of the sorted rows; one row per range carries
+    them from range to range, so decimals stay exact and no task sees all rows.
+    """
+    ranked = materialize(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()), "totals")
+    part = F.shiftright(F.col("_row_id"), _ROW_BITS).alias("_part")
+    parts = ranked.groupBy(part).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows"),
+                           F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_total"))
+    within = Window.partitionBy("_part").orderBy("_row_id")
+    return (ranked.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn("position", F.col("_rows") + F.row_number().over(within))
+            .withColumn("before", F.col("_total") + F.coalesce(
+                F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .drop("_part", "_row_id", "_rows", "_total"))
+
+
 def quantile_cuts(df: DataFrame, col: Column, chunks: int) -> list[float]:
     """``chunks - 1`` approximate quantiles of ``col`` (a sketch; only the cuts reach the driver)."""
     if chunks <= 1:

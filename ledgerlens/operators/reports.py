@@ -9,13 +9,15 @@ trims every map partition before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import DASH
-from ledgerlens.operators.ledger import AJUSTE, ENTRADA, SAIDA, newest_movement
-from ledgerlens.operators.ordering import number_rows, page
+from ledgerlens.operators.balances import AJUSTE, ENTRADA, SAIDA
+from ledgerlens.operators.ledger import newest_movement
+from ledgerlens.operators.ordering import number_rows, number_with_totals, page
 
 # Icons shown next to each movement kind.
 KIND_ICONS = {ENTRADA: "📥", SAIDA: "📤", AJUSTE: "⚖️"}
@@ -198,3 +200,50 @@ def stock_cover(products: DataFrame, movements: DataFrame, as_of: dt.datetime,
             .select(F.col("id").alias("product_id"), "code", "quantity", units.alias("units_out"),
                     rate.alias("avg_daily_out"),
                     F.when(rate > 0, F.col("quantity") / rate).alias("days_of_cover")))
+
+
+def daily_stock_levels(movements: DataFrame, products: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Stock level and value of every moved product at the end of each day.
+
+    A day without movements repeats the level of the day before, and the first
+    day takes over what earlier movements left.  Movements are reduced to one
+    row per product and day before their order matters, so a busy product is no
+    larger than the number of days.
+    """
+    newest = F.struct("created_at", "id")
+    created = F.to_date("created_at")
+    day = F.greatest(created, F.lit(first)).alias("date")
+    known = (movements.filter(F.col("created_at") < F.lit(last + dt.timedelta(days=1)).cast("timestamp"))
+             .groupBy("product_id", day)
+             .agg(F.max_by("quantity_after", newest).alias("quantity"),
+                  F.count_if(created >= F.lit(first)).alias("movements")))
+    following = F.lead("date").over(Window.partitionBy("product_id").orderBy("date"))
+    until = known.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.lit(last)))
+    filled = until.withColumn("_day", F.explode(F.sequence("date", "_until")))
+    cost = products.select(F.col("id").alias("product_id"), "unit_cost")
+    return filled.join(cost, "product_id", "left").select(
+        F.col("_day").alias("date"), "product_id",
+        F.when(F.col("_day") == F.col("date"), F.col("movements")).otherwise(F.lit(0)).alias("movements"), "quantity",
+        (F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost")).cast("decimal(21,2)").alias("stock_value"))
+
+
+def abc_classification(products: DataFrame, movements: DataFrame, as_of: dt.datetime, days: int = 30,
+                       limits: tuple[str, str] = ("0.8", "0.95")) -> DataFrame:
+    """Rank active products by the value issued lately and class them by their share of the total.
+
+    A product is in class A while those ranked before it hold less than the
+    first limit of the total value, in B up to the second, and in C after that
+    or where nothing was issued at all.
+    """
+    issued = stock_cover(products, movements, as_of, days).select(F.col("product_id").alias("id"), "code", "units_out")
+    cost = products.filter(F.col("active")).select("id", "unit_cost")
+    value = (F.col("units_out") * F.col("unit_cost")).cast("decimal(31,2)")
+    ranked = number_with_totals(issued.join(cost, "id").select("id", "code", value.alias("issued_value")),
+                                [F.col("issued_value").desc(), F.col("id")], "issued_value")
+    total = ranked.agg(F.coalesce(F.sum("issued_value"), F.lit(0)).cast("decimal(38,2)")).first()[0]
+    before = lambda limit: F.col("before") < F.lit(total * decimal.Decimal(limit))
+    share = (F.col("before") + F.col("issued_value")).cast("double") / F.lit(float(total or 1))
+    return ranked.select(
+        "id", "code", "issued_value", F.col("position").cast("long").alias("position"),
+        (share if total else F.lit(None).cast("double")).alias("cumulative_share"),
+        F.when(before(limits[0]), "A").when(before(limits[1]), "B").otherwise("C").alias("class"))

@@ -5,10 +5,10 @@ series and step: ``series`` (the rendered label set), ``labels``, ``t`` and
 ``value``.
 
 Range and as-of lookups never cross-join samples with the grid: each sample
-is exploded only to the few steps whose window contains it (about
-``range / step`` of them), then grouped by (series, step) with aggregates
-that combine map-side.  Step numbers come from arithmetic on microseconds,
-so windows are closed on both ends as the evaluation rules require.
+knows the steps for which it is the newest or the oldest one in reach, and a
+range is read at its two ends only, from totals that run along the series.
+Step numbers come from arithmetic on microseconds, so windows are closed on
+both ends as the evaluation rules require.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.series import label, render_labels, round_half_up
 from ledgerlens.functions.text import full_match
-from ledgerlens.operators.ordering import broadcast_if_small, chunked_lag
+from ledgerlens.operators.ordering import broadcast_if_small
 
 _US = 1_000_000
 
@@ -126,17 +126,36 @@ def _series_samples(samples: DataFrame, metric: str, matchers: list[Matcher], gr
     return rows.select("series", "_entries", "ts", "value")
 
 
-def _served_steps(grid: Grid, window: dt.timedelta) -> Column:
-    """Steps k whose window [t_k - window, t_k] contains the row's ts."""
+def _steps(grid: Grid, first_us: Column, last_us: Column) -> Column:
+    """The steps from one moment to another, both included; none where the second comes first."""
     start, step = F.lit(grid.start_us()), F.lit(grid.step_us())
-    ts = _us(F.col("ts"))
-    lo = F.greatest(F.lit(0).cast("bigint"),
-                    F.ceil((ts - start) / step).cast("bigint"))
-    hi = F.least(F.lit(grid.steps).cast("bigint"),
-                 F.floor((ts + F.lit(int(window.total_seconds() * _US)) - start) / step).cast("bigint"))
+    lo = F.greatest(F.lit(0).cast("bigint"), F.ceil((first_us - start) / step).cast("bigint"))
+    hi = F.least(F.lit(grid.steps).cast("bigint"), F.floor((last_us - start) / step).cast("bigint"))
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _by_time() -> WindowSpec:
+    """One series' samples by time.
+
+    A target gives one per scrape, so those of a grid's time are few enough to
+    stand in one window.
+    """
+    return Window.partitionBy("series", "_entries").orderBy("ts", "value")
+
+
+def _steps_as_last(grid: Grid, window: dt.timedelta) -> Column:
+    """Steps whose newest sample within ``window`` is this one."""
+    ts, after = _us(F.col("ts")), _us(F.lead("ts").over(_by_time()))
+    return _steps(grid, ts, F.least(ts + F.lit(int(window.total_seconds() * _US)), after - 1))
+
+
+def _steps_as_first(grid: Grid, window: dt.timedelta) -> Column:
+    """Steps whose oldest sample within ``window`` is this one."""
+    span = F.lit(int(window.total_seconds() * _US))
+    ts, before = _us(F.col("ts")), _us(F.lag("ts").over(_by_time()))
+    return _steps(grid, F.greatest(ts, before + span + 1), ts + span)
+
+
 def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.timedelta,
                    matchers: list[Matcher] = ()) -> DataFrame:
     """The newest sample of each series within the lookback at each step.
@@ -144,33 +163,28 @@ def gauge_at_steps(samples: DataFrame, metric: str, grid: Grid, lookback: dt.tim
     Ties on ts take the highest value.  No sample in the lookback gives no row.
     """
     rows = _series_samples(samples, metric, matchers, grid, lookback)
-    exploded = rows.select("series", "_entries", "ts", "value",
-                           F.explode(_served_steps(grid, lookback)).alias("k"))
-    newest = F.struct(F.col("ts"), F.col("value"))
-    # the label entries ride in the key (one set per series), keeping the
-    # aggregation buffer fixed-width and hash-based
-    return (exploded.groupBy("series", "_entries", "k")
-            .agg(F.max_by("value", newest).alias("value"))
+    served = rows.withColumn("_served", _steps_as_last(grid, lookback))
+    return (served.select("series", "_entries", "value", F.explode("_served").alias("k"))
             .select(grid.time_of(F.col("k")).alias("t"), "series",
                     F.map_from_entries("_entries").alias("labels"), "value"))
 
 
-def _with_previous(rows: DataFrame, range_: dt.timedelta) -> DataFrame:
-    """Each sample with its series' previous value and time (by ts, then value).
+def _range_ends(rows: DataFrame, grid: Grid, range_: dt.timedelta, running: Column) -> DataFrame:
+    """Per series and step ``k``, the ``first`` and ``last`` sample of [t - range, t].
 
-    A chunked lag over time slices one range long: a window group holds one
-    series' samples of one slice, no more than a range window itself holds,
-    so a very busy series is still spread over many tasks.
+    Each carries its number ``n`` in the series and the ``total`` of
+    ``running`` up to it, so that what lies between the two ends follows from
+    the ends alone.  A series has two rows per step, however long the range is.
     """
-    chunk = F.floor(F.unix_micros("ts") / F.lit(int(range_.total_seconds() * _US)))
-    return chunked_lag(rows, ["series"], ["ts", "value"], ["value", "ts"], chunk)
-
-
-def _pair_in_range(grid: Grid, range_: dt.timedelta) -> Column:
-    """After exploding to step k: the sample's predecessor also lies in [t_k - range, t_k]."""
-    window_start = (F.lit(grid.start_us()) + F.col("k") * F.lit(grid.step_us())
-                    - F.lit(int(range_.total_seconds() * _US)))
-    return F.coalesce(_us(F.col("prev_ts")) >= window_start, F.lit(False))
+    numbered = rows.withColumns({
+        "n": F.row_number().over(_by_time()), "_add": running,
+        "_first": _steps_as_first(grid, range_), "_last": _steps_as_last(grid, range_)})
+    total = F.sum("_add").over(_by_time().rowsBetween(Window.unboundedPreceding, 0))
+    ends = numbered.withColumn("end", F.struct("ts", "value", "n", total.alias("total")))
+    tagged = lambda steps, last: F.transform(steps, lambda k: F.struct(k.alias("k"), F.lit(last).alias("last")))
+    steps = ends.select("series", "_entries", "end", F.explode(F.concat(tagged(F.col("_first"), False), tagged(F.col("_last"), True))).alias("s"))
+    return steps.groupBy("series", "_entries", F.col("s.k").alias("k")).agg(
+        F.max(F.when(~F.col("s.last"), F.col("end"))).alias("first"), F.max(F.when(F.col("s.last"), F.col("end"))).alias("last"))
 
 
 def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedelta,
@@ -182,33 +196,24 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
     extended toward the range edges (by at most half an average gap when an
     edge is far, and not below zero at the start), then divided by the range.
     """
-    rows = _with_previous(_series_samples(samples, metric, matchers, grid, range_), range_)
-    exploded = rows.select("series", "_entries", "ts", "value", "prev_value", "prev_ts",
-                           F.explode(_served_steps(grid, range_)).alias("k"))
-    # A drop between two samples of the range adds back the value before it.
-    drop_add = F.when(_pair_in_range(grid, range_) & (F.col("value") < F.col("prev_value")),
-                      F.col("prev_value"))
-    agg = exploded.groupBy("series", "_entries", "k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by("value", F.struct("ts", "value")).alias("first"),
-        F.max_by("value", F.struct("ts", "value")).alias("last"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.coalesce(F.sum(drop_add), F.lit(0.0)).alias("drops"))
+    before = F.lag("value").over(_by_time())
+    dropped = F.when(F.col("value") < before, before).otherwise(F.lit(0.0))
+    ends = _range_ends(_series_samples(samples, metric, matchers, grid, range_), grid, range_, dropped)
     w = range_.total_seconds()
     t_sec = (F.lit(grid.start_us()) + F.col("k") * F.lit(grid.step_us())) / F.lit(float(_US))
-    first_s = _us(F.col("first_ts")) / F.lit(float(_US))
-    last_s = _us(F.col("last_ts")) / F.lit(float(_US))
-    increase = F.col("last") - F.col("first") + F.col("drops")
+    first_s = _us(F.col("first.ts")) / F.lit(float(_US))
+    last_s = _us(F.col("last.ts")) / F.lit(float(_US))
+    increase = F.col("last.value") - F.col("first.value") + (F.col("last.total") - F.col("first.total"))
     span = last_s - first_s
-    gap = span / (F.col("n") - 1)
+    gap = span / (F.col("last.n") - F.col("first.n"))
     head = first_s - (t_sec - F.lit(w))
     tail = t_sec - last_s
     head = F.when(head >= gap * 1.1, gap / 2).otherwise(head)
     tail = F.when(tail >= gap * 1.1, gap / 2).otherwise(tail)
-    to_zero = F.try_divide(span * F.col("first"), increase)
-    head = F.when((increase > 0) & (F.col("first") >= 0) & (to_zero < head), to_zero).otherwise(head)
+    to_zero = F.try_divide(span * F.col("first.value"), increase)
+    head = F.when((increase > 0) & (F.col("first.value") >= 0) & (to_zero < head), to_zero).otherwise(head)
     rate = F.try_divide(increase * (span + head + tail), span) / F.lit(w)
-    return (agg.filter(F.col("n") >= 2)
+    return (ends.filter(F.col("last.n") > F.col("first.n"))
             .select(grid.time_of(F.col("k")).alias("t"), "series",
                     F.map_from_entries("_entries").alias("labels"), rate.alias("rate")))
 
@@ -216,13 +221,36 @@ def counter_rate(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedel
 def changes_in_range(samples: DataFrame, metric: str, grid: Grid, range_: dt.timedelta,
                      matchers: list[Matcher] = ()) -> DataFrame:
     """Per series and step: consecutive samples in [t - range, t] whose values differ."""
-    rows = _with_previous(_series_samples(samples, metric, matchers, grid, range_), range_)
-    exploded = rows.select("series", "_entries", "ts", "value", "prev_value", "prev_ts",
-                           F.explode(_served_steps(grid, range_)).alias("k"))
-    changed = _pair_in_range(grid, range_) & (F.col("value") != F.col("prev_value"))
-    agg = exploded.groupBy("series", "_entries", "k").agg(F.count_if(changed).alias("changes"))
-    return agg.select(grid.time_of(F.col("k")).alias("t"), "series",
-                      F.map_from_entries("_entries").alias("labels"), "changes")
+    changed = F.coalesce((F.col("value") != F.lag("value").over(_by_time())).cast("long"), F.lit(0))
+    ends = _range_ends(_series_samples(samples, metric, matchers, grid, range_), grid, range_, changed)
+    return ends.select(grid.time_of(F.col("k")).alias("t"), "series", F.map_from_entries("_entries").alias("labels"),
+                       (F.col("last.total") - F.col("first.total")).alias("changes"))
+
+
+def target_outages(samples: DataFrame, metric: str = "up", chunk: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Every longest run of zero samples of a series: its ends, its length and the sample that ended it.
+
+    Equal neighbours are first joined within chunks of time, which leaves a few
+    runs per series and chunk, and then from chunk to chunk.
+    """
+    rows = select_series(samples, metric).filter(~F.isnan("value"))
+    down = F.max("value") == 0
+    states = rows.groupBy("series", "_entries", "ts").agg(down.alias("down"))
+
+    def runs(rows: DataFrame, keys: list[str], order: str, first: Column, last: Column, samples: Column) -> DataFrame:
+        by_time = Window.partitionBy(*keys).orderBy(order)
+        starts = F.coalesce(F.col("down") != F.lag("down").over(by_time), F.lit(True)).cast("int")
+        numbered = rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(by_time))
+        return numbered.groupBy(*keys, "_run", "down").agg(first.alias("first"), last.alias("last"), samples.alias("samples"))
+
+    number = F.floor(_us(F.col("ts")) / F.lit(int(chunk.total_seconds() * _US)))
+    parts = runs(states.withColumn("_chunk", number), ["series", "_entries", "_chunk"], "ts",
+                 F.min("ts"), F.max("ts"), F.count(F.lit(1)))
+    whole = runs(parts.drop("_run"), ["series", "_entries"], "first", F.min("first"), F.max("last"), F.sum("samples"))
+    recovered = F.lead("first").over(Window.partitionBy("series", "_entries").orderBy("first"))
+    return whole.withColumn("recovered_at", recovered).filter(F.col("down")).select(
+        "series", F.col("first").alias("started_at"), F.col("last").alias("last_down_at"), "recovered_at",
+        F.col("samples").alias("down_samples"))
 
 
 def aggregate_series(vector: DataFrame, op: str, by: list[str], value: str = "value") -> DataFrame:
@@ -289,6 +317,18 @@ def cpu_busy_percent(samples: DataFrame, grid: Grid, range_: dt.timedelta, job:
                       round_half_up(F.lit(100.0) - F.lit(100.0) * F.col("idle")).alias("value"))
 
 
+def fleet_overview(samples: DataFrame, grid: Grid, lookback: dt.timedelta, range_: dt.timedelta,
+                   job: str = "node") -> DataFrame:
+    """Targets up, targets in all and their ratio over all jobs, and one job's CPU busy percent, per step."""
+    up = gauge_at_steps(samples, "up", grid, lookback).groupBy("t").agg(
+        F.sum("value").alias("targets_up"), F.count(F.lit(1)).alias("targets"))
+    idle = counter_rate(samples, "node_cpu_seconds_total", grid, range_,
+                        [Matcher("job", "=", job), Matcher("mode", "=", "idle")]).groupBy("t").agg(F.avg("rate").alias("idle"))
+    return up.join(idle, "t", "full").select(
+        "t", "targets_up", "targets", (F.col("targets_up") / F.col("targets")).alias("ratio"),
+        round_half_up(F.lit(100.0) - F.lit(100.0) * F.col("idle")).alias("cpu_percent"))
+
+
 def disk_used_percent(samples: DataFrame, grid: Grid, lookback: dt.timedelta, job: str = "node",
                       mountpoint: str = "/") -> DataFrame:
     """100 x (1 - free / size) of a mount per series and step, to the nearest tenth."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import catalog, search
+from ledgerlens.operators import catalog, duplicates, search
 from ledgerlens.sources.tables import load_tables, read_table
 
 
@@ -85,3 +85,11 @@ def product_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_tables(spark, tables_dir)
+
+
+def reorder_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.reorder_suggestions(_t(spark, tables_dir, "products"))
+
+
+def duplicate_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates.duplicate_products(_t(spark, tables_dir, "products"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit, changes, creation, quality, reports
+from ledgerlens.plans import ledger_jobs
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
 from ledgerlens.session import fresh_folder, materialize
 from ledgerlens.sources import payloads
@@ -73,6 +74,14 @@ def stock_cover_job(spark, tables_dir, as_of: dt.datetime = AS_OF, days: int = 3
                                as_of, days)
 
 
+def daily_stock_levels_job(spark, tables_dir, first: dt.date = dt.date(2026, 3, 1), last: dt.date = dt.date(2026, 3, 30)):
+    return reports.daily_stock_levels(_t(spark, tables_dir, "movements"), _t(spark, tables_dir, "products"), first, last)
+
+
+def abc_classification_job(spark, tables_dir, as_of: dt.datetime = AS_OF, days: int = 30):
+    return reports.abc_classification(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements"), as_of, days)
+
+
 def export_movements_json_job(spark, tables_dir):
     """Export the ledger as dated JSON lines and summarize what was written."""
     path = fresh_folder(spark, "movements-json")
@@ -210,6 +219,38 @@ def create_categories_from_payloads_job(spark, tables_dir, as_of: dt.datetime =
     return outcomes
 
 
+def replay_api_payloads(spark: SparkSession, categories: DataFrame, products: DataFrame, api_payloads: DataFrame, root: str,
+                        version: str, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE) -> str:
+    """Apply an archive of request bodies in arrival order and publish all that follows from it.
+
+    ``root/version`` then holds the outcomes by payload (``replayed``), the new
+    ``categories`` and ``products``, the ledger tables of a posting batch, the
+    ``quarantine`` and ``audit`` rows of every change.  Returns that folder.
+    """
+    out = f"{root}/{version}"
+    replay = creation.replay_payloads(categories, products, api_payloads)
+    new_categories = changes.category_snapshot_after_insert(categories, replay.categories, as_of)
+    new_rows = _inserted_products(replay.products, as_of)
+    stocked = products.unionByName(new_rows)
+    write_table(replay.outcomes, f"{out}/replayed")
+    write_table(replay.quarantine, f"{out}/quarantine")
+    write_table(new_categories, f"{out}/categories")
+    ledger_jobs.write_outputs(spark, stocked, replay.movements, out, as_of, actor, "payload_id", "received_at", ("created_at", "id"))
+    inserted = replay.categories.filter(F.col("outcome") == changes.INSERTED)
+    created = (audit.audit_snapshot_diff(categories, new_categories, inserted.select("id"), audit.CATEGORIES_TABLE, as_of, actor)
+               .unionByName(audit.audit_snapshot_diff(products, stocked, new_rows.select("id"), audit.PRODUCTS_TABLE, as_of, actor)))
+    write_table(created.withColumn("request_seq", F.lit(None).cast("long")), f"{out}/audit", mode="append")
+    publish(spark, root, version)
+    return out
+
+
+def replay_api_payloads_job(spark, tables_dir):
+    """Replay the stored archive of request bodies; return the outcome of every payload."""
+    folder = replay_api_payloads(spark, _t(spark, tables_dir, "categories"), _t(spark, tables_dir, "products"),
+                                 _t(spark, tables_dir, "api_payloads"), fresh_folder(spark, "replay"), "v1")
+    return spark.read.parquet(f"{folder}/replayed")
+
+
 def insert_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
     """Apply insert requests: outcomes, the new products snapshot and INSERT audit rows."""
     prods, cats = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "categories")
@@ -259,13 +300,11 @@ def apply_product_changes_job(spark, tables_dir, as_of: dt.datetime = AS_OF, act
     out = f"{root}/v1"
     write_table(changes.insert_products(prods, cats, reqs), f"{out}/insert_outcomes")
     inserted = spark.read.parquet(f"{out}/insert_outcomes")
-    resolved = changes.product_change_events(prods, cats, reqs, inserted)
+    created, requests = changes.resolve_product_changes(prods, cats, reqs, inserted)
+    resolved = created, changes.applied_changes(requests)
     write_table(changes.apply_product_changes(prods, cats, reqs, as_of, resolved), f"{out}/products")
     outcomes = (inserted.select("seq", F.lit("insert").alias("op"), "id", "outcome")
-                .unionByName(changes.update_products(prods, cats, reqs)
-                             .select("seq", F.lit("update").alias("op"), "id", "outcome"))
-                .unionByName(changes.deactivate_products(prods, reqs)
-                             .select("seq", F.lit("delete").alias("op"), "id", "outcome")))
+                .unionByName(requests.select("seq", F.col("action").alias("op"), "id", "outcome")))
     write_table(outcomes, f"{out}/outcomes")
     write_table(audit.audit_product_changes(prods, cats, reqs, as_of, actor, resolved), f"{out}/audit")
     publish(spark, root, "v1")
@@ -335,3 +374,9 @@ def audit_changed_fields_job(spark, tables_dir):
 
 def record_history_job(spark, tables_dir, table_name: str = "produtos", record_id: int = 1):
     return audit.record_history(_t(spark, tables_dir, "audit_log"), table_name, record_id)
+
+
+def restore_products_as_of_job(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)):
+    """Write the catalog as it stood at a past moment to a folder of its own; the current one stays."""
+    return materialize(audit.restore_products_as_of(_t(spark, tables_dir, "audit_log"), _t(spark, tables_dir, "products"), as_of),
+                       "restored-products")

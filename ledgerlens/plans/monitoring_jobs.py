@@ -204,3 +204,15 @@ def api_error_panel(scrape_pages: DataFrame, job: str = "stock-api") -> DataFram
 
 def api_error_panel_job(spark, tables_dir):
     return api_error_panel(read_table(spark, tables_dir, "scrape_pages"))
+
+
+def target_outages_job(spark, tables_dir):
+    return ts.target_outages(_samples(spark, tables_dir))
+
+
+def fleet_overview_job(spark, tables_dir):
+    return ts.fleet_overview(_samples(spark, tables_dir), GRID, LOOKBACK, RATE_RANGE)
+
+
+def route_latency_slo_job(spark, tables_dir):
+    return http_log.route_latency_slo(_requests(spark, tables_dir))

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.operators import changes
+from ledgerlens.plans import inventory_jobs
 from ledgerlens.sources.schemas import CATEGORIES, CATEGORY_REQUESTS
 from ledgerlens.sources.tables import read_table
 from tests.brute import read_rows
@@ -85,6 +86,37 @@ def test_batch_equals_requests_one_by_one(spark, data_root, folder):
     assert_same_rows(got, got.columns, expected, "snapshot")
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_written_outcomes_equal_requests_one_by_one(spark, data_root, folder, monkeypatch):
+    """Each update and delete is judged by what the requests before it left."""
+    tables = f"{data_root}/{folder}"
+    products, categories, requests = (read_rows(f"{tables}/{n}.parquet") for n in ("products", "categories", "product_requests"))
+    inserts = insert_outcomes_loop(products, categories, requests)
+    known, alive = {c["id"] for c in categories}, {p["id"] for p in products if p["active"]}
+    want, last = {}, {}
+    for seq, r in sorted({r["seq"]: r for r in requests}.items()):
+        if r["op"] == "insert":
+            want[seq] = inserts[seq][0]
+            alive |= {inserts[seq][1]} - {None}
+        elif r["op"] == "delete":
+            want[seq] = "deactivated" if r["id"] in alive else "not_found"
+            alive -= {r["id"]}
+        elif not product_valid(r) or r["id"] is None:
+            want[seq] = "invalid"
+        elif r["id"] not in alive:
+            want[seq] = "not_found"
+        elif stored(r)["category_id"] not in known | {None}:
+            want[seq] = "unknown_category"
+        else:
+            want[seq], last[r["id"]] = "superseded", seq
+    want |= dict.fromkeys(last.values(), "updated")
+    folders = []
+    monkeypatch.setattr(inventory_jobs, "publish", lambda spark, root, version: folders.append(f"{root}/{version}"))
+    inventory_jobs.apply_product_changes_job(spark, tables)
+    rows = spark.read.parquet(f"{folders[0]}/outcomes").collect()
+    assert len(rows) == len(want) and {r["seq"]: r["outcome"] for r in rows} == want
+
+
 def test_insert_outcomes(spark, sf001):
     out = changes.insert_products(read_table(spark, sf001, "products"), read_table(spark, sf001, "categories"),
                                   read_table(spark, sf001, "product_requests")).collect()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import http_log, ledger
 from ledgerlens.sources import scrapes
+from ledgerlens.sources.schemas import HTTP_REQUESTS
 from ledgerlens.sources.payloads import ingest_movement_payloads
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming import ingest_stream, ledger_stream, monitoring_stream
@@ -84,18 +87,32 @@ def test_request_metrics_stream_equals_batch(spark, data_root, folder, tmp_path)
     assert _sorted(hist) == _sorted(batch)
 
 
-def test_windowed_rates_stream_equals_batch(spark, sf0001, tmp_path):
-    reqs = read_table(spark, sf0001, "http_requests")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_windowed_rates_stream_equals_batch(spark, data_root, folder, tmp_path):
+    """Rows that arrive after their window was sent, before and after a restart, still count."""
+    reqs = read_table(spark, f"{data_root}/{folder}", "http_requests")
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    q = _run_twice(_land_in_order(reqs, landing), landing,
-                   lambda: monitoring_stream.start_windowed_rates(spark, landing, out, ckpt))
-    watermark = (q.lastProgress or {}).get("eventTime", {}).get("watermark")
-    closed = spark.read.parquet(f"{out}/closed").drop("batch")
-    drained = monitoring_stream.drain_open_windows(spark, reqs, watermark, "1 hour", "15 minutes", 3600.0)
-    streamed = closed.unionByName(drained)
+    _run_twice(_land_in_order(reqs, landing), landing,
+               lambda: monitoring_stream.start_windowed_rates(spark, landing, out, ckpt))
+    assert spark.read.parquet(f"{out}/sent").count() > 0
+    monitoring_stream.send_open_windows(spark, out)
     batch = monitoring_stream.windowed_rates(reqs.distinct(), "1 hour", "15 minutes", 3600.0)
-    assert _sorted(streamed) == _sorted(batch)
-    assert closed.count() > 0
+    assert _sorted(monitoring_stream.current_windowed_rates(spark, out)) == _sorted(batch)
+
+
+def test_late_line_corrects_a_sent_window(spark, tmp_path):
+    """Made-up lines: a window is sent when it closes, and again for a line that comes a day late."""
+    out = str(tmp_path / "out")
+    at = lambda hour, minute=0: dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
+    line = lambda ts, status: (ts, "a", "GET", "/x", status, 0.1)
+    batches = [[line(at(1, 5), 200)], [line(at(2, 20), 200)], [line(at(1, 30), 500)], []]
+    sent = []
+    for i, lines in enumerate(batches):
+        monitoring_stream.update_windows(spark.createDataFrame(lines, HTTP_REQUESTS), i, out, "1 hour", "1 hour", "15 minutes")
+        sent.append([(r["window_start"].hour, r["requests"], r["errors_5xx"]) for r in spark.read.parquet(f"{out}/sent/batch={i}").collect()])
+    assert sent == [[], [(1, 1, 0)], [(1, 2, 1)], []]
+    monitoring_stream.send_open_windows(spark, out)
+    assert sorted((r["window_start"].hour, r["requests"]) for r in monitoring_stream.current_windowed_rates(spark, out).collect()) == [(1, 2), (2, 1)]
 
 
 def test_scrape_and_payload_streams_equal_batch(spark, sf001, tmp_path):
