@@ -50,14 +50,33 @@ def _like_escape_fix(col: Column) -> Column:
     return F.regexp_replace(col, r"(\\[%_\\])|\\", "$1")
 
 
+def _pattern_hits(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Requests whose name, read as a LIKE pattern, matches a stored name.
+
+    A stored name must hold the longest piece that the pattern fixes, so the
+    first three letters of that piece lead to the candidates.  Only patterns
+    without such a piece are compared with all names.
+    """
+    pattern = F.lower(_like_escape_fix(F.col("name")))
+    pieces = F.split(F.regexp_replace(pattern, r"\\[%_\\]", "%"), "[%_]")
+    longest = F.array_max(F.transform(pieces, lambda p: F.struct(F.length(p).alias("n"), p.alias("piece"))))["piece"]
+    read = requests.withColumns({"_pattern": pattern, "_gram": F.substring(longest, 1, 3)})
+    fixed = F.length("_gram") == 3
+    grams = stored.filter(F.length("_stored") >= 3).select("_stored", F.explode(F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.length("_stored") - 2), lambda i: F.substring(F.col("_stored"), i, 3)))).alias("_held"))
+    matches = F.expr("_stored LIKE _pattern")
+    return (read.filter(fixed).join(grams, (F.col("_gram") == F.col("_held")) & matches, "left_semi")
+            .unionByName(read.filter(~fixed).join(broadcast_if_small(stored), matches, "left_semi"))
+            .drop("_pattern", "_gram"))
+
+
 def insert_categories(categories: DataFrame, category_requests: DataFrame) -> DataFrame:
     """Outcome of each category request: inserted, invalid or duplicate_name.
 
     A valid name is a duplicate when, read as a case-insensitive LIKE pattern,
     it matches a stored name, or its lower-cased form equals that of an earlier
     inserted request.  Names without wildcards match by an equi-join on the
-    lower-cased name; only names holding '%' or '_' need a pattern join, for
-    which the category dimension is the broadcast side.
+    lower-cased name; the others are looked up by three letters that they fix.
     """
     reqs = category_requests.select(
         "seq", "name", F.coalesce(F.col("color"), F.lit(DEFAULT_COLOR)).alias("color"),
@@ -67,10 +86,7 @@ def insert_categories(categories: DataFrame, category_requests: DataFrame) -> Da
     wild = F.col("name").contains("%") | F.col("name").contains("_") | F.col("name").contains("\\")
     plain_hits = (valid.filter(~wild)
                   .join(stored.distinct(), F.lower(F.col("name")) == F.col("_stored"), "left_semi"))
-    wild_hits = (valid.filter(wild)
-                 .withColumn("_pattern", F.lower(_like_escape_fix(F.col("name"))))
-                 .join(broadcast_if_small(stored), F.expr("_stored LIKE _pattern"), "left_semi")
-                 .drop("_pattern"))
+    wild_hits = _pattern_hits(valid.filter(wild), stored.distinct())
     taken = plain_hits.unionByName(wild_hits).select(F.col("seq").alias("_taken_seq"))
     fresh = (valid.join(taken, valid["seq"] == taken["_taken_seq"], "left_anti")
              .groupBy(F.lower(F.col("name")).alias("_lname"))
@@ -364,3 +380,15 @@ def load_products_if_absent(products: DataFrame, product_requests: DataFrame) ->
     """Insert candidates whose code is not in the catalog yet, lowest seq per code."""
     cands = distinct_requests(product_requests).filter(F.col("op") == "insert")
     return load_if_absent(products, cands, "code", "seq").select("seq", "code")
+
+
+def loaded_products(products: DataFrame, kept: DataFrame, product_requests: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The ``kept`` rows of a load as product rows: new ids in seq order, defaults for missing values.
+
+    A product without a name takes its code, as every product row has a name.
+    """
+    rows = _stored_values(_requests_of(product_requests, "insert").drop("id").join(kept.select("seq"), "seq"))
+    ids = _ranked_ids(rows.withColumn("_kept", F.lit(True)), products, "_kept")
+    return rows.join(ids, "seq").withColumns({
+        "name": F.coalesce("name", "code"), "active": F.lit(True), "created_at": _ts(as_of), "updated_at": _ts(as_of),
+    }).select(products.columns)

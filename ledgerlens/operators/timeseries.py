@@ -420,9 +420,8 @@ def merge_samples(old: DataFrame, new: DataFrame) -> DataFrame:
     The new side wins; within one side the highest value wins, NaN highest.
     One aggregate over the union replaces a full outer join.
     """
-    both = (old.select("metric", render_labels(F.col("labels")).alias("series"), "ts", "value",
-                       F.lit(0).alias("side"))
-            .unionByName(new.select("metric", render_labels(F.col("labels")).alias("series"), "ts",
-                                    "value", F.lit(1).alias("side"))))
-    best = F.max(F.struct("side", "value"))
-    return both.groupBy("metric", "series", "ts").agg(best["value"].alias("value"))
+    entries = F.array_sort(F.map_entries("labels")).alias("_entries")
+    side = lambda rows, n: rows.select("metric", entries, "ts", "value", F.lit(n).alias("side"))
+    best = side(old, 0).unionByName(side(new, 1)).groupBy("metric", "_entries", "ts").agg(
+        F.max(F.struct("side", "value"))["value"].alias("value"))
+    return best.select("metric", render_labels(F.map_from_entries("_entries")).alias("series"), "ts", "value")

@@ -7,6 +7,7 @@ clock ``AS_OF``, the first page of a product's history, and so on.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import audit, changes, creation, quality, reports
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
-from ledgerlens.session import fresh_folder, materialize
+from ledgerlens.session import checkpoint_root, fresh_folder, materialize
 from ledgerlens.sources import payloads
 from ledgerlens.sources.sinks import (export_movements_json, export_summary, publish,
                                       read_movements_export, write_table)
@@ -83,8 +84,12 @@ def abc_classification_job(spark, tables_dir, as_of: dt.datetime = AS_OF, days:
 
 
 def export_movements_json_job(spark, tables_dir):
-    """Export the ledger as dated JSON lines and summarize what was written."""
-    path = fresh_folder(spark, "movements-json")
+    """Export the ledger as dated JSON lines and summarize what was written.
+
+    Every folder of tables has one export, whose dates a later run replaces.
+    """
+    folder = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/movements-json-{folder}"
     export_movements_json(_t(spark, tables_dir, "movements"), path)
     return export_summary(read_movements_export(spark, path))
 
@@ -343,15 +348,10 @@ def purge_products_job(spark, tables_dir):
 
 
 def load_products_if_absent_job(spark, tables_dir, as_of: dt.datetime = AS_OF):
-    """Bulk-load insert candidates with new codes and append their product rows to a load delta."""
+    """Bulk-load insert candidates with new codes: publish the catalog with their rows appended."""
     prods, reqs = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "product_requests")
     kept = materialize(changes.load_products_if_absent(prods, reqs), "product-load")
-    rows = (kept.join(reqs.filter(F.col("op") == "insert").distinct().drop("code"), "seq")
-            .select("seq", "code", "name", "description", "category_id", "unit", "quantity",
-                    "min_quantity", "unit_cost", "location", F.lit(True).alias("active"),
-                    F.lit(as_of).cast("timestamp").alias("created_at"),
-                    F.lit(as_of).cast("timestamp").alias("updated_at")))
-    write_table(rows, fresh_folder(spark, "product-load-append"), mode="append")
+    _publish_outputs(spark, "product-load", products=prods.unionByName(changes.loaded_products(prods, kept, reqs, as_of)))
     return kept
 
 

@@ -1,9 +1,9 @@
 """Writing tables, versioned publication and the JSON export of the ledger.
 
 Parquet tables cannot be updated in place, so a batch writes all of its
-outputs into a new version folder and publishes that version last by writing
-a one-row pointer table.  Readers follow the pointer, so they see either the
-previous version or the complete new one.  All file work goes through Spark
+outputs into a new version folder and publishes that version last by adding a
+row to a pointer table.  Readers follow its newest row, so they see either the
+previous version or the complete new one, also if a writer stops in between.  All file work goes through Spark
 writers and the Hadoop file system of the session, so it works on any shared
 storage the cluster names.
 """
@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerlens.sources.schemas import MOVEMENTS
 
 POINTER = "_published"
+FILES_PER_DATE = 8
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -48,13 +49,13 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` (a folder under ``root``) the current one; call after all writes."""
     pointer = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))],
                                     "version string, published_at timestamp")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/{POINTER}")
+    pointer.coalesce(1).write.mode("append").json(f"{root}/{POINTER}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     try:
         row = spark.read.schema("version string, published_at timestamp") \
-            .json(f"{root}/{POINTER}").first()
+            .json(f"{root}/{POINTER}").agg(F.max_by("version", "published_at").alias("version")).first()
     except AnalysisException:
         return None
     return row["version"] if row else None
@@ -72,9 +73,10 @@ def export_movements_json(movements: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the dates being written, each
     one swapped in as a whole, and leaves other dates of an earlier export alone.
+    A busy date is written by several tasks.
     """
     out = movements.withColumn("date", F.to_date("created_at"))
-    (out.repartition("date").write.mode("overwrite")
+    (out.repartition("date", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DATE))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false")
      .partitionBy("date").json(path))
