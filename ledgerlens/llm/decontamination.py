@@ -19,6 +19,8 @@ from ledgerlens.session import materialize
 MASKS = ("1101100111", "1110010111")
 #: Words of a passage, and the share of its or the item's words, in percent, that must stand in the document in line.
 PASSAGE, PERCENT = 26, 50
+#: Items with fewer words say too little to be found inside a text; they must be all of it.
+INSIDE = 4
 #: Windows whose hashes one row works out.
 RUN = 4
 # Letters of scripts that put no space between words; each counts as a word.
@@ -50,13 +52,14 @@ def _seeds(rows: DataFrame, masks: tuple[str, ...], *kept: str) -> DataFrame:
 
 
 def _short_items(rows: DataFrame, items: DataFrame, span: int) -> DataFrame:
-    """(id, item, overlap) of the items under ``span`` words whose words a document holds in a row."""
+    """(id, item, overlap) of the items under ``span`` words whose words a document holds in a row, or consists of."""
     short = materialize(items.where(F.size("words").between(1, span - 1)), "short")
     found = rows.select("id", F.lit(None).cast(items.schema["item"].dataType).alias("item"), F.lit(1.0).alias("overlap")).limit(0)
     for (size,) in short.select(F.size("words")).distinct().collect():
         whole = ("1" * size,)
         known = _seeds(short.where(F.size("words") == size), whole, "item").select("item", "seed").distinct()
-        held = _seeds(rows, whole, "id").join(broadcast_if_small(known, 500_000), "seed")
+        texts = rows.where(F.size("words") == size) if size < INSIDE else rows
+        held = _seeds(texts, whole, "id").join(broadcast_if_small(known, 500_000), "seed")
         found = found.unionByName(held.select("id", "item", F.lit(1.0).alias("overlap")))
     return found.where("id is not null")
 
@@ -67,8 +70,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str =
 
     Returns one row per contaminated document: the id, ``items`` (sorted item
     ids) and ``overlap`` (largest share of an item's words found in line).
-    Items shorter than a seed's window must stand there unchanged, so an item of
-    one word matches every document that uses it.  Null texts hold nothing, null
+    Items shorter than a seed's window must stand there unchanged, and those of
+    under ``INSIDE`` words must be the whole document.  Null texts hold nothing, null
     items match nothing and repeated rows count once.
     """
     items = benchmark.select(F.col(item_id).alias("item"), _words(F.col(item_text)).alias("item_words"))

@@ -25,10 +25,10 @@ from ledgerlens.session import materialize
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of a value that count as near it.
 REACH = 5
-#: Share of a word's uses beside one value that discloses it (one bit is left open), and that removes the word.
-DISCLOSURE, REMOVAL = 0.5, 0.9
-#: Least value of the share's lower confidence bound (two bits left open), and the bound's standard errors.
-SURE, ERRORS = 0.25, 1.645
+#: Share of a word's uses beside one value that discloses it (one bit is left open).
+DISCLOSURE = 0.5
+#: Least values of the share's lower confidence bound to generalise a word (two bits left open) and to remove it, and the bound's standard errors.
+SURE, REMOVAL, ERRORS = 0.25, 0.5, 1.645
 #: Greatest chance that a word's surroundings beside a value are an accident.
 CHANCE = 0.05
 #: Different words that a task counts before it passes the counts on.
@@ -123,7 +123,9 @@ def _lower_bound(share: Column, trials: Column) -> Column:
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """(term, share): words that stand beside one personal value in most of their uses.
+    """(term, removed): words that stand beside one personal value in most of their uses.
+
+    Words with firm evidence are to be removed, the others generalised.
 
     A word used once, beside a value, points to it alone and discloses it; a
     rare word that is also used elsewhere needs more evidence than a frequent
@@ -152,9 +154,9 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     # few values can hold so much of the corpus
     common = pairs.groupBy("value").agg((F.sum("n") / F.lit(max(total, 1))).alias("part")).where(F.col("part") > CHANCE)
     shares = used.where("value is not null").withColumn("share", F.col("n") / F.greatest("uses", "n")).join(F.broadcast(common), "value", "left")
-    sure = _lower_bound(F.col("share"), F.col("places") / F.col("share")) >= SURE
+    bound = _lower_bound(F.col("share"), F.col("places") / F.col("share"))
     meant = F.coalesce(F.pow("part", "places"), F.lit(0.0)) <= CHANCE
-    return materialize(shares.where((F.col("share") >= DISCLOSURE) & sure & meant).select("term", "share"), "terms")
+    return materialize(shares.where((F.col("share") >= DISCLOSURE) & (bound >= SURE) & meant).select("term", (bound >= REMOVAL).alias("removed")), "terms")
 
 
 def _marks(terms: DataFrame) -> bytes:
@@ -188,10 +190,10 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
                 spans = personal_spans(text)
                 base = written(spans)
                 if found:
-                    shares = {f["term"]: f["share"] for f in found}
-                    spans = spans + [("term", *m.span()) for m in _WORD.finditer(text) if m[0].lower() in shares and not any(a < m.end() and m.start() < b for _, a, b in spans)]
+                    terms = {f["term"] for f in found}
+                    spans = spans + [("term", *m.span()) for m in _WORD.finditer(text) if m[0].lower() in terms and not any(a < m.end() and m.start() < b for _, a, b in spans)]
                 counts = [sum(s[0] == k for s in spans) for k in KINDS]
-                clean = None if text is None or not keep_text else sanitised(text, spans, frozenset(f["term"] for f in found or () if f["share"] >= REMOVAL))
+                clean = None if text is None or not keep_text else sanitised(text, spans, frozenset(f["term"] for f in found or () if f["removed"]))
                 out.append((*counts, hashlib.sha256(base.encode()).hexdigest(), written(spans), clean))
             columns = list(zip(*out)) or [()] * 7
             types = [pa.int64()] * 4 + [pa.string()] * 3
@@ -199,7 +201,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
 
     names = [doc_id, "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "text"][: 8 if keep_text else 7]
     schema = f"`{doc_id}` {kind}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string" + ", text string" * keep_text
-    listed = "array<struct<term:string,share:double>>"
+    listed = "array<struct<term:string,removed:boolean>>"
     if disclosed.isEmpty():
         return rows.withColumn("terms", F.lit(None).cast(listed)).mapInArrow(mark, schema)
 
@@ -219,5 +221,5 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(terms, pa.string())], names=["key", "term"])
 
     mine = rows.select("key", "text").mapInArrow(used, "key long, term string").join(broadcast_if_small(disclosed, 500_000), "term")
-    mine = materialize(mine.groupBy("key").agg(F.collect_set(F.struct("term", "share")).alias("terms")), "revealed")
+    mine = materialize(mine.groupBy("key").agg(F.collect_set(F.struct("term", "removed")).alias("terms")), "revealed")
     return rows.join(broadcast_if_small(mine, 100_000), "key", "left").mapInArrow(mark, schema)

@@ -1,9 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
 Each rule compares one share (symbols, capitals, repeated lines, ...) with a
-cutoff.  Labelled documents choose the cutoff per stratum of text length: an
-exact binomial test must show that the rule rejects fewer than ``risk`` of the
-good documents, at a confidence shared out over every cutoff that is tried.
+cutoff.  One half of the good labelled documents tells how unusual every value
+of a share is in texts of that length, and a document is as unusual as its most
+unusual share.  The other half chooses one limit per stratum of length, which
+sets the cutoffs of all rules together: an exact binomial test must show that
+they reject fewer than ``risk`` of the good documents between them, at a
+confidence shared out over every limit that is tried.
 """
 
 from __future__ import annotations
@@ -106,6 +109,24 @@ def fit_cutoffs(counts: list[tuple[int, str, int, bool, int]], risk: float = RIS
     return out
 
 
+def rarity(counts: list[tuple[int, str, int, int]]) -> dict[tuple[int, str], list[int]]:
+    """How unusual each step of a rule is per stratum, from rows (stratum, rule, step, good documents).
+
+    One unit is a twentieth of a halving of the documents at or above the step.
+    """
+    table: dict[tuple[int, str], np.ndarray] = {}
+    for stratum, rule, step, n in counts:
+        table.setdefault((stratum, rule), np.zeros(STEPS + 1))[step] += n
+    tails = {key: (held[::-1].cumsum()[::-1] + 1) / (held.sum() + 1) for key, held in table.items()}
+    return {key: np.minimum(STEPS, np.floor(-20 * np.log2(tail))).astype(int).tolist() for key, tail in tails.items()}
+
+
+def _unusual(levels: dict[tuple[int, str], list[int]]) -> Column:
+    """A document's highest rarity over all rules; 0 where no good document of its stratum is known."""
+    found = [F.when(F.col("stratum") == s, F.get(F.lit(steps), _step(rule))) for (s, rule), steps in sorted(levels.items())]
+    return F.greatest(F.lit(0), F.lit(0), *found)
+
+
 def judged_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", quality: str = "quality", risk: float = RISK) -> DataFrame:
     """Judge every text by fixed rules and by cutoffs learned from ``labels`` (id, quality 0 or 1).
 
@@ -125,13 +146,16 @@ def judged_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     stratum = sum((F.col("n_words") > n).cast("int") for n in STRATA)
     counted = materialize(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(count, schema).withColumn("stratum", stratum), "statistics")
     marked = labels.select(F.col(doc_id).alias("id"), (F.col(quality) == 1).alias("good")).dropna().distinct()
+    labelled = counted.join(marked, "id").withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)))
     steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in _SHARES])).alias("s")
-    rows = counted.join(marked, "id").select("stratum", "good", steps).groupBy("stratum", "s.rule", "s.step", "good").count().collect()
-    cutoffs = fit_cutoffs([(r["stratum"], r["rule"], r["step"], r["good"], r["count"]) for r in rows], risk)
+    seen = labelled.where("good and half = 0").select("stratum", steps).groupBy("stratum", "s.rule", "s.step").count().collect()
+    unusual = _unusual(rarity([tuple(r) for r in seen]))
+    tried = labelled.where("half = 1").groupBy("stratum", unusual.alias("step"), "good").count().collect()
+    limits = fit_cutoffs([(r["stratum"], "all", r["step"], r["good"], r["count"]) for r in tried], risk)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     poor = F.lit(False)
-    for (s, rule), step in sorted(cutoffs.items()):
-        poor = poor | ((F.col("stratum") == s) & (_step(rule) >= step))
+    for (s, _), limit in sorted(limits.items()):
+        poor = poor | ((F.col("stratum") == s) & (unusual >= limit))
     return counted.select(F.col("id").alias(doc_id), *_COUNTS[:5], failed.alias("base_failed"), (~failed & ~poor).alias("kept"))
 
 

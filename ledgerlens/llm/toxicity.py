@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents, chosen by the hash of their id, from which words and weights are learned.
 SAMPLE_DOCS = 12_000
-#: Words a lexicon holds at most, and toxic documents that must share one.
-LEXICON_WORDS, MIN_DOCS = 2000, 5
+#: Documents that must share a word or phrase.
+MIN_DOCS = 5
 #: Least log-odds of a lexicon word, and least standard errors above zero.
 MIN_WEIGHT, MIN_ERRORS = 2.0, 3.0
 
@@ -62,14 +62,21 @@ def folded(text: str | None) -> str:
 
 
 class Lexicon:
-    """Weights of words, and of harmless phrases that take a word's weight back."""
+    """Weights of words, and harmless phrases around them.
 
-    def __init__(self, words: dict[str, float], exceptions: dict[str, float]):
+    A phrase spares the very use of the word that stands in it, once, whatever
+    other phrases that use belongs to.
+    """
+
+    def __init__(self, words: dict[str, float], exceptions: set[str]):
         import ahocorasick
 
         self.machine = ahocorasick.Automaton()
-        for phrase, weight in [*words.items(), *((p, -w) for p, w in exceptions.items())]:
-            self.machine.add_word(f" {phrase} ", weight)
+        for word, weight in words.items():
+            self.machine.add_word(f" {word} ", (weight, 0))
+        for phrase in exceptions:
+            first, second = phrase.split()
+            self.machine.add_word(f" {phrase} ", (None, 0 if second in words else len(second) + 1))
         if words:
             self.machine.make_automaton()
         self.empty = not words
@@ -79,7 +86,14 @@ class Lexicon:
         if self.empty:
             return 1.0, 0.0, 0.0
         plain = folded(text)
-        found = max(0.0, sum(w for _, w in self.machine.iter(plain)))
+        held: dict[int, float] = {}
+        spared = set()
+        for end, (weight, back) in self.machine.iter(plain):
+            if weight is None:
+                spared.add(end - back)
+            else:
+                held[end] = weight
+        found = sum(weight for end, weight in held.items() if end not in spared)
         return (1.0, math.log1p(found), math.log1p(100 * found / len(plain.split()))) if found else (1.0, 0.0, 0.0)
 
 
@@ -94,15 +108,11 @@ def fit_curve(features: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> np.n
     return weights
 
 
-def _weights(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Log-odds of the words that mark toxic documents beyond chance."""
-    out = {}
-    for word, a, b in counts:
-        odds = math.log((a + 0.5) / (toxic - a + 0.5)) - math.log((b + 0.5) / (clean - b + 0.5))
-        error = math.sqrt(1 / (a + 0.5) + 1 / (b + 0.5) + 1 / (toxic - a + 0.5) + 1 / (clean - b + 0.5))
-        if odds >= MIN_WEIGHT and odds >= MIN_ERRORS * error:
-            out[word] = odds
-    return dict(sorted(out.items(), key=lambda x: (-x[1], x[0]))[:LEXICON_WORDS])
+def _log_odds(toxic: int, clean: int) -> tuple[Column, Column]:
+    """How much a term speaks for a toxic document, and the standard error of that."""
+    a, b = F.col("toxic"), F.col("clean")
+    cells = a + 0.5, F.lit(toxic) - a + 0.5, b + 0.5, F.lit(clean) - b + 0.5
+    return F.log(cells[0] * cells[3] / cells[1] / cells[2]), F.sqrt(sum(1 / c for c in cells))
 
 
 def _counted(sample: DataFrame, terms) -> DataFrame:
@@ -119,21 +129,21 @@ def _counted(sample: DataFrame, terms) -> DataFrame:
     return sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learned_lexicon(sample: DataFrame, toxic: int, clean: int) -> tuple[dict[str, float], dict[str, float]]:
-    """Weighted words, and two-word phrases around them that only clean documents share."""
-    shared = _counted(sample, lambda t: set(folded(t).split())).where(F.col("toxic") >= MIN_DOCS)
-    top = shared.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "term").limit(5 * LEXICON_WORDS)
-    words = _weights([tuple(r) for r in top.collect()], toxic, clean)
+def learned_lexicon(sample: DataFrame, toxic: int, clean: int) -> tuple[dict[str, float], set[str]]:
+    """Words that mark toxic documents beyond chance, and two-word phrases around them that only clean documents share."""
+    odds, error = _log_odds(toxic, clean)
+    counts = _counted(sample, lambda t: set(folded(t).split())).where((F.col("toxic") >= MIN_DOCS) & (odds >= MIN_WEIGHT) & (odds >= MIN_ERRORS * error))
+    words = {r["term"]: r["odds"] for r in counts.select("term", odds.alias("odds")).collect()}
 
     def phrases(text: str) -> set[str]:
         found = folded(text).split()
         return {f"{a} {b}" for a, b in zip(found, found[1:]) if (a in words) != (b in words)}
 
     harmless = _counted(sample, phrases).where((F.col("toxic") == 0) & (F.col("clean") >= MIN_DOCS)).collect() if words else []
-    return words, {p: words.get(p.split()[0]) or words[p.split()[1]] for p, _, _ in harmless}
+    return words, {r["term"] for r in harmless}
 
 
-def _features(rows: DataFrame, key: str, kind: str, words: dict[str, float], exceptions: dict[str, float]) -> DataFrame:
+def _features(rows: DataFrame, key: str, kind: str, words: dict[str, float], exceptions: set[str]) -> DataFrame:
     """The three features of every text beside the column ``key``."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerlens.llm import decontamination, language_id, page_text, toxicity
+from ledgerlens.llm import decontamination, language_id, page_text, quality_rules, toxicity
 
 
 def sentence(pick, syllables, n):
@@ -87,6 +88,38 @@ def test_harmless_phrases_outlast_many_toxic_ones(spark):
     assert set(words) == {"grobnik"} and set(exceptions) == {"a grobnik", "grobnik berry"}
 
 
+def test_a_harmless_use_spares_itself_only():
+    # "grobnik" stands for an insult
+    lexicon = toxicity.Lexicon({"grobnik": 3.0}, {"a grobnik", "grobnik berry"})
+    weight = lambda text: round(float(np.expm1(lexicon.features(text)[1])), 6)
+    assert [weight(t) for t in ("a grobnik berry", "a grobnik berry and you grobnik", "grobnik grobnik", "", None)] == [0, 3, 6, 0, 0]
+
+
+def test_short_items_do_not_mark_ordinary_texts(spark):
+    rows = [(1, "Yes, it rains."), (2, "yes"), (3, "Say yes or no"), (4, "what is this thing called")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, "Yes"), (8, "what is this thing called?")], "item_id long, text string")
+    assert {r["doc_id"]: r["items"] for r in decontamination.contaminated_documents(docs, benchmark).collect()} == {2: [7], 4: [8]}
+
+
+def test_all_quality_rules_together_keep_the_bound(spark):
+    """Each rule alone would reject other good documents; together they stay under the risk."""
+    pick = random.Random(12)
+    words = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(500)]
+    rows, labels = [], []
+    for i in range(12000):
+        body, good = pick.choices(words, k=60), i % 6 != 0
+        for kind in range(3) if not good else [pick.randrange(3)] if pick.random() < 0.05 else []:
+            extra = {0: "#*$%", 1: "ABCDEF", 2: ",.;:"}[kind]
+            body = [w + extra if pick.random() < 0.5 else w for w in body]
+        rows.append((i, " ".join(body)))
+        labels.append((i, int(good)))
+    docs, marked = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judged_documents(docs, marked).collect()}
+    good = [kept[i] for i, q in labels if q]
+    assert good.count(False) <= quality_rules.RISK * len(good)
+    assert sum(not kept[i] for i, q in labels if not q) > 1000
+
+
 def test_benchmark_items_with_replaced_words(spark, nothing):
     pick = random.Random(6)
     items = [(i, sentence(pick, ["ka", "to", "mi", "ru", "se", "lo"], 30)) for i in range(5)] + [(9, None), (10, "too short")]
