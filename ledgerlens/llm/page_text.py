@@ -30,39 +30,110 @@ _BLOCK = _CONTAINER | set("address aside blockquote dd details dl dt fieldset fi
 # Elements that a new one of their kind closes.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 # Elements, classes and roles that hold page furniture rather than the article.
-_ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
+_ASIDE = {"nav", "header", "footer", "aside", "button", "dialog", "menu"}
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|menu|nav|navbar|navigation|breadcrumbs?|sidebar|widget|related|"
     r"recommended|share|sharing|social|comments?|disqus|replies|respond|footer|header|masthead|newsletter|subscribe|signup|login|search|popup|modal|complementary|contentinfo)(?=$|[\s_-])", re.I)
 
 
+# Names that tell of an element's surroundings ("has-sidebar"), not of itself, and those of articles.
+_ABOUT = re.compile(r"(?:^|\s)(?:has|with|without|no|is)[-_]\S+", re.I)
+_ARTICLE = re.compile(r"^(?:article|\w+\.(?:\S*[.\s])?(?:article|post|entry|story|hentry)(?:$|[.\s-]))", re.I)
+
+
 class Block(NamedTuple):
-    """A run of text; ``inside`` are the open containers' numbers, ``linked`` its characters in links."""
+    """A run of text in container ``inside`` (-1: none); ``linked`` are its characters in links."""
 
     text: str
-    inside: tuple[int, ...]
+    inside: int
     linked: int
+    in_form: bool
 
 
-def read_page(page: str | None) -> tuple[list[Block], list[str]]:
-    """Text blocks outside page furniture, and the path of every container by number."""
+class Layout:
+    """The containers of a page, each by the one around it and its place in a tree of labels.
+
+    A place is told by the one above it and a label, so that deep pages take no
+    more memory than their elements.
+    """
+
+    def __init__(self) -> None:
+        self.around: list[int] = []
+        self.place: list[int] = []
+        self._places: dict[tuple[int, str], int] = {}
+        self._labels: list[tuple[int, str]] = []
+
+    def below(self, place: int, label: str) -> int:
+        """The place of an element with this label inside ``place`` (-1: the page)."""
+        found = self._places.setdefault((place, label), len(self._labels))
+        if found == len(self._labels):
+            self._labels.append((place, label))
+        return found
+
+    def path(self, place: int) -> str:
+        """Labels from the page down to a place."""
+        labels = []
+        while place >= 0:
+            place, label = self._labels[place]
+            labels.append(label)
+        return "\n".join(reversed(labels))
+
+    def find(self, path: str) -> int | None:
+        """The outermost article on the way to a path's end, or the end itself; None where the page lacks the path."""
+        place, article = -1, None
+        for label in path.split("\n"):
+            place = self._places.get((place, label))
+            if place is None:
+                return None
+            if article is None and _ARTICLE.match(label):
+                article = place
+        return place if article is None else article
+
+    def within(self, place: int) -> list[bool]:
+        """Whether each container is at a place or inside one there."""
+        out: list[bool] = []
+        for around, mine in zip(self.around, self.place):
+            out.append(mine == place or around >= 0 and out[around])
+        return out
+
+
+class _Open(NamedTuple):
+    """An open element; ``inside`` is the container that it is or stands in."""
+
+    tag: str
+    place: int
+    aside: bool
+    inside: int
+    link: bool
+    form: bool
+
+
+def read_page(page: str | None) -> tuple[list[Block], Layout]:
+    """Text blocks outside page furniture, and the page's containers.
+
+    A form is furniture too, unless most of the page's text stands in forms.
+    """
     page, at = page or "", 0
-    stack: list[tuple[str, str, bool, int]] = []  # tag, path, furniture, container number or -1
-    blocks, paths, parts, linked = [], [], [], 0
+    stack: list[_Open] = []
+    layout, parts, linked = Layout(), [], 0
+    blocks: list[Block] = []
+    outside = _Open("", -1, False, -1, False, False)
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             if text := " ".join(html.unescape("".join(parts)).split()):
-                blocks.append(Block(text, tuple(s[3] for s in stack if s[3] >= 0), linked))
+                above = stack[-1] if stack else outside
+                blocks.append(Block(text, above.inside, linked, above.form))
             parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not (stack and stack[-1][2]):
+        above = stack[-1] if stack else outside
+        if text and not above.aside:
             parts.append(text)
-            if any(s[0] == "a" for s in stack):
+            if above.link:
                 linked += len(text)
 
     while found := _TOKEN.search(page, at):
@@ -76,10 +147,10 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
             add(" ")
         if found[1]:
             for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
-                if stack[depth][0] in _CONTAINER and tag not in _BLOCK:
+                if stack[depth].tag in _CONTAINER and tag not in _BLOCK:
                     break
             continue
         if tag in _RAW:
@@ -89,41 +160,53 @@ def read_page(page: str | None) -> tuple[list[Block], list[str]]:
         if tag in _VOID or found[3].endswith("/") and tag not in _BLOCK:
             continue
         for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in _CLOSES.get(tag, ()):
+            if stack[depth].tag in _CLOSES.get(tag, ()):
                 del stack[depth:]
                 break
-            if stack[depth][0] in _BLOCK:
+            if stack[depth].tag in _BLOCK:
                 break
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _CLASS.finditer(found[3])} if found[3] else {}
-        above = stack[-1] if stack else ("", "", False, -1)
-        aside = above[2] or tag in _ASIDE or tag not in ("html", "body") and any(_FURNITURE.search(v) for v in names.values())
-        label = tag + "".join("." + re.sub(r"\d+", "#", c) for c in sorted(names.get("class", "").split()))
-        number = -1
+        above = stack[-1] if stack else outside
+        aside = above.aside or tag in _ASIDE or tag not in ("html", "body") and any(_FURNITURE.search(_ABOUT.sub(" ", v)) for v in names.values())
+        place, inside = above.place, above.inside
+        if tag in _BLOCK:
+            place = layout.below(place, tag + "".join("." + re.sub(r"\d+", "#", c) for c in sorted(names.get("class", "").split())))
         if tag in _CONTAINER:
-            number = len(paths)
-            paths.append(f"{above[1]}/{label}")
-        stack.append((tag, f"{above[1]}/{label}" if tag in _BLOCK else above[1], aside, number))
+            layout.around.append(inside)
+            layout.place.append(place)
+            inside = len(layout.place) - 1
+        stack.append(_Open(tag, place, aside, inside, above.link or tag == "a", above.form or tag == "form"))
     add(page[at:])
     end_block()
-    return blocks, paths
+    in_forms = sum(len(b.text) for b in blocks if b.in_form)
+    if 2 * in_forms <= sum(len(b.text) for b in blocks):
+        blocks = [b for b in blocks if not b.in_form]
+    return blocks, layout
 
 
-def best_path(blocks: list[Block], paths: list[str]) -> str | None:
-    """Path of the container with most text of its own outside links; its parent gets half of it."""
+def best_path(blocks: list[Block], layout: Layout) -> str | None:
+    """Path of the container with most text of its own outside links; the one around it gets half of it."""
     score: Counter[int] = Counter()
-    for text, inside, linked in blocks:
-        for share, number in zip((1, 0.5), reversed(inside)):
-            score[number] += share * max(0, len(text) - 2 * linked)
+    for block in blocks:
+        own = max(0, len(block.text) - 2 * block.linked)
+        if block.inside >= 0:
+            score[block.inside] += own
+            if layout.around[block.inside] >= 0:
+                score[layout.around[block.inside]] += own / 2
     best = max(score.items(), key=lambda s: (s[1], -s[0]), default=(0, 0))
-    return paths[best[0]] if best[1] > 0 else None
+    return layout.path(layout.place[best[0]]) if best[1] > 0 else None
 
 
 def main_text(page: str | None, path: str | None) -> str:
-    """Blocks inside the containers at ``path``; a page without it is read at its own best path."""
-    blocks, paths = read_page(page)
-    if path not in paths or not any(paths[n] == path for b in blocks for n in b.inside):
-        path = best_path(blocks, paths)
-    return "\n".join(b.text for b in blocks if path is None or any(paths[n] == path for n in b.inside))
+    """Blocks inside the containers at ``path``, or in the article around them; a page without it is read at its own best path."""
+    blocks, layout = read_page(page)
+    for wanted in (path, best_path(blocks, layout)):
+        place = None if wanted is None else layout.find(wanted)
+        if place is not None:
+            within = layout.within(place)
+            if found := [b.text for b in blocks if b.inside >= 0 and within[b.inside]]:
+                return "\n".join(found)
+    return "\n".join(b.text for b in blocks)
 
 
 def page_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:

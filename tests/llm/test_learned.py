@@ -150,3 +150,32 @@ def test_main_text_by_host_layout(spark):
     found = {r["page_id"]: r["text"] for r in page_text.page_texts(spark.createDataFrame(rows + odd, "page_id long, url string, html string")).collect()}
     assert found[3] == "Title 3\nBody & more text 3\nSecond line"
     assert [found[i] for i in (10, 11, 12, 13)] == ["", "", "plain words", "left open"]
+
+
+def test_whole_articles_on_unusual_pages(spark):
+    """Made-up pages: names that only mention a sidebar, a form around everything, an article with an inner body."""
+    text = "<p>{0} first words of it</p><p>and many more of them after that</p>"
+    pages = {
+        1: '<body><div class="page has-sidebar">' + text + '</div><div class="sidebar">Links</div></body>',
+        2: '<form id="f"><div class="menu">Home</div><div>' + text + "</div></form>",
+        3: '<article><h1>Title</h1><p>Lead</p><div class="body">' + text + '</div><div class="comments">Nice!</div></article><div>Imprint</div>',
+        4: "<div>" + text + '</div><form><label>Your name</label></form>',
+    }
+    rows = [(10 * i + k, f"http://h{i}.example.org/{k}", page.format("The")) for i, page in pages.items() for k in range(3)]
+    rows += [rows[0], (90, "http://h9.example.org/", "<div>" * 50_000 + "<p>deep down" + "</div>" * 50_000), (91, None, "<article>" + "<p>long</p>" * 50_000)]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows], "page_id long, url string, html string, host string, path int")
+    found = {r["page_id"]: r["text"] for r in page_text.page_texts(table).collect()}
+    body = "The first words of it\nand many more of them after that"
+    assert [found[10 * i + 1] for i in pages] == [body, body, f"Title\nLead\n{body}", body]
+    assert found[90] == "deep down" and found[91] == "\n".join(["long"] * 50_000)
+    assert page_text.page_texts(table).count() == len(rows) and page_text.page_texts(table.where("false")).count() == 0
+
+
+def test_deep_pages_take_little_memory():
+    import tracemalloc
+
+    tracemalloc.start()
+    page_text.read_page("".join(f"<div><p>{i}" for i in range(50_000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
