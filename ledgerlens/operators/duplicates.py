@@ -8,6 +8,8 @@ no name meets those that have merely common letters in common with it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,32 @@ def duplicate_products(products: DataFrame, threshold: float = 0.7) -> DataFrame
         F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(1.0).alias("similarity"),
         F.col("products").alias("products_a"), F.col("products").alias("products_b"))
     return near.join(held("a"), "name_a").join(held("b"), "name_b").select(same.columns).unionByName(same)
+
+
+def merged_products(products: DataFrame) -> DataFrame:
+    """``id`` and ``kept_id`` of the active products that share their clean name and unit with others.
+
+    The lowest id of such a group is kept; its own row names itself.
+    """
+    named = products.filter(F.col("active")).select("id", clean_name(F.col("name")).alias("name"), "unit").filter(F.col("name") != "")
+    groups = named.groupBy("name", "unit").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    return named.join(groups, ["name", "unit"]).select("id", "kept_id")
+
+
+def merge_catalog(products: DataFrame, merged: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The catalog after a merge: kept products hold the joint stock, the others none and are inactive."""
+    stock = products.join(merged, "id").groupBy("kept_id").agg(F.sum(F.col("quantity").cast("long")).alias("_stock"))
+    joined = products.join(merged, "id", "left").join(stock, "kept_id", "left")
+    kept, touched = F.col("id") == F.col("kept_id"), F.col("kept_id").isNotNull()
+    return joined.withColumns({
+        "quantity": F.when(kept, F.col("_stock")).when(touched, 0).otherwise(F.col("quantity")),
+        "active": F.when(touched, kept).otherwise(F.col("active")),
+        "updated_at": F.when(touched, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at")),
+    }).select(products.columns)
+
+
+def merge_ledger(movements: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ledger with the movements of merged products under the kept ones."""
+    to = merged.select(F.col("id").alias("product_id"), "kept_id")
+    return (movements.join(to, "product_id", "left")
+            .withColumn("product_id", F.coalesce("kept_id", "product_id")).select(movements.columns))

@@ -247,3 +247,48 @@ def abc_classification(products: DataFrame, movements: DataFrame, as_of: dt.date
         "id", "code", "issued_value", F.col("position").cast("long").alias("position"),
         (share if total else F.lit(None).cast("double")).alias("cumulative_share"),
         F.when(before(limits[0]), "A").when(before(limits[1]), "B").otherwise("C").alias("class"))
+
+
+def stock_age(products: DataFrame, movements: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The receipts that the stock on hand still comes from, first in, first out, with their age and value.
+
+    What is on hand came in last, so receipts supply it from the newest back.
+    Daily sums tell on which day a product's stock is used up; only the receipts
+    of that day have to be taken one by one.  Stock without a receipt has a row
+    of its own.
+    """
+    held = products.filter(F.col("active") & (F.col("quantity") > 0)).select(
+        F.col("id").alias("product_id"), F.col("quantity").cast("long").alias("stock"), "unit_cost")
+    receipts = (movements.filter((F.col("kind") == ENTRADA) & (F.col("quantity") > 0) & (F.col("created_at") <= _ts(as_of)))
+                .select("product_id", "id", "created_at", F.col("quantity").cast("long").alias("units"), F.to_date("created_at").alias("day")))
+    newer_days = Window.partitionBy("product_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = receipts.groupBy("product_id", "day").agg(F.sum("units").alias("day_units")).withColumn(
+        "newer", F.coalesce(F.sum("day_units").over(newer_days), F.lit(0)))
+    needed = days.join(held, "product_id").filter(F.col("newer") < F.col("stock"))
+    newer = (Window.partitionBy("product_id", "day").orderBy(F.desc("created_at"), F.desc("id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    left = F.least("units", F.col("stock") - F.col("newer") - F.coalesce(F.sum("units").over(newer), F.lit(0)))
+    supplied = (receipts.join(needed, ["product_id", "day"]).withColumn("units_left", left).filter(F.col("units_left") > 0)
+                .select("product_id", F.col("id").alias("movement_id"), F.col("created_at").alias("received_at"), "units_left", "unit_cost"))
+    known = receipts.groupBy("product_id").agg(F.sum("units").alias("known"))
+    rest = F.col("stock") - F.coalesce(F.col("known"), F.lit(0))
+    unknown = held.join(known, "product_id", "left").filter(rest > 0).select(
+        "product_id", F.lit(None).cast("long").alias("movement_id"), F.lit(None).cast("timestamp").alias("received_at"),
+        rest.alias("units_left"), "unit_cost")
+    age = F.floor((F.unix_micros(_ts(as_of)) - F.unix_micros("received_at")) / F.lit(86_400_000_000)).cast("int")
+    return supplied.unionByName(unknown).select(
+        "product_id", "movement_id", "received_at", age.alias("age_days"), "units_left",
+        (F.col("units_left") * F.col("unit_cost")).cast("decimal(31,2)").alias("stock_value"))
+
+
+def forecast_demand(products: DataFrame, movements: DataFrame, as_of: dt.datetime, horizon: int = 7, weeks: int = 3) -> DataFrame:
+    """Units of each active product expected to be issued in the next ``horizon`` days.
+
+    The rate of the last ``weeks`` weeks is carried on; issues from ``as_of`` on play no part.
+    """
+    past = movements.filter((F.col("kind") == SAIDA) & (F.col("created_at") < _ts(as_of))
+                            & (F.col("created_at") >= _ts(as_of - dt.timedelta(weeks=weeks))))
+    issued = past.groupBy("product_id").agg(F.sum(F.col("quantity").cast("long")).alias("units"))
+    expected = F.coalesce(F.col("units"), F.lit(0)) * F.lit(horizon / (7 * weeks))
+    active = products.filter(F.col("active")).select(F.col("id").alias("product_id"))
+    return active.join(issued, "product_id", "left").select("product_id", expected.alias("forecast_units"))

@@ -425,3 +425,22 @@ def merge_samples(old: DataFrame, new: DataFrame) -> DataFrame:
     best = side(old, 0).unionByName(side(new, 1)).groupBy("metric", "_entries", "ts").agg(
         F.max(F.struct("side", "value"))["value"].alias("value"))
     return best.select("metric", render_labels(F.map_from_entries("_entries")).alias("series"), "ts", "value")
+
+
+def rollup_samples(samples: DataFrame) -> DataFrame:
+    """Every series by hour: samples, their least, greatest, mean and last value, and a counter's growth.
+
+    Growth counts from the sample before, whichever hour holds it, and from
+    zero after a restart, so that hours in a row add up.  Only metrics named
+    ``*_total`` are counters.
+    """
+    entries = F.array_sort(F.map_entries("labels")).alias("_entries")
+    rows = (samples.filter(~F.isnan("value")).select("metric", entries, "ts", "value")
+            .groupBy("metric", "_entries", "ts").agg(F.max("value").alias("value")))
+    before = F.lag("value").over(Window.partitionBy("metric", "_entries").orderBy("ts"))
+    growth = F.when(F.col("value") < before, F.col("value")).otherwise(F.coalesce(F.col("value") - before, F.lit(0.0)))
+    hours = rows.withColumn("growth", growth).groupBy("metric", "_entries", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.max_by("value", "ts").alias("last_value"), F.sum("growth").alias("growth"))
+    return hours.select("metric", render_labels(F.map_from_entries("_entries")).alias("series"), "hour", "samples", "min_value",
+                        "max_value", "mean_value", "last_value", F.when(F.col("metric").endswith("_total"), F.col("growth")).alias("increase"))

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, changes, creation, quality, reports
+from ledgerlens.operators import audit, changes, creation, duplicates, quality, reports
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
 from ledgerlens.session import checkpoint_root, fresh_folder, materialize
@@ -83,6 +83,14 @@ def abc_classification_job(spark, tables_dir, as_of: dt.datetime = AS_OF, days:
     return reports.abc_classification(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements"), as_of, days)
 
 
+def stock_age_job(spark, tables_dir, as_of: dt.datetime = AS_OF):
+    return reports.stock_age(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements"), as_of)
+
+
+def forecast_demand_job(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026, 3, 24, tzinfo=dt.timezone.utc)):
+    return reports.forecast_demand(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements"), as_of)
+
+
 def export_movements_json_job(spark, tables_dir):
     """Export the ledger as dated JSON lines and summarize what was written.
 
@@ -316,6 +324,19 @@ def apply_product_changes_job(spark, tables_dir, as_of: dt.datetime = AS_OF, act
     return spark.read.parquet(f"{out}/products")
 
 
+def merge_products_job(spark, tables_dir, as_of: dt.datetime = AS_OF, actor: str = DB_ROLE):
+    """Merge products entered twice: publish the catalog, the ledger and audit rows; return the products of every group."""
+    prods, moves = _t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements")
+    merged = materialize(duplicates.merged_products(prods), "merged-products")
+    after = duplicates.merge_catalog(prods, merged, as_of)
+    folder = _publish_outputs(spark, "merge-products", products=after, movements=duplicates.merge_ledger(moves, merged),
+                              audit=audit.audit_snapshot_diff(prods, after, merged.select("id"), audit.PRODUCTS_TABLE, as_of, actor))
+    counts = spark.read.parquet(f"{folder}/movements").groupBy(F.col("product_id").alias("id")).agg(F.count(F.lit(1)).alias("movements"))
+    return (merged.join(spark.read.parquet(f"{folder}/products"), "id").join(counts, "id", "left")
+            .select("id", "kept_id", "active", F.col("quantity").cast("long").alias("quantity"),
+                    F.coalesce("movements", F.lit(0)).alias("movements")))
+
+
 def stamp_updated_rows_job(spark, tables_dir, as_of: dt.datetime = AS_OF):
     return changes.stamp_updated_rows(_t(spark, tables_dir, "products"),
                                       _t(spark, tables_dir, "product_requests"), as_of)

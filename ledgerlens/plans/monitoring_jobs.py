@@ -9,13 +9,14 @@ ranges; pass a different ``Grid`` to the operators for those).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import http_log, timeseries as ts
 from ledgerlens.operators.timeseries import Grid, Matcher
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import checkpoint_root, fresh_folder
 from ledgerlens.sources import scrapes
 from ledgerlens.sources.sinks import write_table
 from ledgerlens.sources.tables import read_table
@@ -216,3 +217,13 @@ def fleet_overview_job(spark, tables_dir):
 
 def route_latency_slo_job(spark, tables_dir):
     return http_log.route_latency_slo(_requests(spark, tables_dir))
+
+
+def rollup_samples_job(spark, tables_dir):
+    """Roll the samples up by hour; a run over the same tables replaces the dates that it writes."""
+    folder = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/rollup-{folder}"
+    rolled = ts.rollup_samples(_samples(spark, tables_dir))
+    (rolled.withColumn("date", F.to_date("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
+    return spark.read.parquet(path).select(rolled.columns)

@@ -134,3 +134,15 @@ def test_names_as_patterns_without_fixed_letters(spark):
     requests = spark.createDataFrame([(i, n, None) for i, n in enumerate(names)], "seq long, name string, color string")
     taken = {r["seq"] for r in changes.insert_categories(stored, requests).filter("outcome = 'duplicate_name'").collect()}
     assert taken == {0, 1, 3, 4, 5, 7}
+
+
+def test_forecast_beats_guessing_nothing_and_ignores_the_future(spark, sf001):
+    products, movements = (read_table(spark, sf001, n) for n in ("products", "movements"))
+    as_of = dt.datetime(2026, 3, 24, tzinfo=UTC)
+    found = {r["product_id"]: r["forecast_units"] for r in reports.forecast_demand(products, movements, as_of).collect()}
+    past = movements.filter(F.col("created_at") < F.lit(as_of))
+    assert found == {r["product_id"]: r["forecast_units"] for r in reports.forecast_demand(products, past, as_of).collect()}
+    week = movements.filter((F.col("kind") == "saida") & (F.col("created_at") >= F.lit(as_of)) & (F.col("created_at") < F.lit(as_of + dt.timedelta(days=7))))
+    actual = {r["product_id"]: r["n"] for r in week.groupBy("product_id").agg(F.sum("quantity").alias("n")).collect()}
+    assert found.keys() == {r["id"] for r in products.filter("active").collect()} and min(found.values()) == 0
+    assert sum(abs(v - actual.get(i, 0)) for i, v in found.items()) < sum(actual.get(i, 0) for i in found)
