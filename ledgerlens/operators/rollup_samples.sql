@@ -1,7 +1,7 @@
 -- Samples of every series by hour, with the growth of counters.
 WITH rows AS (
   SELECT metric, array_to_string(list_transform(list_sort(map_keys(labels)), lambda k: k || '="' || coalesce(labels[k], '') || '"'), ',') AS series, ts, max(value) AS value
-  FROM samples WHERE NOT isnan(value) GROUP BY ALL),
+  FROM samples WHERE NOT isnan(CAST(CAST(value AS VARCHAR) AS DOUBLE)) GROUP BY ALL),
 grown AS (SELECT *, lag(value) OVER (PARTITION BY metric, series ORDER BY ts) AS before FROM rows)
 SELECT metric, series, date_trunc('hour', ts) AS hour, count(*) AS samples, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
        arg_max(value, ts) AS last_value,
