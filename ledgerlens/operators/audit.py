@@ -245,6 +245,18 @@ def record_history(audit_log: DataFrame, table_name: str, record_id: int) -> Dat
     return numbered.select("version", "id", "action", "created_at", "actor", "quantity")
 
 
+def product_states(audit_log: DataFrame) -> DataFrame:
+    """Product changes with the state each ``left`` and the one it ``found``.
+
+    A state holds the row image, null where the product was absent; a change
+    whose image is missing has no state at all.
+    """
+    action, new, old = F.col("action"), F.col("new_data"), F.col("old_data")
+    left = F.when((action == "DELETE") | new.isNotNull(), F.struct(F.when(action != "DELETE", new).alias("image")))
+    found = F.when((action == "INSERT") | old.isNotNull(), F.struct(F.when(action != "INSERT", old).alias("image")))
+    return audit_log.filter(F.col("table_name") == PRODUCTS_TABLE).withColumns({"left": left, "found": found})
+
+
 def restore_products_as_of(audit_log: DataFrame, products: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The product catalog as it stood at a past moment, read from the log's row images.
 
@@ -254,15 +266,12 @@ def restore_products_as_of(audit_log: DataFrame, products: DataFrame, as_of: dt.
     was there by then.  One reduction per product keeps a busy one's images from
     being gathered.
     """
-    log = audit_log.filter(F.col("table_name") == PRODUCTS_TABLE)
+    log = product_states(audit_log)
     order, early = F.struct("created_at", "id"), F.col("created_at") <= _ts(as_of)
-    left = F.when(F.col("action") != "DELETE", F.col("new_data"))
-    found = F.when(F.col("action") != "INSERT", F.col("old_data"))
-    told_before = early & ((F.col("action") == "DELETE") | F.col("new_data").isNotNull())
-    told_after = ~early & ((F.col("action") == "INSERT") | F.col("old_data").isNotNull())
+    told_before, told_after = early & F.col("left").isNotNull(), ~early & F.col("found").isNotNull()
     states = log.filter(told_before | told_after).groupBy(F.col("record_id").alias("id")).agg(
-        F.max_by(F.struct(left.alias("image")), F.when(told_before, order)).alias("before"),
-        F.min_by(F.struct(found.alias("image")), F.when(told_after, order)).alias("after"))
+        F.max_by("left", F.when(told_before, order)).alias("before"),
+        F.min_by("found", F.when(told_after, order)).alias("after"))
     image = F.when(F.col("before").isNotNull(), F.col("before.image")).otherwise(F.col("after.image"))
 
     keys = [(name, key) for name, key in PRODUCT_IMAGE_KEYS if name != "id"]

@@ -22,11 +22,11 @@ SLOW_SECONDS = 1.0
 SERIES_KEYS = ["instance", "method", "path", "status"]
 
 
-def _distinct(requests: DataFrame) -> DataFrame:
+def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct()
 
 
-def _is_5xx():
+def is_5xx():
     return (F.col("status") >= 500) & (F.col("status") <= 599)
 
 
@@ -44,7 +44,7 @@ def request_counters(requests: DataFrame, start: dt.datetime, end: dt.datetime,
     last = int((end - start) // interval)
     k = F.greatest(F.lit(0).cast("bigint"),
                    F.ceil((F.unix_micros("ts") - F.lit(start_us)) / F.lit(step_us)).cast("bigint"))
-    per_step = (_distinct(requests).withColumn("k", k).filter(F.col("k") <= last)
+    per_step = (distinct_requests(requests).withColumn("k", k).filter(F.col("k") <= last)
                 .groupBy(*SERIES_KEYS, "k").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy(*SERIES_KEYS).orderBy("k")
     running = per_step.select(
@@ -61,7 +61,7 @@ def latency_histogram(requests: DataFrame) -> DataFrame:
     """Cumulative counts at each latency bound (inclusive) and +Inf per method and path."""
     d = F.col("duration_s")
     aggs = [F.count_if(d <= F.lit(b)).alias(f"b{i}") for i, (b, _) in enumerate(LATENCY_BOUNDS)]
-    per = _distinct(requests).groupBy("method", "path").agg(
+    per = distinct_requests(requests).groupBy("method", "path").agg(
         *aggs, F.sum(d).alias("sum_s"), F.count(F.lit(1)).alias("total"))
     pairs = ", ".join(f"'{lbl}', b{i}" for i, (_, lbl) in enumerate(LATENCY_BOUNDS))
     return per.selectExpr("method", "path", "sum_s", "total",
@@ -72,14 +72,14 @@ def latency_histogram(requests: DataFrame) -> DataFrame:
 
 def slow_requests(requests: DataFrame, threshold: float = SLOW_SECONDS) -> DataFrame:
     """Distinct requests that took strictly longer than the threshold."""
-    return _distinct(requests.filter(F.col("duration_s") > F.lit(threshold)))
+    return distinct_requests(requests.filter(F.col("duration_s") > F.lit(threshold)))
 
 
 def hourly_request_stats(requests: DataFrame, threshold: float = SLOW_SECONDS) -> DataFrame:
     """Per UTC hour and instance: requests, 5xx errors, slow requests and error percent."""
-    return (_distinct(requests)
+    return (distinct_requests(requests)
             .groupBy(F.date_trunc("hour", "ts").alias("hour"), "instance")
-            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_is_5xx()).alias("errors_5xx"),
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_5xx()).alias("errors_5xx"),
                  F.count_if(F.col("duration_s") > F.lit(threshold)).alias("slow"))
             .withColumn("error_percent", F.col("errors_5xx") * 100.0 / F.col("requests")))
 
@@ -91,7 +91,7 @@ def request_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> Dat
     costs bounded memory; its rank error is at most 1/accuracy of the count.
     """
     q = F.percentile_approx("duration_s", [0.95, 0.99], accuracy)
-    return (_distinct(requests).groupBy("method", "path")
+    return (distinct_requests(requests).groupBy("method", "path")
             .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
             .select("method", "path", "requests", F.col("_q")[0].alias("p95_s"),
                     F.col("_q")[1].alias("p99_s")))
@@ -99,7 +99,7 @@ def request_latency_quantiles(requests: DataFrame, accuracy: int = 10000) -> Dat
 
 def route_latency_slo(requests: DataFrame, objective: float = SLOW_SECONDS, target: float = 0.99) -> DataFrame:
     """Per path and hour: the share of requests within a latency objective, and whether it misses the target."""
-    per = _distinct(requests).groupBy("path", F.date_trunc("hour", "ts").alias("hour")).agg(
+    per = distinct_requests(requests).groupBy("path", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("duration_s") <= F.lit(objective)).alias("within"))
     return (per.withColumn("share", F.col("within") / F.col("requests"))
             .withColumn("missed", F.col("share") < F.lit(target)))

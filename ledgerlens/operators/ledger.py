@@ -21,6 +21,9 @@ from ledgerlens.operators.ordering import chunked_lag, default_chunks, quantile_
 
 ACCEPTED, INVALID, NOT_FOUND, INSUFFICIENT = "accepted", "invalid", "not_found", "insufficient_stock"
 
+# What an initial load writes into its receipts.
+OPENING_REASON, OPENING_ACTOR = "Estoque inicial", "sistema"
+
 ACCEPTED_COLUMNS = ["id", "product_id", "kind", "quantity", "quantity_before", "quantity_after",
                     "reason", "actor", "created_at"]
 
@@ -149,7 +152,7 @@ def opening_movements(products: DataFrame) -> DataFrame:
     return products.filter(F.col("quantity") > 0).select(
         F.col("id").alias("product_id"), F.lit(ENTRADA).alias("kind"), "quantity",
         F.lit(0).alias("quantity_before"), F.col("quantity").alias("quantity_after"),
-        F.lit("Estoque inicial").alias("reason"), F.lit("sistema").alias("actor"))
+        F.lit(OPENING_REASON).alias("reason"), F.lit(OPENING_ACTOR).alias("actor"))
 
 
 def newest_movement(movements: DataFrame, *fields: str) -> DataFrame:

@@ -427,6 +427,20 @@ def merge_samples(old: DataFrame, new: DataFrame) -> DataFrame:
     return best.select("metric", render_labels(F.map_from_entries("_entries")).alias("series"), "ts", "value")
 
 
+def with_previous(samples: DataFrame) -> DataFrame:
+    """One value per series and time, the highest, with the series' ``previous`` value; NaN counts as no sample."""
+    entries = F.array_sort(F.map_entries("labels")).alias("_entries")
+    rows = (samples.filter(~F.isnan("value")).select("metric", entries, "ts", "value")
+            .groupBy("metric", "_entries", "ts").agg(F.max("value").alias("value")))
+    return rows.withColumn("previous", F.lag("value").over(Window.partitionBy("metric", "_entries").orderBy("ts")))
+
+
+def counter_growth() -> Column:
+    """Growth of a counter since its ``previous`` value, or since zero after a restart; a first sample adds nothing."""
+    value, previous = F.col("value"), F.col("previous")
+    return F.when(value < previous, value).otherwise(F.coalesce(value - previous, F.lit(0.0)))
+
+
 def rollup_samples(samples: DataFrame) -> DataFrame:
     """Every series by hour: samples, their least, greatest, mean and last value, and a counter's growth.
 
@@ -434,13 +448,40 @@ def rollup_samples(samples: DataFrame) -> DataFrame:
     zero after a restart, so that hours in a row add up.  Only metrics named
     ``*_total`` are counters.
     """
-    entries = F.array_sort(F.map_entries("labels")).alias("_entries")
-    rows = (samples.filter(~F.isnan("value")).select("metric", entries, "ts", "value")
-            .groupBy("metric", "_entries", "ts").agg(F.max("value").alias("value")))
-    before = F.lag("value").over(Window.partitionBy("metric", "_entries").orderBy("ts"))
-    growth = F.when(F.col("value") < before, F.col("value")).otherwise(F.coalesce(F.col("value") - before, F.lit(0.0)))
-    hours = rows.withColumn("growth", growth).groupBy("metric", "_entries", F.date_trunc("hour", "ts").alias("hour")).agg(
+    rows = with_previous(samples)
+    hours = rows.withColumn("growth", counter_growth()).groupBy("metric", "_entries", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"), F.max_by("value", "ts").alias("last_value"), F.sum("growth").alias("growth"))
     return hours.select("metric", render_labels(F.map_from_entries("_entries")).alias("series"), "hour", "samples", "min_value",
                         "max_value", "mean_value", "last_value", F.when(F.col("metric").endswith("_total"), F.col("growth")).alias("increase"))
+
+
+def daily_latency_percentiles(samples: DataFrame, metric: str = "app_http_request_duration_seconds_bucket") -> DataFrame:
+    """Median, 95th and 99th percentile latency per UTC date, method and path, from histogram samples.
+
+    A bucket counts requests up to its bound ``le``.  Its growth over the day is
+    summed over all instances, and a percentile lies between the bounds of the
+    bucket that reaches its rank, in proportion.  Beyond the last finite bound
+    that bound is the answer.
+    """
+    at = lambda name: F.try_element_at(F.map_from_entries("_entries"), F.lit(name))
+    route = ["date", "method", "path"]
+    grown = with_previous(samples.filter(F.col("metric") == metric)).select(
+        F.to_date("ts").alias("date"), at("method").alias("method"), at("path").alias("path"),
+        at("le").try_cast("double").alias("le"), counter_growth().alias("growth"))
+    buckets = grown.filter(F.col("le").isNotNull() & ~F.isnan("le")).groupBy(*route, "le").agg(F.sum("growth").alias("growth"))
+    # a route and day has one row per bound from here on
+    rising = Window.partitionBy(*route).orderBy("le")
+    counts = buckets.withColumn("count", F.max("growth").over(rising))
+    whole = F.max(F.when(F.col("le") == float("inf"), F.col("count"))).over(Window.partitionBy(*route))
+    counts = counts.withColumns({"lower": F.lag("le").over(rising), "below": F.coalesce(F.lag("count").over(rising), F.lit(0.0)),
+                                 "requests": whole}).filter(F.col("requests") > 0)
+
+    def percentile(q: float) -> Column:
+        rank, lower = F.lit(q) * F.col("requests"), F.coalesce("lower", F.lit(0.0))
+        inside = lower + (F.col("le") - lower) * (rank - F.col("below")) / (F.col("count") - F.col("below"))
+        value = F.when(F.col("le") == float("inf"), F.col("lower")).when(F.col("count") >= rank, inside)
+        return F.min_by(value, F.when(F.col("count") >= rank, F.col("le")))
+
+    return counts.groupBy(*route, "requests").agg(
+        percentile(0.5).alias("p50_s"), percentile(0.95).alias("p95_s"), percentile(0.99).alias("p99_s"))

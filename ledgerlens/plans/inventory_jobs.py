@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, changes, creation, duplicates, quality, reports
+from ledgerlens.operators import audit, changes, costs, creation, duplicates, quality, reports
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.plans.ledger_jobs import AS_OF, DB_ROLE
 from ledgerlens.session import checkpoint_root, fresh_folder, materialize
@@ -91,6 +91,10 @@ def forecast_demand_job(spark, tables_dir, as_of: dt.datetime = dt.datetime(2026
     return reports.forecast_demand(_t(spark, tables_dir, "products"), _t(spark, tables_dir, "movements"), as_of)
 
 
+def cost_of_issues_job(spark, tables_dir):
+    return costs.cost_of_issues(_t(spark, tables_dir, "movements"), _t(spark, tables_dir, "products"), _t(spark, tables_dir, "audit_log"))
+
+
 def export_movements_json_job(spark, tables_dir):
     """Export the ledger as dated JSON lines and summarize what was written.
 

@@ -15,11 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import ledger
+from ledgerlens.operators import ledger, repair
 from ledgerlens.operators.audit import audit_postings
 from ledgerlens.session import fresh_folder, materialize
 from ledgerlens.sources.payloads import ingest_movement_payloads, payload_movement_requests
-from ledgerlens.sources.sinks import path_exists, publish, write_table
+from ledgerlens.sources.sinks import path_exists, publish, read_current, write_table
 from ledgerlens.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
@@ -118,6 +118,16 @@ def ledger_chain_breaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.ledger_chain_breaks(read_table(spark, tables_dir, "movements"))
 
 
+def repair_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the repaired ledger as a new version, with the dropped rows in a table of their own."""
+    movements = read_table(spark, tables_dir, "movements")
+    root = fresh_folder(spark, "repaired-ledger")
+    write_table(repair.repair_ledger(movements), f"{root}/v1/movements")
+    write_table(repair.repeated_openings(movements), f"{root}/v1/dropped")
+    publish(spark, root, "v1")
+    return read_current(spark, root, "movements").select("id", "product_id", "quantity_before", "quantity_after", "changed")
+
+
 def post_incrementally(spark: SparkSession, products: DataFrame, requests: DataFrame, root: str,
                        boundaries: list[int], as_of: dt.datetime = AS_OF) -> DataFrame:
     """Post consecutive seq ranges as batches, each on the previous closing snapshot.

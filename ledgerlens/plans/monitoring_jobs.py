@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import http_log, timeseries as ts
+from ledgerlens.operators import http_log, incidents, timeseries as ts
 from ledgerlens.operators.timeseries import Grid, Matcher
 from ledgerlens.session import checkpoint_root, fresh_folder
 from ledgerlens.sources import scrapes
@@ -219,6 +219,14 @@ def route_latency_slo_job(spark, tables_dir):
     return http_log.route_latency_slo(_requests(spark, tables_dir))
 
 
+def incident_report_job(spark, tables_dir):
+    return incidents.incident_report(_requests(spark, tables_dir), _samples(spark, tables_dir))
+
+
+def scraped_latency_percentiles_job(spark, tables_dir):
+    return ts.daily_latency_percentiles(scrapes.ingest_scrapes(read_table(spark, tables_dir, "scrape_pages")))
+
+
 def rollup_samples_job(spark, tables_dir):
     """Roll the samples up by hour; a run over the same tables replaces the dates that it writes."""
     folder = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
