@@ -2,15 +2,16 @@
 
 Every task keeps one array: how many of its open sequences stand at each fill
 level.  A document's last partial window goes to the level where the sum of the
-squared counts ends smallest, which keeps many different levels open and so
-nearly always a place where the next document fits exactly.
+squared counts ends smallest, which keeps different levels open and few
+sequences at each.  Levels are a sixteenth of a window wide, so a task holds
+some dozen open sequences, however many documents it packs; a document that
+overshoots its sequence is cut, and its end is placed anew.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,10 @@ from ledgerlens.llm.words import split_words, text_bytes, text_slices
 
 WINDOW = 4096
 END_ID = 2
+#: Fill levels of a window.
+LEVELS = 16
+#: What cutting a document adds to the change of the sum of squares.
+CUT_COST = 2
 #: Distinct words whose ids a worker remembers before it starts afresh.
 KNOWN_WORDS = 2_000_000
 
@@ -82,33 +87,52 @@ class Packer:
     """Open sequences of one task by fill level; pieces are (document, start, ids, document's length)."""
 
     def __init__(self, window: int):
-        self.window, self.count = window, np.zeros(window + 1, np.int64)
-        self.open: dict[int, list[list]] = defaultdict(list)
+        self.window, self.step = window, -(-window // LEVELS)
+        self.count = [0] * LEVELS
+        self.open: list[list[tuple[int, list]]] = [[] for _ in range(LEVELS)]
+
+    def place(self, size: int) -> int | None:
+        """The level whose newest sequence should take ``size`` ids, fewer than a window; None opens a new one.
+
+        It is the place that leaves the sum of the squared counts smallest.  What
+        doesn't fit counts as a sequence of its own and, being a cut, costs extra.
+        """
+        count, step, window = self.count, self.step, self.window
+        best, least = None, 2 * count[size // step] + 1
+        for level, sequences in enumerate(self.open):
+            if sequences:
+                end = sequences[-1][0] + size
+                change = 1 - 2 * count[level]
+                if end > window:
+                    change += 2 * count[(end - window) // step] + 1 + CUT_COST
+                elif end < window:
+                    change = change + 2 * count[end // step] + 1 if end // step != level else 0
+                if change < least:
+                    best, least = level, change
+        return best
 
     def add(self, doc, ids: np.ndarray) -> Iterator[list]:
         """Place a document; gives every sequence that became full."""
-        cut = len(ids) - len(ids) % self.window
-        for start in range(0, cut, self.window):
-            yield [(doc, start, ids[start : start + self.window], len(ids))]
-        if size := len(ids) - cut:
-            room = self.count[: self.window - size + 1]
-            change = self.count[size:] - room
-            change[-1] = -room[-1]
-            change = np.where(room > 0, change, self.window * len(self.count))
-            change[0] = self.count[size] + 1
-            level = int(change.argmin()) if size < self.window else 0
-            sequence = self.open[level].pop() if level else []
-            sequence.append((doc, cut, ids[cut:], len(ids)))
-            self.count[level] -= level > 0
-            if level + size == self.window:
+        start, total = len(ids) - len(ids) % self.window, len(ids)
+        for at in range(0, start, self.window):
+            yield [(doc, at, ids[at : at + self.window], total)]
+        while start < total:
+            level = self.place(total - start)
+            fill, sequence = (0, []) if level is None else self.open[level].pop()
+            if level is not None:
+                self.count[level] -= 1
+            part = ids[start : start + self.window - fill]
+            sequence.append((doc, start, part, total))
+            start, fill = start + len(part), fill + len(part)
+            if fill == self.window:
                 yield sequence
             else:
-                self.count[level + size] += 1
-                self.open[level + size].append(sequence)
+                self.count[fill // self.step] += 1
+                self.open[fill // self.step].append((fill, sequence))
 
     def close(self) -> Iterator[list]:
-        """Cut the open sequences into full ones; what is left over into powers of two, which need no padding."""
-        rest = [p for level in sorted(self.open, reverse=True) for sequence in self.open[level] for p in sequence]
+        """Cut the few sequences still open into full ones; what is left over into powers of two, which need no padding."""
+        rest = [p for sequences in reversed(self.open) for _, sequence in sequences for p in sequence]
         left = sum(len(p[2]) for p in rest)
         sequence, room = [], 0
         for doc, start, ids, total in rest:
