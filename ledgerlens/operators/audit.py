@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.changes import (UPDATE_FIELDS, insert_categories, product_change_events)
+from ledgerlens.operators.changes import (UPDATE_FIELDS, apply_product_changes, insert_categories,
+                                          product_change_events)
 from ledgerlens.operators.ledger import ledger_outcomes, accepted_movements
 from ledgerlens.operators.ordering import chunked_lag, default_chunks, number_rows, quantile_chunk
+from ledgerlens.session import materialize
 
 PRODUCTS_TABLE, CATEGORIES_TABLE = "produtos", "categorias"
+# Keeps the record ids of stock postings apart from those of product requests with the same seq.
+POSTINGS = "movimentos"
 # Stored product columns and their names inside audit images.
 PRODUCT_IMAGE_KEYS = [("id", "id"), ("code", "codigo"), ("name", "nome"),
                       ("description", "descricao"), ("category_id", "categoria_id"),
@@ -73,13 +77,17 @@ def audit_products(products: DataFrame, categories: DataFrame, product_requests:
                    movement_requests: DataFrame, as_of: dt.datetime, actor: str) -> DataFrame:
     """Audit records for every product change and stock posting of a batch.
 
-    Catalog changes (inserts, updates, deactivations) in seq order, then one
-    UPDATE per accepted stock posting of the movement batch, which runs
-    against the stored snapshot as the ledger does.
+    Catalog changes (inserts, updates, deactivations) come first, in seq order,
+    then one UPDATE per accepted stock posting.  Postings meet the catalog that
+    the changes leave, so every record starts from the image that the product's
+    record before it ends with.
     """
-    posted = accepted_movements(ledger_outcomes(products, movement_requests))
-    return (audit_product_changes(products, categories, product_requests, as_of, actor)
-            .unionByName(audit_postings(products, posted, as_of, actor)))
+    created, applied = product_change_events(products, categories, product_requests)
+    resolved = materialize(created, "created-products"), materialize(applied, "applied-changes")
+    changed = materialize(apply_product_changes(products, categories, product_requests, as_of, resolved), "changed-products")
+    posted = accepted_movements(ledger_outcomes(changed, movement_requests))
+    return (audit_product_changes(products, categories, product_requests, as_of, actor, resolved)
+            .unionByName(audit_postings(changed, posted, as_of, actor)))
 
 
 def audit_product_changes(products: DataFrame, categories: DataFrame, product_requests: DataFrame,
@@ -162,12 +170,12 @@ def audit_postings(products: DataFrame, accepted: DataFrame, as_of: dt.datetime,
                    actor: str, order: tuple[str, ...] = ("id",)) -> DataFrame:
     """One product UPDATE record per accepted movement, posted in ``order``."""
     rows = _posting_images(products, accepted, _ts(as_of), order)
-    return _audit_rows(rows, as_of, actor)
+    return _audit_rows(rows, as_of, actor, POSTINGS)
 
 
-def _audit_rows(rows: DataFrame, as_of: dt.datetime, actor: str) -> DataFrame:
+def _audit_rows(rows: DataFrame, as_of: dt.datetime, actor: str, source: str = PRODUCTS_TABLE) -> DataFrame:
     return rows.select(
-        _audit_id(PRODUCTS_TABLE, F.col("id"), F.col("seq")).alias("id"),
+        _audit_id(source, F.col("id"), F.col("seq")).alias("id"),
         F.lit(PRODUCTS_TABLE).alias("table_name"), F.col("id").alias("record_id"), "action",
         "old_data", "new_data", F.lit(actor).alias("actor"),
         F.lit(None).cast("string").alias("ip_address"), F.lit(None).cast("string").alias("user_agent"),

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
+from ledgerlens.operators.audit import PRODUCT_IMAGE_KEYS, row_image
 from ledgerlens.operators.costs import cost_of_issues
 from ledgerlens.operators.incidents import incident_report
 from ledgerlens.operators.repair import repair_ledger, repeated_openings
 from ledgerlens.operators.timeseries import daily_latency_percentiles
-from ledgerlens.plans import ledger_jobs
+from ledgerlens.plans import inventory_jobs, ledger_jobs
 from ledgerlens.sources.schemas import AUDIT_LOG, HTTP_REQUESTS, MOVEMENTS, PRODUCTS, SAMPLES
 from ledgerlens.sources.scrapes import ingest_scrapes
 from ledgerlens.sources.sinks import current_version
@@ -58,6 +59,27 @@ def test_repaired_ledger_and_dropped_rows_are_the_stored_ones(spark, odd, monkey
     assert kept + dropped == read_table(spark, odd, "movements").count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_audited_images_of_changes_and_postings_form_one_chain(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    stored = {r["id"]: r["image"] for r in read_table(spark, tables, "products").select("id", row_image(PRODUCT_IMAGE_KEYS).alias("image")).collect()}
+    rows = inventory_jobs.audit_products_job(spark, tables).collect()
+    assert len({r["id"] for r in rows}) == len(rows)
+    images, created = defaultdict(Counter), set()
+    for r in rows:
+        images[r["record_id"]][r["new_data"]] += 1
+        if r["action"] == "INSERT":
+            created.add(r["record_id"])
+        else:
+            images[r["record_id"]][r["old_data"]] -= 1
+    for record, count in images.items():
+        # what one record leaves the next one finds: only the first and the last image remain
+        left = {image: n for image, n in count.items() if n}
+        start = left.pop(stored[record], None) if record not in created else -1
+        assert (start, list(left.values())) in [(-1, [1]), (None, [])], record
+    assert created and len(rows) > len(images)
+
+
 @pytest.mark.parametrize("chunks", [1, 8])
 def test_issues_cost_what_the_log_tells(spark, chunks):
     image = lambda cost: f'{{"preco_custo": {cost}}}'
