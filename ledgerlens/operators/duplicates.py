@@ -1,9 +1,10 @@
 """Find catalog entries that were probably made twice, by how alike their names are.
 
-Names are compared as sets of trigrams.  Two sets that are alike enough share
-at least two of the first few trigrams of each, in an order that puts rare ones
-first.  So each name is looked up by the pairs of its first trigrams only, and
-no name meets those that have merely common letters in common with it.
+Names are compared as sets of trigrams, each set in one order that puts rare
+trigrams first.  Two sets that are alike enough share a trigram near the start
+of both: how near follows from their sizes and the likeness asked for.  So each
+name is looked up by its first trigrams only, and most of the names it meets
+there are ruled out by positions, sizes and a few bits, before any sets are compared.
 """
 
 from __future__ import annotations
@@ -13,7 +14,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.similarity import similarity, trigrams
+from ledgerlens.functions.similarity import trigrams
+from ledgerlens.operators.ordering import default_chunks
+
+#: Names of a part, where many names share a trigram.
+PART_NAMES = 1000
 
 
 def clean_name(name: Column) -> Column:
@@ -21,18 +26,49 @@ def clean_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
 
 
+def _code(gram: Column) -> Column:
+    """A trigram's three code points as one number, which compares faster than text."""
+    first, second, third = (F.ascii(F.substring(gram, i, 1)).cast("long") for i in (1, 2, 3))
+    return F.shiftleft(first, 42) + F.shiftleft(second, 21) + third
+
+
 def _looked_up_by(names: DataFrame, threshold: float) -> DataFrame:
-    """``name`` and ``key``: one row per pair among the first trigrams of a name, rare ones first."""
-    grams = names.select("name", F.explode(trigrams(F.col("name"))).alias("gram"))
+    """One row per name and ``gram`` among its first ones: its position ``at``, all ``grams``, their ``bits``, and the gram's ``parts``.
+
+    Every trigram sets one of 64 bits; ``parts`` grows with the number of names that hold the gram.
+    """
+    grams = names.select("name", F.explode(F.transform(trigrams(F.col("name")), _code)).alias("gram"))
     often = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("often"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("gram"), F.lit(64)))
     ordered = (grams.join(often, "gram").groupBy("name")
-               .agg(F.sort_array(F.collect_list(F.struct("often", "gram"))).alias("grams")))
-    # Sets of n trigrams share at least threshold * n, so all but that many and two more must be looked at.
-    first = F.size("grams") - F.ceil(F.size("grams") * F.lit(threshold) - F.lit(1e-9)).cast("int") + 2
-    start = F.slice("grams", F.lit(1), F.least(first, F.size("grams")))
-    pairs = F.flatten(F.transform(start, lambda a, i: F.transform(
-        F.slice(start, i + 2, F.size(start)), lambda b: F.concat(a["gram"], b["gram"]))))
-    return ordered.select("name", F.explode(pairs).alias("key"))
+               .agg(F.sort_array(F.collect_list(F.struct("often", "gram"))).alias("ordered"), F.bit_or(bit).alias("bits")))
+    # Sets of n trigrams share at least threshold * n, so one of all but that many and one more is shared.
+    first = F.size("ordered") - F.ceil(F.size("ordered") * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
+    return (ordered.select("name", "bits", F.col("ordered.gram").alias("grams"), F.posexplode(F.slice("ordered", F.lit(1), first)).alias("at", "_gram"))
+            .select("name", "bits", "grams", "at", "_gram.gram", F.ceil(F.col("_gram.often") / PART_NAMES).cast("int").alias("parts")))
+
+
+def _near_names(names: DataFrame, threshold: float) -> DataFrame:
+    """``name_a``, ``name_b`` and ``similarity`` of different names that are alike enough."""
+    keys = _looked_up_by(names, threshold)
+    tasks = default_chunks(names)
+    # The names that hold a common trigram are dealt into parts, and each part meets all of them.
+    a = keys.select("gram", F.pmod(F.xxhash64("name"), F.col("parts")).cast("int").alias("part"),
+                    *[F.col(c).alias(f"{c}_a") for c in ("name", "bits", "grams", "at")])
+    b = keys.select("gram", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                    *[F.col(c).alias(f"{c}_b") for c in ("name", "bits", "grams", "at")])
+    size_a, size_b = F.size("grams_a"), F.size("grams_b")
+    needed = (size_a + size_b) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9)
+    # If this is the first trigram that both hold, they share no more than it and what follows it.
+    most = F.least(size_a - F.col("at_a"), size_b - F.col("at_b"))
+    # A bit that only one of them has stands for at least one trigram that the other lacks.
+    apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    return (a.repartition(tasks, "gram", "part").join(b.repartition(tasks, "gram", "part"), ["gram", "part"])
+            .filter((most >= needed) & (size_a + size_b - apart >= 2 * needed) & (F.col("name_a") < F.col("name_b")))
+            .select("name_a", "name_b", (size_a + size_b).alias("_sizes"), shared.alias("_shared"))
+            .withColumn("similarity", F.col("_shared").cast("double") / (F.col("_sizes") - F.col("_shared")).cast("double"))
+            .filter(F.col("similarity") >= F.lit(threshold)).select("name_a", "name_b", "similarity").distinct())
 
 
 def duplicate_products(products: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -46,12 +82,7 @@ def duplicate_products(products: DataFrame, threshold: float = 0.7) -> DataFrame
         raise ValueError(f"threshold must be above 0.5 and at most 1, got {threshold}")
     names = (products.filter(F.col("active")).groupBy(clean_name(F.col("name")).alias("name"))
              .agg(F.count(F.lit(1)).alias("products")))
-    keys = _looked_up_by(names, threshold)
-    near = (keys.select("key", F.col("name").alias("name_a"))
-            .join(keys.select("key", F.col("name").alias("name_b")), "key")
-            .filter(F.col("name_a") < F.col("name_b"))
-            .withColumn("similarity", similarity(F.col("name_a"), F.col("name_b")))
-            .filter(F.col("similarity") >= F.lit(threshold)).drop("key").distinct())
+    near = _near_names(names, threshold)
     held = lambda side: names.select(F.col("name").alias(f"name_{side}"), F.col("products").alias(f"products_{side}"))
     same = names.filter(F.col("products") > 1).select(
         F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(1.0).alias("similarity"),

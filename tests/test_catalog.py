@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.similarity import similarity
-from ledgerlens.operators import catalog, search
+from ledgerlens.operators import catalog, duplicates, search
 from ledgerlens.sources.schemas import CATEGORIES, PRODUCT_REQUESTS, PRODUCTS
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -140,3 +142,24 @@ def test_next_codes_match_loop(spark, data_root):
             read_table(spark, tables, "categories"), read_table(spark, tables, "products"),
             read_table(spark, tables, "product_requests")).collect()}
         assert got == want, folder
+
+
+def test_near_names_are_found_with_few_lookups(spark, monkeypatch):
+    """Made-up names of few words: all near pairs are found, each name by few of its trigrams, in however many parts."""
+    words = [["luva", "tomada", "disjuntor", "óculos"], ["azul", "branco", "antiderrapante", "😀 inox"], ["P", "500ml", "16A", "50 folhas"]]
+    names = [" ".join(w) for w in itertools.product(*words)] + ["--", "luva luva azul P"]
+    products = spark.createDataFrame([(n, True) for n in names], "name string, active boolean")
+
+    def grams(name):
+        return {f"  {w} "[i:i + 3] for w in re.findall(r"[^\W_]+", name) for i in range(len(w) + 1)}
+
+    clean = sorted(n.lower() for n in names)
+    wanted = {(a, b): len(grams(a) & grams(b)) / len(grams(a) | grams(b)) for a, b in itertools.combinations(clean, 2)}
+    wanted = {pair: score for pair, score in wanted.items() if score >= 0.7}
+    assert wanted
+    for names_of_a_part in (1000, 5):
+        monkeypatch.setattr(duplicates, "PART_NAMES", names_of_a_part)
+        found = duplicates.duplicate_products(products).collect()
+        assert len(found) == len(wanted) and {(r["name_a"], r["name_b"]): r["similarity"] for r in found} == wanted
+    lookups = duplicates._looked_up_by(spark.createDataFrame([(n,) for n in clean], "name string"), 0.7).groupBy("name").count()
+    assert all(r["count"] <= 0.3 * len(grams(r["name"])) + 1.001 for r in lookups.collect())
