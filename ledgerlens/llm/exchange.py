@@ -63,13 +63,19 @@ def _unpack(packed: bytes, width: int) -> np.ndarray:
 
 
 def small(values: np.ndarray) -> bytes:
-    """Values in the narrowest unsigned type that holds them, after one byte that tells it."""
-    kind = np.min_scalar_type(int(values.max(initial=0)))
-    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+    """How many values, then a byte for each; those above 254 follow in the narrowest type that holds them."""
+    large = values[values > 254]
+    kind = np.min_scalar_type(int(large.max(initial=0)))
+    return len(values).to_bytes(8, "little") + np.minimum(values, 255).astype(np.uint8).tobytes() + large.astype(kind).tobytes()
 
 
 def wide(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
+    count = int.from_bytes(packed[:8], "little")
+    values = np.frombuffer(packed, np.uint8, count, 8).astype(np.int64)
+    large = np.flatnonzero(values == 255)
+    if len(large):
+        values[large] = np.frombuffer(packed, f"<u{(len(packed) - 8 - count) // len(large)}", offset=8 + count)
+    return values
 
 
 REQUEST = "block long, family int, shard int, width int, keys binary, counts binary"

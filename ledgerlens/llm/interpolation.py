@@ -4,8 +4,8 @@ The probability of a token after its predecessor mixes three maximum-likelihood
 estimates: the bigram's, the unigram's and the uniform one over the vocabulary
 and one unknown token.  The mixture weights depend on how often the predecessor
 was seen (one bucket per power of two) and are learned by expectation
-maximisation on a fixed share of the documents, each left out of the counts
-that it is judged by.
+maximisation on all training documents, each left out of the counts that it is
+judged by.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from ledgerlens.llm import packs
 from ledgerlens.llm.words import mix, split_words
 from ledgerlens.session import materialize
 
-#: One in so many packs of documents trains the mixture weights.
-TUNING_BLOCKS = 16
 SMOOTHING = 0.1
 BUCKETS = 64
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -82,7 +80,7 @@ def fit_weights(estimates: np.ndarray, bucket: np.ndarray, times: np.ndarray | N
 
 
 def tuning_cells(corpus: packs.Packs, answers: DataFrame, total: int, vocabulary: int) -> DataFrame:
-    """Estimates for the training tokens of the tuning packs, each document left out of its own counts.
+    """Estimates for all training tokens, each document left out of its own counts.
 
     Tokens with the same bucket and nearly the same estimates share a row, with
     their number ``n`` and the sums of their bigram and unigram estimates, so
@@ -109,9 +107,7 @@ def tuning_cells(corpus: packs.Packs, answers: DataFrame, total: int, vocabulary
         add = lambda values: np.bincount(at, weights=values[train], minlength=len(cell))
         return pa.table({"cell": cell, "n": add(np.ones(len(tokens))), "pair": add(found[:, 0]), "single": add(found[:, 1])})
 
-    first = corpus.rows.agg(F.min("block")).first()[0] or 0
-    chosen = (F.pmod(F.xxhash64("block"), F.lit(TUNING_BLOCKS)) == 0) | (F.col("block") == first)
-    rows = packs.with_totals(corpus._replace(rows=corpus.rows.where(chosen)), answers.where(chosen), cells, "cell long, n double, pair double, single double")
+    rows = packs.with_totals(corpus, answers, cells, "cell long, n double, pair double, single double")
     return rows.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("n", "pair", "single")))
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import interpolation, packing, personal_data, prefix_tree_join, quality_rules, substring_dedup
+from ledgerlens.llm import exchange, interpolation, packing, packs, personal_data, prefix_tree_join, quality_rules, substring_dedup
 from ledgerlens.llm.exchange import crc_part
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -240,6 +240,22 @@ def test_words_are_removed_on_firm_evidence_only(spark):
     assert "[term] [email]" in found[12]["text"]
 
 
+def test_weights_learn_from_all_packs(spark, monkeypatch):
+    """However many packs the texts fill, every training token counts."""
+    seen = []
+    fit = interpolation.fit_weights
+    monkeypatch.setattr(interpolation, "fit_weights", lambda e, b, n: seen.append(n.sum()) or fit(e, b, n))
+    monkeypatch.setattr(packs, "BLOCK_BYTES", 500)
+    docs = spark.createDataFrame([(i, f"a b{i % 7} a c{i % 3}") for i in range(900)], "doc_id long, text string")
+    interpolation.interpolated_scores(docs, F.col("doc_id") % 3 != 0).count()
+    assert seen == [5 * 600]
+
+
+def test_counts_survive_packing():
+    for values in ([], [0, 1], [254, 255, 256], [1, 70_000, 3, 255], [2**40, 5]):
+        assert exchange.wide(exchange.small(np.array(values, np.int64))).tolist() == values
+
+
 def test_language_model_score_is_a_mixture_of_bigram_unigram_and_uniform(docs, texts, monkeypatch):
     """Every token's chance comes from plain counts and the weights of its predecessor's bucket."""
     tables = []
