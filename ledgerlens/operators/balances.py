@@ -19,6 +19,8 @@ other, and no task holds more than one run.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -33,6 +35,8 @@ ENTRADA, SAIDA, AJUSTE = "entrada", "saida", "ajuste"
 #: Requests in a run, and ranges of opening stock in its function; a run ends at either.
 RUN_ROWS = 4096
 RUN_RANGES = 1 << 15
+#: Up to so many ranges, plain lists are faster than arrays.
+FEW_RANGES = 100
 
 _RUN_FIELDS = [T.StructField("_run", T.LongType()), T.StructField("_starts", T.ArrayType(T.LongType())),
                T.StructField("_changes", T.ArrayType(T.LongType())), T.StructField("_level", T.LongType())]
@@ -48,18 +52,28 @@ def run_summaries(run_rows: int, run_ranges: int):
     ``_starts`` at or below it.
     """
     receipt, count, arrow, numpy, context = ENTRADA, AJUSTE, pa, np, TaskContext
-    lowest = -(1 << 62)
+    lowest, few, left, right = -(1 << 62), FEW_RANGES, bisect_left, bisect_right
 
     def summarize(batches):
         number = (context.get().partitionId() + 1) << 33
         product, rows, starts, changes, level, opening = None, 0, None, None, None, None
         names, types = None, None
-
-        def finished():
-            columns = {"product_id": product, "opening": opening, "_run": number, "_starts": starts.tolist(),
-                       "_changes": changes.tolist(), "_level": level}
-            return arrow.RecordBatch.from_arrays(
-                [arrow.array([columns.get(n)], t) for n, t in zip(names, types)], names=names)
+        # Finished runs wait to be sent together: most products have few rows, and a batch for each would cost more than they do.
+        finished, ranges = [], 0
+
+        def finish():
+            nonlocal ranges
+            finished.append({"product_id": product, "opening": opening, "_run": number, "_starts": starts,
+                             "_changes": changes, "_level": level})
+            ranges += len(starts)
+
+        def taken():
+            nonlocal ranges
+            batch = arrow.RecordBatch.from_arrays(
+                [arrow.array([run.get(n) for run in finished], t) for n, t in zip(names, types)], names=names)
+            finished.clear()
+            ranges = 0
+            return batch
 
         for batch in batches:
             names = [*batch.schema.names, "_run", "_starts", "_changes", "_level"]
@@ -69,19 +83,36 @@ def run_summaries(run_rows: int, run_ranges: int):
             for pid, kind, quantity, stock in zip(*(batch[c].to_pylist() for c in ("product_id", "kind", "quantity", "opening"))):
                 if pid != product or rows == run_rows or len(starts) > run_ranges:
                     if product is not None:
-                        yield finished()
+                        finish()
+                        if ranges > run_ranges:
+                            yield taken()
                     number -= 1
                     product, rows, level, opening = pid, 0, None, stock
-                    starts, changes = numpy.array([lowest]), numpy.array([0])
+                    starts, changes = [lowest], [0]
                 rows += 1
                 runs.append(number)
                 if level is not None:
                     continue
                 if kind == count:
-                    level = quantity + int(changes[numpy.searchsorted(starts, quantity, "right") - 1])
+                    level = quantity + int(changes[right(starts, quantity) - 1])
                     starts, changes = starts[:1], changes[:1]
-                elif kind == receipt:
-                    # no opening stock is below both zero and the product's own
+                    continue
+                if len(starts) <= few:
+                    if not isinstance(starts, list):
+                        starts, changes = starts.tolist(), changes.tolist()
+                    if kind == receipt:
+                        # no opening stock is below both zero and the product's own
+                        first = max(right(starts, min(stock, 0) + quantity) - 1, 0)
+                        starts = [lowest, *[s - quantity for s in starts[first + 1:]]]
+                        changes = [c + quantity for c in changes[first:]]
+                    else:
+                        below, after = left(starts, quantity), max(right(starts, 0) - 1, 0)
+                        starts = [*starts[:below], quantity, *[s + quantity for s in starts[after + 1:]]]
+                        changes = [*changes[:below], *[c - quantity for c in changes[after:]]]
+                    continue
+                # the same with arrays
+                starts, changes = numpy.asarray(starts), numpy.asarray(changes)
+                if kind == receipt:
                     first = max(numpy.searchsorted(starts, min(stock, 0) + quantity, "right") - 1, 0)
                     starts, changes = starts[first:] - quantity, changes[first:] + quantity
                     starts[0] = lowest
@@ -95,8 +126,11 @@ def run_summaries(run_rows: int, run_ranges: int):
             nothing = arrow.nulls(len(batch), longs)
             yield arrow.RecordBatch.from_arrays(
                 [*batch.columns, arrow.array(runs, arrow.int64()), nothing, nothing, arrow.nulls(len(batch), arrow.int64())], names=names)
+            if finished:
+                yield taken()
         if product is not None:
-            yield finished()
+            finish()
+            yield taken()
 
     return summarize
 
@@ -142,7 +176,7 @@ def run_posting():
             out = arrow.RecordBatch.from_arrays(
                 [*batch.columns, arrow.array(accepted, arrow.bool_()), arrow.array(before, arrow.int64()), arrow.array(after, arrow.int64())],
                 names=[*batch.schema.names, "accepted", "stock_before", "stock_after"])
-            yield out.filter(arrow.array([s is None for s in batch["_stock"].to_pylist()], arrow.bool_()))
+            yield out.filter(batch["_stock"].is_null())
 
     return post
 

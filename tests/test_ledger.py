@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 from decimal import Decimal
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,3 +221,18 @@ def test_posting_resumes_after_a_stop(spark, sf0001, monkeypatch):
     resumed = ledger_jobs.post_incrementally(spark, products, requests, root, cuts)
     whole = ledger.post_movements(products, requests)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.select(resumed.columns).collect()), key=str)
+
+
+def test_runs_of_many_small_products_are_sent_together(monkeypatch):
+    """A product costs no batch of its own, and few ranges of stock are told as many are."""
+    monkeypatch.setattr(balances, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    pick = random.Random(2)
+    rows = [(p, pick.choice(["entrada", "saida", "saida", "saida", "ajuste"]), pick.randint(1, 40), 30) for p in range(500, 0, -1) for _ in range(12)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["product_id", "kind", "quantity", "opening"])
+    sent = list(balances.run_summaries(5, 1 << 15)(iter([batch])))
+    assert len(sent) <= 3
+    monkeypatch.setattr(balances, "FEW_RANGES", 0)
+    with_arrays = list(balances.run_summaries(5, 1 << 15)(iter([batch])))
+    told = lambda batches: [r for r in pa.Table.from_batches(batches).to_pylist() if r["_starts"]]
+    assert len(told(sent)) == 1500
+    assert told(sent) == told(with_arrays)
