@@ -4,9 +4,9 @@ Requests may arrive late, out of order and more than once, and the result is
 still that of posting all of them in seq order.  The stream's checkpoint keeps
 the seqs seen, so a redelivery is dropped however late it comes.  Every
 micro-batch then posts its new requests on the balances that the one before it
-left.  Where a request arrives after a later one of its product was posted,
-that product is posted again from its opening stock, and its earlier output is
-declared void.
+left.  Where a request arrives after later ones of its product were posted,
+those are posted again on the stock that the requests before it left, and their
+earlier output is declared void.  What came before a late request stays.
 
 Every table is written to a folder named by the micro-batch, so a micro-batch
 replayed after a failure overwrites its own output instead of adding a copy.
@@ -37,8 +37,9 @@ def post_micro_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_d
     """Post requests not seen before and write the micro-batch's part of every table.
 
     ``requests``, ``outcomes``, ``movements``, ``rejected`` and ``alerts`` hold
-    rows of requests, ``balances`` the state after the micro-batch, and
-    ``reposted`` the products whose output of earlier micro-batches is void.
+    rows of requests, ``balances`` the state after the micro-batch, ``late`` the
+    first late request of each product that has one, and ``reposted`` the
+    requests whose output of earlier micro-batches is void.
     """
     spark = batch.sparkSession
 
@@ -50,13 +51,22 @@ def post_micro_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_d
     new = written(batch, "requests")
     before = (spark.read.schema(BALANCES).parquet(f"{out_dir}/balances/batch={batch_id - 1}") if batch_id
               else spark.createDataFrame([], BALANCES))
-    late = written(new.join(before, "product_id").filter(F.col("seq") < F.col("last_seq"))
-                   .select("product_id").distinct(), "reposted")
-    if not late.isEmpty():
-        history = spark.read.parquet(f"{out_dir}/requests").select(new.columns)
-        new = (new.join(late, "product_id", "left_anti")
-               .unionByName(history.join(late, "product_id", "left_semi")))
-        before = before.join(late, "product_id", "left_anti")
+    late = written(new.join(before, "product_id").groupBy("product_id")
+                   .agg(F.min("seq").alias("first_late"), F.max("last_seq").alias("last_seq"))
+                   .filter(F.col("first_late") < F.col("last_seq")), "late")
+    earliest = late.agg(F.min("first_late")).first()[0]
+    again = new.limit(0)
+    if earliest is not None:
+        earlier = F.col("batch") < batch_id
+        # A request posted more than once has its valid outcome in the last micro-batch.
+        stock_then = (spark.read.parquet(f"{out_dir}/outcomes").filter(earlier & F.col("quantity_after").isNotNull())
+                      .join(late, "product_id").filter(F.col("seq") < F.col("first_late"))
+                      .groupBy("product_id").agg(F.max_by("quantity_after", F.struct("seq", "batch")).alias("balance")))
+        before = (before.join(late, "product_id", "left_anti")
+                  .unionByName(late.join(stock_then, "product_id", "left").select("product_id", "last_seq", "balance")))
+        again = (spark.read.parquet(f"{out_dir}/requests").filter(earlier & (F.col("seq") > earliest))
+                 .join(late, "product_id").filter(F.col("seq") > F.col("first_late")).select(new.columns))
+    new = new.unionByName(written(again, "reposted"))
 
     balances = before.select(F.col("product_id").alias("id"), "balance")
     stock = products.join(balances, "id", "left").withColumn("quantity", F.coalesce("balance", "quantity"))
@@ -93,8 +103,9 @@ def start_stock_ledger(spark: SparkSession, source_dir: str, products: DataFrame
 def read_ledger_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """The valid rows of ``movements``, ``rejected`` or ``alerts``, without the batch column."""
     rows = spark.read.parquet(f"{out_dir}/{table}")
-    void = (spark.read.parquet(f"{out_dir}/reposted").groupBy("product_id")
+    key = "id" if table == "movements" else "seq"
+    void = (spark.read.parquet(f"{out_dir}/reposted").groupBy(F.col("seq").alias(key))
             .agg(F.max("batch").alias("_valid_from")))
-    return (rows.join(void, "product_id", "left")
+    return (rows.join(void, key, "left")
             .filter(F.col("_valid_from").isNull() | (F.col("batch") >= F.col("_valid_from")))
             .select([c for c in rows.columns if c != "batch"]))

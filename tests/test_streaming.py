@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import http_log, ledger
 from ledgerlens.sources import scrapes
-from ledgerlens.sources.schemas import HTTP_REQUESTS
+from ledgerlens.sources.schemas import HTTP_REQUESTS, MOVEMENT_REQUESTS
 from ledgerlens.sources.payloads import ingest_movement_payloads
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming import ingest_stream, ledger_stream, monitoring_stream
@@ -72,6 +72,26 @@ def test_stream_ledger_equals_batch(spark, data_root, folder, pieces, tmp_path):
     assert _sorted(alerts) == _sorted(expected)
 
 
+def test_late_requests_post_again_only_what_follows_them(spark, sf0001, tmp_path):
+    """Made-up requests of one product: late ones change the outcomes after them, over several micro-batches."""
+    products = read_table(spark, sf0001, "products").filter("active").limit(1).withColumn("quantity", F.lit(5)).cache()
+    pid, at = products.first()["id"], dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    kinds = {10: ("saida", 4), 20: ("saida", 4), 30: ("entrada", 9), 35: ("saida", 10), 40: ("saida", 1), 50: ("ajuste", 3),
+             15: ("entrada", 3), 60: ("saida", 2), 45: ("saida", 6), 37: ("entrada", 2), 70: ("saida", 1)}
+    rows = lambda seqs: spark.createDataFrame([(s, pid, *kinds[s], None, None, at) for s in seqs], MOVEMENT_REQUESTS)
+    out = str(tmp_path / "out")
+    posted = []
+    for i, seqs in enumerate([[10, 20, 30, 35, 40, 50], [15, 60], [45, 37], [70]]):
+        ledger_stream.post_micro_batch(rows(seqs), i, products, out)
+        posted.append(sorted(r["seq"] for r in spark.read.parquet(f"{out}/outcomes/batch={i}").collect()))
+        if i == 2:  # a micro-batch replayed after a failure
+            ledger_stream.post_micro_batch(rows(seqs), i, products, out)
+    assert posted == [[10, 20, 30, 35, 40, 50], [15, 20, 30, 35, 40, 50, 60], [37, 40, 45, 50, 60], [70]]
+    streamed = ledger_stream.read_ledger_output(spark, out, "movements").select(*ledger.ACCEPTED_COLUMNS)
+    assert _sorted(streamed) == _sorted(ledger.post_movements(products, rows(kinds)))
+    assert _sorted(ledger_stream.read_ledger_output(spark, out, "rejected")) == _sorted(ledger.rejected_movements(products, rows(kinds)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_request_metrics_stream_equals_batch(spark, data_root, folder, tmp_path):
     reqs = read_table(spark, f"{data_root}/{folder}", "http_requests")
